@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlapse.functions.expressions import (
     ObservationWindow,
@@ -36,6 +37,7 @@ from memberlapse.operators.rollups import (
     provider_attribution_of,
 )
 from memberlapse.operators.cohort import DEFAULT_STOP
+from memberlapse.sources.store import dataset_key, join_path, missing_windows, workspace, write_window
 from memberlapse.sources.tables import Tables, load_tables
 
 FEATURE_COLUMNS = (
@@ -51,6 +53,32 @@ FEATURE_COLUMNS = (
     "quit_plan",
 )
 
+_STRING_FEATURES = {
+    "member_id", "product_type_code", "product_name", "gender_code", "member_physical_zip_code",
+    "county_name", "state_code", "member_esrd_flag", "part_c_flag", "part_d_flag",
+    "cchg_cat_rollup_code", "cchg_cat", "cancer_severity_code", "copd_severity_code",
+    "diabetes_severity_code", "hypertension_severity_code", "high_opioid_usage_flag",
+    "polypharmacy_status_flag", "frequent_er_flag", "frequent_imaging_flag",
+    "frequent_inpatient_admission_flag", "comorbidity_flag", "provider_organization_name",
+    "practitioner_full_name", "practitioner_provider_type_code", "practitioner_primary_region",
+}
+_COUNT_FEATURES = {"cc_disease_cnt", "contact_count", "denied_count", "paid_count"}
+
+
+def _feature_type(name: str) -> T.DataType:
+    if name in _STRING_FEATURES:
+        return T.StringType()
+    if name in _COUNT_FEATURES:
+        return T.LongType()
+    if name == "quit_plan":
+        return T.IntegerType()
+    return T.DoubleType()
+
+
+FEATURE_SCHEMA = T.StructType([T.StructField(c, _feature_type(c)) for c in FEATURE_COLUMNS])
+FEATURE_WINDOW_SCHEMA = T.StructType([T.StructField("window_stop", T.DateType()),
+                                      *FEATURE_SCHEMA.fields])
+
 # The yearly windows used to train (2020, 2021) and to test out of time (2022).
 TRAINING_WINDOWS = (("2020-01-01", "2020-08-31"), ("2021-01-01", "2021-08-31"))
 HOLDOUT_WINDOW = ("2022-01-01", "2022-08-31")
@@ -185,5 +213,34 @@ def cohort_class_balance(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
         "pct_quit", F.bround(F.try_divide(100.0 * F.col("leavers"), F.col("members")), 2))
 
 
-def window_stop_of(d) -> dt.date:
-    return as_date(d)
+def store_features(spark: SparkSession, source, path: str, start=DEFAULT_START, stop=DEFAULT_STOP,
+                   rules: EligibilityRules = EligibilityRules(),
+                   claim_rules: ClaimRules = ClaimRules()) -> int:
+    """Build one window and write it as its ``window_stop`` partition of ``path``; returns rows."""
+    w = ObservationWindow.of(start, stop)
+    df = features_of(load_tables(spark, source), w, rules, claim_rules)
+    return write_window(df.select(F.lit(w.stop).alias("window_stop"), *FEATURE_COLUMNS), path, w.stop)
+
+
+def feature_windows_path(spark: SparkSession, source) -> str:
+    return join_path(workspace(spark), "feature_windows", dataset_key(source))
+
+
+def backfill_feature_windows(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
+                             path: str | None = None,
+                             rules: EligibilityRules = EligibilityRules(),
+                             claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
+    """Build and store the feature table of each yearly window, then read them back as one table.
+
+    Each window is its own partition. Windows already stored completely are
+    not rebuilt, so a restart after a stop builds only what is missing.
+    """
+    path = path or feature_windows_path(spark, source)
+    stops = [as_date(stop) for _, stop in windows]
+    todo = set(missing_windows(spark, path, stops, FEATURE_WINDOW_SCHEMA))
+    for start, stop in windows:
+        if as_date(stop) in todo:
+            store_features(spark, source, path, start, stop, rules, claim_rules)
+    return (spark.read.schema(FEATURE_WINDOW_SCHEMA).parquet(path)
+            .where(F.col("window_stop").isin(*stops))
+            .select("window_stop", *FEATURE_COLUMNS))

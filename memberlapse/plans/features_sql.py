@@ -1,0 +1,116 @@
+"""Reference SQL (DuckDB dialect) for the feature-table queries.
+
+Built on the per-window blocks of :mod:`memberlapse.operators.cohort_sql`;
+each constant states what the query of the same name returns at its
+default windows.
+"""
+
+from memberlapse.operators.cohort_sql import DEFAULT_WINDOWS, DISTANCE_KM_SQL, WINDOW_CTES
+
+FEATURE_COLUMNS_SQL = """member_id, product_type_code, product_name, age, gender_code,
+       member_physical_zip_code, county_name, state_code, rpl_theme1, rpl_theme2, rpl_theme3,
+       rpl_theme4, rpl_themes, member_esrd_flag, part_c_flag, part_d_flag, cc_disease_cnt,
+       cchg_cat_rollup_code, cchg_cat, cancer_severity_code, copd_severity_code,
+       diabetes_severity_code, hypertension_severity_code, high_opioid_usage_flag,
+       polypharmacy_status_flag, frequent_er_flag, frequent_imaging_flag,
+       frequent_inpatient_admission_flag, comorbidity_flag, provider_organization_name,
+       practitioner_full_name, practitioner_provider_type_code, practitioner_primary_region,
+       contact_count, denied_count, denied_amt, paid_count, member_amt, allowed_amt,
+       distance_in_km, quit_plan"""
+
+FEATURES_CTE = """,
+features AS (
+    SELECT DISTINCT c.window_stop, c.member_id,
+           CAST(c.product_type_code AS VARCHAR) AS product_type_code, c.product_name,
+           CAST(c.age AS DOUBLE) AS age, c.gender_code, c.member_physical_zip_code, c.county_name,
+           c.state_code,
+           CASE WHEN isnan(c.rpl_theme1) THEN NULL ELSE c.rpl_theme1 END AS rpl_theme1,
+           CASE WHEN isnan(c.rpl_theme2) THEN NULL ELSE c.rpl_theme2 END AS rpl_theme2,
+           CASE WHEN isnan(c.rpl_theme3) THEN NULL ELSE c.rpl_theme3 END AS rpl_theme3,
+           CASE WHEN isnan(c.rpl_theme4) THEN NULL ELSE c.rpl_theme4 END AS rpl_theme4,
+           CASE WHEN isnan(c.rpl_themes) THEN NULL ELSE c.rpl_themes END AS rpl_themes,
+           c.member_esrd_flag, c.part_c_flag, c.part_d_flag,
+           CAST(m.cc_disease_cnt AS BIGINT) AS cc_disease_cnt,
+           CAST(m.cchg_cat_rollup_code AS VARCHAR) AS cchg_cat_rollup_code,
+           CAST(m.cchg_cat AS VARCHAR) AS cchg_cat,
+           CAST(m.cancer_severity_code AS VARCHAR) AS cancer_severity_code,
+           CAST(m.copd_severity_code AS VARCHAR) AS copd_severity_code,
+           CAST(m.diabetes_severity_code AS VARCHAR) AS diabetes_severity_code,
+           CAST(m.hypertension_severity_code AS VARCHAR) AS hypertension_severity_code,
+           m.high_opioid_usage_flag, m.polypharmacy_status_flag, m.frequent_er_flag,
+           m.frequent_imaging_flag, m.frequent_inpatient_admission_flag, m.comorbidity_flag,
+           a.provider_organization_name, a.practitioner_full_name,
+           a.practitioner_provider_type_code, a.practitioner_primary_region,
+           CAST(COALESCE(k.contact_count, 0) AS BIGINT) AS contact_count,
+           CAST(d.denied_count AS BIGINT) AS denied_count, CAST(d.denied_amt AS DOUBLE) AS denied_amt,
+           CAST(p.paid_count AS BIGINT) AS paid_count, CAST(p.member_amt AS DOUBLE) AS member_amt,
+           CAST(p.allowed_amt AS DOUBLE) AS allowed_amt,
+           """ + DISTANCE_KM_SQL.format(lon1="c.member_physical_longitude",
+                                        lat1="c.member_physical_latitude",
+                                        lon2="a.practitioner_physical_longitude",
+                                        lat2="a.practitioner_physical_latitude") + """ AS distance_in_km,
+           CAST(q.quit_plan AS INTEGER) AS quit_plan
+    FROM cohort c
+    LEFT JOIN conditions m ON m.window_stop = c.window_stop AND m.member_key = c.member_key
+    LEFT JOIN attribution a ON a.window_stop = c.window_stop AND a.member_key = c.member_key
+    LEFT JOIN contacts k ON k.window_stop = c.window_stop AND k.member_key = c.member_key
+    LEFT JOIN labels q ON q.window_stop = c.window_stop AND q.member_id = c.member_id
+    LEFT JOIN denied d ON d.window_stop = c.window_stop AND d.member_id = c.member_id
+    LEFT JOIN paid p ON p.window_stop = c.window_stop AND p.member_id = c.member_id
+)"""
+
+TRAINING_WINDOWS_SQL = """windows AS (
+    SELECT * FROM (VALUES (DATE '2020-01-01', DATE '2020-08-31'),
+                          (DATE '2021-01-01', DATE '2021-08-31')) AS v(window_start, window_stop))"""
+
+BACKFILL_WINDOWS_SQL = """windows AS (
+    SELECT * FROM (VALUES (DATE '2020-01-01', DATE '2020-08-31'),
+                          (DATE '2021-01-01', DATE '2021-08-31'),
+                          (DATE '2022-01-01', DATE '2022-08-31')) AS v(window_start, window_stop))"""
+
+BUILD_FEATURES_SQL = ("WITH " + DEFAULT_WINDOWS + ", " + WINDOW_CTES + FEATURES_CTE
+                      + "\nSELECT " + FEATURE_COLUMNS_SQL + " FROM features")
+
+BACKFILL_FEATURE_WINDOWS_SQL = ("WITH " + BACKFILL_WINDOWS_SQL + ", " + WINDOW_CTES + FEATURES_CTE
+                                + "\nSELECT window_stop, " + FEATURE_COLUMNS_SQL + " FROM features")
+
+COHORT_CLASS_BALANCE_SQL = "WITH " + BACKFILL_WINDOWS_SQL + ", " + WINDOW_CTES + """
+SELECT window_stop, COUNT(*) AS members, CAST(SUM(quit_plan) AS BIGINT) AS leavers,
+       round_even(100.0 * SUM(quit_plan) / COUNT(*), 2) AS pct_quit
+FROM labels GROUP BY window_stop"""
+
+# Latest window per member; among several rows of that window, the first in
+# ascending order of the remaining columns (NULLs first).
+TRAINING_SET_CTE = """,
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY member_id ORDER BY window_stop DESC,
+            product_type_code ASC NULLS FIRST, product_name ASC NULLS FIRST, age ASC NULLS FIRST,
+            gender_code ASC NULLS FIRST, member_physical_zip_code ASC NULLS FIRST,
+            county_name ASC NULLS FIRST, state_code ASC NULLS FIRST, rpl_theme1 ASC NULLS FIRST,
+            rpl_theme2 ASC NULLS FIRST, rpl_theme3 ASC NULLS FIRST, rpl_theme4 ASC NULLS FIRST,
+            rpl_themes ASC NULLS FIRST, member_esrd_flag ASC NULLS FIRST, part_c_flag ASC NULLS FIRST,
+            part_d_flag ASC NULLS FIRST, cc_disease_cnt ASC NULLS FIRST,
+            cchg_cat_rollup_code ASC NULLS FIRST, cchg_cat ASC NULLS FIRST,
+            cancer_severity_code ASC NULLS FIRST, copd_severity_code ASC NULLS FIRST,
+            diabetes_severity_code ASC NULLS FIRST, hypertension_severity_code ASC NULLS FIRST,
+            high_opioid_usage_flag ASC NULLS FIRST, polypharmacy_status_flag ASC NULLS FIRST,
+            frequent_er_flag ASC NULLS FIRST, frequent_imaging_flag ASC NULLS FIRST,
+            frequent_inpatient_admission_flag ASC NULLS FIRST, comorbidity_flag ASC NULLS FIRST,
+            provider_organization_name ASC NULLS FIRST, practitioner_full_name ASC NULLS FIRST,
+            practitioner_provider_type_code ASC NULLS FIRST,
+            practitioner_primary_region ASC NULLS FIRST, contact_count ASC NULLS FIRST,
+            denied_count ASC NULLS FIRST, denied_amt ASC NULLS FIRST, paid_count ASC NULLS FIRST,
+            member_amt ASC NULLS FIRST, allowed_amt ASC NULLS FIRST,
+            distance_in_km ASC NULLS FIRST, quit_plan ASC NULLS FIRST) AS rn
+        FROM features) WHERE rn = 1
+),
+training_set AS (
+    SELECT md5(member_id || '/' || strftime(window_stop, '%Y-%m-%d')) AS features_id,
+           window_stop, """ + FEATURE_COLUMNS_SQL + """
+    FROM latest
+)"""
+
+BUILD_TRAINING_SET_SQL = ("WITH " + TRAINING_WINDOWS_SQL + ", " + WINDOW_CTES + FEATURES_CTE
+                          + TRAINING_SET_CTE + "\nSELECT * FROM training_set")
