@@ -92,7 +92,7 @@ SELECT result_set, threshold,
        CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM cells"""
 
-OPERATING_POINT_SQL = "WITH " + THRESHOLD_CTES + """
+OPERATING_POINT_CTES = """
 , points AS (
     SELECT result_set, 'fixed' AS point, 0.6576::DOUBLE AS threshold FROM summary
     UNION ALL SELECT result_set, 'best', best_threshold FROM summary
@@ -105,9 +105,14 @@ cells AS (
            count(*) FILTER (WHERE s.score > p.threshold AND s.label = 1) AS tp
     FROM points p JOIN scored s ON s.result_set = p.result_set
     WHERE s.score IS NOT NULL AND s.label IS NOT NULL GROUP BY 1, 2, 3
-)
-SELECT result_set, point, threshold, tn, fp, fn, tp, tp + fp AS flagged,
-       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision FROM cells"""
+),
+point_rows AS (
+    SELECT result_set, point, threshold, tn, fp, fn, tp, tp + fp AS flagged,
+           CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision FROM cells
+)"""
+
+OPERATING_POINT_SQL = "WITH " + THRESHOLD_CTES + OPERATING_POINT_CTES + """
+SELECT result_set, point, threshold, tn, fp, fn, tp, flagged, precision FROM point_rows"""
 
 SCORE_QUANTILES_SQL = """
 SELECT result_set, min(score) AS min, quantile_cont(score, 0.25) AS q1,
@@ -155,3 +160,22 @@ FROM bal b LEFT JOIN summary s ON s.result_set = b.result_set"""
 
 RANK_BY_RISK_SQL = """
 SELECT member_id, score, row_number() OVER (ORDER BY score DESC, member_id ASC) AS rank FROM scored"""
+
+HOLDOUT_METRIC_NAMES = (
+    "roc_auc", "pr_auc", "average_precision", "best_threshold", "best_f1",
+    "fixed_tn", "fixed_fp", "fixed_fn", "fixed_tp", "fixed_flagged", "fixed_precision",
+    "best_tn", "best_fp", "best_fn", "best_tp", "best_flagged", "best_precision",
+)
+
+# One (metric, value) row per name above, for a relation holding one result set.
+HOLDOUT_METRICS_SQL = "WITH " + THRESHOLD_CTES + OPERATING_POINT_CTES + """
+, wide AS (
+    SELECT s.roc_auc, s.pr_auc, s.average_precision, s.best_threshold, s.best_f1,
+           """ + ",\n           ".join(
+    f"max(CASE WHEN o.point = '{p}' THEN o.{c} END) AS {p}_{c}"
+    for p in ("fixed", "best") for c in ("tn", "fp", "fn", "tp", "flagged", "precision")) + """
+    FROM summary s JOIN point_rows o ON o.result_set = s.result_set
+    GROUP BY s.roc_auc, s.pr_auc, s.average_precision, s.best_threshold, s.best_f1
+)
+""" + "\nUNION ALL\n".join(f"SELECT '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM wide"
+                          for m in HOLDOUT_METRIC_NAMES)
