@@ -72,4 +72,6 @@ def test_median_approx_rank_error(spark, sf01):
             continue
         n = len(vals)
         ranks = [i for i, v in enumerate(vals) if v == m]
-        assert any(abs(i - (n - 1) / 2) <= 0.001 * n for i in ranks), c
+        # For an even count the middle position (n - 1) / 2 falls between two
+        # values, so no value is closer than half a rank.
+        assert any(abs(i - (n - 1) / 2) <= max(0.5, 0.001 * n) for i in ranks), c
