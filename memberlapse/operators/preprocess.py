@@ -274,14 +274,17 @@ def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool =
         scaling = {r["column_name"]: (float(r["mean"]), float(r["scale"])) for r in stats}
     vocab = collect_categories(category_table(df, spec.nominal), spec.nominal)
     fill = fill_stage(medians, spec, scaling)
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [vocab[c] for c in spec.nominal], inputCols=[f"_c_{c}" for c in spec.nominal],
-        outputCols=[f"_i_{c}" for c in spec.nominal], handleInvalid="keep")
+    # One indexer per column: category lists differ in length. An unseen value
+    # gets the extra last index, which the encoder's dropLast turns into all zeros.
+    indexers = [StringIndexerModel.from_labels(vocab[c], inputCol=f"_c_{c}", outputCol=f"_i_{c}",
+                                               handleInvalid="keep") for c in spec.nominal]
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in spec.nominal],
                             outputCols=[f"_o_{c}" for c in spec.nominal], dropLast=True)
-    sample = indexer.transform(fill.transform(df.limit(0)))
+    sample = fill.transform(df.limit(0))
+    for ix in indexers:
+        sample = ix.transform(sample)
     encoder_model = encoder.fit(sample)
-    stages = [fill, indexer, encoder_model]
+    stages = [fill, *indexers, encoder_model]
     token_inputs = []
     for c in spec.list_cols:
         tok = RegexTokenizer(inputCol=c, outputCol=f"_t_{c}", pattern=TOKEN_PATTERN, gaps=False,
