@@ -38,6 +38,9 @@ CONDITION_FLAG_COLUMNS = (
     "frequent_imaging_flag", "frequent_inpatient_admission_flag", "comorbidity_flag",
 )
 
+# Totals of decimal(18,2) amounts: ten more integer digits than a single amount.
+MONEY_TOTAL = "decimal(28,2)"
+
 # Grouping code of the healthy group, and the category code that replaces its category.
 HEALTHY_GROUPING_CODE = 1
 HEALTHY_CATEGORY = 999
@@ -234,9 +237,10 @@ def member_claim_rollup(per_claim: DataFrame, rules: ClaimRules = ClaimRules())
         F.sum(F.when(paid, F.col("net_allowed_amt"))).alias("allowed_amt"))
         .select("member_id",
                 F.when(F.col("_n_denied") > 0, F.col("_n_denied")).alias("denied_count"),
-                "denied_amt",
+                F.col("denied_amt").cast(MONEY_TOTAL).alias("denied_amt"),
                 F.when(F.col("_n_paid") > 0, F.col("_n_paid")).alias("paid_count"),
-                "member_amt", "allowed_amt"))
+                F.col("member_amt").cast(MONEY_TOTAL).alias("member_amt"),
+                F.col("allowed_amt").cast(MONEY_TOTAL).alias("allowed_amt")))
 
 
 def claim_rollups_of(cohort: DataFrame, t: Tables, window: ObservationWindow,

@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the streamed claim roll-up: denied and paid, full-joined."""
+
+from memberlapse.operators.cohort_sql import DEFAULT_WINDOWS, WINDOW_CTES
+
+CLAIM_ROLLUP_STREAM_SQL = "WITH " + DEFAULT_WINDOWS + ", " + WINDOW_CTES + """
+SELECT COALESCE(d.member_id, p.member_id) AS member_id, d.denied_count, d.denied_amt,
+       p.paid_count, p.member_amt, p.allowed_amt
+FROM denied d FULL JOIN paid p ON p.member_id = d.member_id"""

@@ -37,3 +37,11 @@ def test_matches_sql_sf001(spark, sf01, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd, name, query, sql):
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_source_reference_check(spark, sf01, odd):
+    from memberlapse.operators.quality import source_reference_check
+    from memberlapse.operators.quality_sql import SOURCE_REFERENCE_CHECK_SQL
+
+    for root in (sf01, odd):
+        assert_same(source_reference_check(spark, root), root, SOURCE_REFERENCE_CHECK_SQL)
