@@ -8,9 +8,10 @@ own cumulative counts minus its own counts), so no metric needs an ordered
 pass of its own.
 
 Running totals over a sorted score column are computed without a global
-window: rows are range-partitioned on (group, score), each range bucket is
-totalled, the small table of bucket totals gives each bucket its starting
-offset, and the window then runs within buckets only.
+window: rows are range-partitioned on (group, score) and checkpointed with
+their bucket, each range bucket is totalled, the small table of bucket
+totals gives each bucket its starting offset, and the window then runs
+within buckets only.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlapse.sources.store import workspace
+
 # Thresholds of the report grids: the doubles nearest 0.1, 0.2, ..., 0.9.
 REPORT_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # Threshold carried over from an earlier training run for the fixed operating point.
@@ -35,8 +38,13 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column], sums: dict[s
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    workspace(spark)
+    # Each row's bucket is read twice (bucket totals, and the window within
+    # buckets). Range bounds come from sampling, so two evaluations could cut
+    # the ranges differently; a reliable checkpoint fixes every row's bucket once.
     ranged = (df.repartitionByRange(n, *[F.col(b) for b in by], *order)
-              .withColumn("_bucket", F.spark_partition_id()))
+              .withColumn("_bucket", F.spark_partition_id())
+              .checkpoint(eager=True))
     totals = ranged.groupBy(*by, "_bucket").agg(
         *[F.sum(c).alias(f"_tot_{name}") for name, c in sums.items()])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

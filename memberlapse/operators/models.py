@@ -26,6 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -42,6 +43,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from memberlapse.operators.metrics import ranking_summary, threshold_table
 from memberlapse.operators.preprocess import DEFAULT_SPEC, LABEL, Spec, fit_preprocessor
@@ -111,9 +113,6 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParam
         dim_in = self.getOrDefault(self.inputDim)
         seed = self.getOrDefault(self.seed)
 
-        import pandas as pd
-        from pyspark.sql.functions import pandas_udf
-
         @pandas_udf(T.ArrayType(T.DoubleType()))
         def rff(x: pd.Series) -> pd.Series:
             rng = np.random.RandomState(seed)
