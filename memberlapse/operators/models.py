@@ -306,14 +306,17 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
         settings = {}
         for c in cands:
             settings.setdefault(learner.settings(c), c)
-
-        def run(c):
-            stages = fit_classifier(model_type, c, fit_enc, seed)
-            return _fold_metrics(stages, fit_enc, valid_enc)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for key, m in zip(settings, pool.map(run, settings.values())):
-                per_setting.setdefault(key, []).append(m)
+        if model_type == "leaf_bounded_trees":
+            fold_metrics = _staged_search(settings, fit_enc, valid_enc, seed, parallelism)
+        else:
+            def run(c):
+                stages = fit_classifier(model_type, c, fit_enc, seed)
+                return _fold_metrics(stages, fit_enc, valid_enc)
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                fold_metrics = dict(zip(settings, pool.map(run, settings.values())))
+        for key, m in fold_metrics.items():
+            per_setting.setdefault(key, []).append(m)
         fit_enc.unpersist()
         valid_enc.unpersist()
     results = []
@@ -332,6 +335,61 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
     return SearchResult(results, best, model)
 
 
+def staged_scores(model, sets: dict[str, DataFrame], counts: list[int]) -> DataFrame:
+    """Scores of a boosted model truncated to each of ``counts`` trees, for every row set.
+
+    Boosting is stagewise, so a model's first k trees are the model trained
+    with k rounds. The margin of the first k trees orders rows exactly as the
+    k-round probability does, so ranking metrics are computed on margins.
+    Result sets are tagged ``<set>|<k>``.
+    """
+    trees, weights = model.trees, model.treeWeights
+    frames = []
+    for tag, df in sets.items():
+        d = df.select("label", "features").withColumn("_m", F.lit(0.0))
+        for i, tree in enumerate(trees[:max(counts)]):
+            d = tree.transform(d, {tree.predictionCol: "_p"})
+            d = d.withColumn("_m", F.col("_m") + F.lit(float(weights[i])) * F.col("_p")).drop("_p")
+            if i + 1 in counts:
+                d = d.withColumn(f"_m{i + 1}", F.col("_m"))
+        d = d.persist(StorageLevel.MEMORY_AND_DISK)
+        for k in counts:
+            frames.append(d.select(F.lit(f"{tag}|{k}").alias("result_set"), "label",
+                                   F.col(f"_m{k}").alias("score")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _staged_search(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
+                   seed: int, parallelism: int) -> dict[tuple, dict]:
+    """Fold metrics of boosting candidates, one fit per (depth, rate) with the most trees."""
+    groups: dict[tuple, list[tuple]] = {}
+    for key, c in settings.items():
+        groups.setdefault((_leaf_depth(c), c["learning_rate"]), []).append(key)
+
+    def run(item):
+        (depth, rate), keys = item
+        counts = sorted({settings[k]["n_estimators"] for k in keys})
+        params = {"n_estimators": counts[-1], "max_depth": depth, "learning_rate": rate}
+        model = _gbt(params, seed, weighted=False).fit(fit_enc)
+        scored = staged_scores(model, {"fit": fit_enc, "valid": valid_enc}, counts)
+        summary = ranking_summary(threshold_table(scored)).collect()
+        by_count: dict[int, dict] = {}
+        for r in summary:
+            tag, k = r["result_set"].split("|")
+            for m in ("roc_auc", "average_precision"):
+                by_count.setdefault(int(k), {})[f"{tag}_{m}"] = r[m]
+        return {key: by_count[settings[key]["n_estimators"]] for key in keys}
+
+    out: dict[tuple, dict] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(run, groups.items()):
+            out.update(part)
+    return out
+
+
 def _mean(values):
     vals = [v for v in values if v is not None]
     return sum(vals) / len(vals) if vals else None

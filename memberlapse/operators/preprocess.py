@@ -128,7 +128,7 @@ def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def median_table(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact median of each column's non-missing values (mean of the middle two); 0.0 if none."""
-    cols = cols or DEFAULT_SPEC.interval
+    cols = DEFAULT_SPEC.interval if cols is None else list(cols)
     q = exact_quantiles(_long_numeric(df, cols), "value", (0.5,), by="column_name")
     names = _column_names(df.sparkSession, cols)
     return (names.join(q, "column_name", "left")
@@ -137,7 +137,7 @@ def median_table(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def median_table_approx(df: DataFrame, cols: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """Medians from a bounded-rank-error sketch (rank error about n / accuracy); 0.0 if none."""
-    cols = cols or DEFAULT_SPEC.interval
+    cols = DEFAULT_SPEC.interval if cols is None else list(cols)
     q = (_long_numeric(df, cols).groupBy("column_name")
          .agg(F.percentile_approx("value", 0.5, accuracy).alias("quantile")))
     names = _column_names(df.sparkSession, cols)
@@ -175,7 +175,7 @@ def standardization_table(df: DataFrame, medians: dict[str, float], spec: Spec =
 def category_table(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """(column_name, category, slot): each column's distinct values, missing as 'missing_value',
     in code-point order with 0-based slots."""
-    cols = cols or DEFAULT_SPEC.nominal
+    cols = DEFAULT_SPEC.nominal if cols is None else list(cols)
     wide = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(MISSING_CATEGORY)).alias(c) for c in cols])
     distinct = wide.unpivot([], cols, "column_name", "category").distinct()
     ranked = running_sums(distinct.withColumn("_one", F.lit(1)), ["column_name"],
@@ -261,18 +261,20 @@ def fill_stage(medians: dict[str, float], spec: Spec = DEFAULT_SPEC,
         exprs.append(f"{e} AS `_x_{c}`")
     for c in spec.nominal:
         exprs.append(f"coalesce(CAST(`{c}` AS STRING), '{MISSING_CATEGORY}') AS `_c_{c}`")
-    return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
+    select = ", ".join(["*", *exprs])
+    return SQLTransformer(statement=f"SELECT {select} FROM __THIS__")
 
 
 def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool = False,
                      output_col: str = "features") -> PipelineModel:
     """Fit the preprocessing on ``df`` (the fitting rows only) and return it as a PipelineModel."""
-    medians = collect_medians(median_table(df, spec.interval))
+    medians = collect_medians(median_table(df, spec.interval)) if spec.interval else {}
     scaling = None
-    if normalize:
+    if normalize and spec.interval + spec.count:
         stats = standardization_table(df, medians, spec).collect()
         scaling = {r["column_name"]: (float(r["mean"]), float(r["scale"])) for r in stats}
-    vocab = collect_categories(category_table(df, spec.nominal), spec.nominal)
+    vocab = (collect_categories(category_table(df, spec.nominal), spec.nominal)
+             if spec.nominal else {})
     fill = fill_stage(medians, spec, scaling)
     # One indexer per column: category lists differ in length. An unseen value
     # gets the extra last index, which the encoder's dropLast turns into all zeros.
@@ -280,11 +282,12 @@ def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool =
                                                handleInvalid="keep") for c in spec.nominal]
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in spec.nominal],
                             outputCols=[f"_o_{c}" for c in spec.nominal], dropLast=True)
-    sample = fill.transform(df.limit(0))
-    for ix in indexers:
-        sample = ix.transform(sample)
-    encoder_model = encoder.fit(sample)
-    stages = [fill, *indexers, encoder_model]
+    stages = [fill, *indexers]
+    if spec.nominal:
+        sample = fill.transform(df.limit(0))
+        for ix in indexers:
+            sample = ix.transform(sample)
+        stages.append(encoder.fit(sample))
     token_inputs = []
     for c in spec.list_cols:
         tok = RegexTokenizer(inputCol=c, outputCol=f"_t_{c}", pattern=TOKEN_PATTERN, gaps=False,

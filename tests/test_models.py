@@ -190,3 +190,19 @@ def test_median_and_scaling_example(spark):
     assert med == {"x": 2.5}
     st = P.standardization_table(rows, med, spec).first()
     assert st["mean"] == pytest.approx(3.7) and st["std"] == pytest.approx(3.218695, abs=1e-6)
+
+
+def test_staged_margins_equal_shorter_fits(spark, split):
+    from pyspark.ml.functions import vector_to_array
+
+    train = split.where("result_set = 'train'")
+    pre = P.fit_preprocessor(train)
+    enc = ML.encoded_rows(pre, train, None).cache()
+    params = {"n_estimators": 10, "max_depth": 3, "learning_rate": 0.1}
+    long = ML._gbt(params, 5, weighted=False).fit(enc)
+    short = ML._gbt(dict(params, n_estimators=5), 5, weighted=False).fit(enc)
+    staged = ML.staged_scores(long, {"x": enc}, [5, 10]).where("result_set = 'x|5'")
+    got = sorted(round(r["score"], 9) for r in staged.collect())
+    want = sorted(round(r["m"], 9) for r in
+                  short.transform(enc).select(vector_to_array("raw")[1].alias("m")).collect())
+    assert got == want
