@@ -37,6 +37,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -176,27 +177,68 @@ def fit_classifier(model_type: str, params: dict, data: DataFrame, seed: int = 4
     raise ValueError(f"unknown model type: {model_type}")
 
 
-def _fit_kernel_svm(params: dict, data: DataFrame, seed: int, num_features: int = 256) -> list:
-    """Fit RFF + linear SVM on most rows, then a sigmoid on the held-out rows' margins."""
+RFF_DIMENSION = 256
+
+
+def _rff_stage(gamma: float, data: DataFrame, seed: int) -> RandomFourierFeatures:
     dim = data.first()["features"].size
-    rff = RandomFourierFeatures("features", "_rff", gamma=params["gamma"], numFeatures=num_features,
-                                inputDim=dim, seed=seed)
-    mapped = rff.transform(data)
+    return RandomFourierFeatures("features", "_rff", gamma=gamma, numFeatures=RFF_DIMENSION,
+                                 inputDim=dim, seed=seed)
+
+
+def _fit_svm_on_mapped(rff: RandomFourierFeatures, mapped: DataFrame, c: float, seed: int) -> list:
+    """Linear SVM on most mapped rows, then a sigmoid fitted to the held-out rows' margins.
+
+    The sigmoid's slope is bounded below by 0, so calibration never reverses
+    the SVM's ranking.
+    """
     held = F.abs(F.xxhash64(F.lit(seed), F.col("features_id"))) % 5 == 0
     fit_rows = mapped.where(~held)
     cal_rows = mapped.where(held)
     n = max(1, fit_rows.count())
     svc = LinearSVC(featuresCol="_rff", labelCol="label", weightCol="weight",
-                    regParam=1.0 / (float(params["C"]) * n), standardization=False, maxIter=100,
+                    regParam=1.0 / (float(c) * n), standardization=False, maxIter=100,
                     rawPredictionCol="_svm_raw", predictionCol="_svm_class").fit(fit_rows)
     margin = VectorSlicer(inputCol="_svm_raw", outputCol="_margin", indices=[1])
     cal = margin.transform(svc.transform(cal_rows))
     platt = LogisticRegression(featuresCol="_margin", labelCol="label", regParam=0.0, maxIter=100,
+                               lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0]),
                                predictionCol="prediction_class", rawPredictionCol="raw",
                                probabilityCol="probability").fit(cal)
     return [rff, svc, margin, platt]
 
 
+def _fit_kernel_svm(params: dict, data: DataFrame, seed: int) -> list:
+    """Random Fourier features, a linear SVM and a monotone sigmoid calibration."""
+    rff = _rff_stage(params["gamma"], data, seed)
+    mapped = rff.transform(data).persist(StorageLevel.MEMORY_AND_DISK)
+    stages = _fit_svm_on_mapped(rff, mapped, params["C"], seed)
+    mapped.unpersist()
+    return stages
+
+
+def _svm_fold_scores(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
+                     seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, DataFrame]]:
+    """Scored fit and validation rows of kernel SVM candidates; random features are mapped
+    once per gamma and shared by its C values."""
+    mapped = {}
+    for c in settings.values():
+        g = float(c["gamma"])
+        if g not in mapped:
+            rff = _rff_stage(g, fit_enc, seed)
+            mapped[g] = (rff, rff.transform(fit_enc).persist(StorageLevel.MEMORY_AND_DISK),
+                         rff.transform(valid_enc).persist(StorageLevel.MEMORY_AND_DISK))
+            release += mapped[g][1:]
+
+    def run(key):
+        rff, fit_m, valid_m = mapped[float(settings[key]["gamma"])]
+        stages = _fit_svm_on_mapped(rff, fit_m, settings[key]["C"], seed)[1:]
+        return {"fit": _scores(stages, fit_m), "valid": _scores(stages, valid_m)}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(zip(settings, pool.map(run, list(settings))))
+
+
 def positive_probability(col: str = "probability") -> F.Column:
     """Probability of class 1 from a probability vector column."""
     return vector_to_array(F.col(col))[1]
@@ -259,20 +301,24 @@ LEARNERS = {
 }
 
 
-def _score_sets(stages: list, sets: dict[str, DataFrame]) -> DataFrame:
-    frames = [apply_stages(stages, df).select(F.lit(tag).alias("result_set"), "label",
-                                              positive_probability().alias("score"))
-              for tag, df in sets.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _scores(stages: list, rows: DataFrame) -> DataFrame:
+    return apply_stages(stages, rows).select("label", positive_probability().alias("score"))
 
 
-def _fold_metrics(stages: list, fit: DataFrame, valid: DataFrame) -> dict[str, float]:
-    scored = _score_sets(stages, {"fit": fit, "valid": valid})
-    summary = ranking_summary(threshold_table(scored)).collect()
-    return {f"{r['result_set']}_{m}": r[m] for r in summary for m in ("roc_auc", "average_precision")}
+def grouped_metrics(scored: dict[tuple, dict[str, DataFrame]]) -> dict[tuple, dict[str, float]]:
+    """ROC AUC and average precision of every (candidate, row set) in one grouped pass."""
+    keys = list(scored)
+    frames = [df.select(F.lit(f"{i}|{tag}").alias("result_set"), "label", "score")
+              for i, key in enumerate(keys) for tag, df in scored[key].items()]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    out: dict[tuple, dict[str, float]] = {k: {} for k in keys}
+    for r in ranking_summary(threshold_table(union)).collect():
+        i, tag = r["result_set"].split("|")
+        for m in ("roc_auc", "average_precision"):
+            out[keys[int(i)]][f"{tag}_{m}"] = r[m]
+    return out
 
 
 @dataclass
@@ -306,19 +352,23 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
         settings = {}
         for c in cands:
             settings.setdefault(learner.settings(c), c)
+        release: list[DataFrame] = [fit_enc, valid_enc]
         if model_type == "leaf_bounded_trees":
-            fold_metrics = _staged_search(settings, fit_enc, valid_enc, seed, parallelism)
+            scored = _staged_fold_scores(settings, fit_enc, valid_enc, seed, parallelism, release)
+        elif model_type == "kernel_svm":
+            scored = _svm_fold_scores(settings, fit_enc, valid_enc, seed, parallelism, release)
         else:
-            def run(c):
-                stages = fit_classifier(model_type, c, fit_enc, seed)
-                return _fold_metrics(stages, fit_enc, valid_enc)
+            def run(key):
+                stages = fit_classifier(model_type, settings[key], fit_enc, seed)
+                return {"fit": _scores(stages, fit_enc), "valid": _scores(stages, valid_enc)}
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                fold_metrics = dict(zip(settings, pool.map(run, settings.values())))
+                scored = dict(zip(settings, pool.map(run, list(settings))))
+        fold_metrics = grouped_metrics(scored)
         for key, m in fold_metrics.items():
             per_setting.setdefault(key, []).append(m)
-        fit_enc.unpersist()
-        valid_enc.unpersist()
+        for df in release:
+            df.unpersist()
     results = []
     for i, c in enumerate(cands):
         ms = per_setting[learner.settings(c)]
@@ -335,7 +385,8 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
     return SearchResult(results, best, model)
 
 
-def staged_scores(model, sets: dict[str, DataFrame], counts: list[int]) -> DataFrame:
+def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
+                  release: list | None = None) -> DataFrame:
     """Scores of a boosted model truncated to each of ``counts`` trees, for every row set.
 
     Boosting is stagewise, so a model's first k trees are the model trained
@@ -353,6 +404,8 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int]) -> DataF
             if i + 1 in counts:
                 d = d.withColumn(f"_m{i + 1}", F.col("_m"))
         d = d.persist(StorageLevel.MEMORY_AND_DISK)
+        if release is not None:
+            release.append(d)
         for k in counts:
             frames.append(d.select(F.lit(f"{tag}|{k}").alias("result_set"), "label",
                                    F.col(f"_m{k}").alias("score")))
@@ -362,9 +415,9 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int]) -> DataF
     return out
 
 
-def _staged_search(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
-                   seed: int, parallelism: int) -> dict[tuple, dict]:
-    """Fold metrics of boosting candidates, one fit per (depth, rate) with the most trees."""
+def _staged_fold_scores(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
+                        seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, DataFrame]]:
+    """Scored rows of boosting candidates, one fit per (depth, rate) with the most trees."""
     groups: dict[tuple, list[tuple]] = {}
     for key, c in settings.items():
         groups.setdefault((_leaf_depth(c), c["learning_rate"]), []).append(key)
@@ -374,16 +427,11 @@ def _staged_search(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: D
         counts = sorted({settings[k]["n_estimators"] for k in keys})
         params = {"n_estimators": counts[-1], "max_depth": depth, "learning_rate": rate}
         model = _gbt(params, seed, weighted=False).fit(fit_enc)
-        scored = staged_scores(model, {"fit": fit_enc, "valid": valid_enc}, counts)
-        summary = ranking_summary(threshold_table(scored)).collect()
-        by_count: dict[int, dict] = {}
-        for r in summary:
-            tag, k = r["result_set"].split("|")
-            for m in ("roc_auc", "average_precision"):
-                by_count.setdefault(int(k), {})[f"{tag}_{m}"] = r[m]
-        return {key: by_count[settings[key]["n_estimators"]] for key in keys}
-
-    out: dict[tuple, dict] = {}
+        staged = staged_scores(model, {"fit": fit_enc, "valid": valid_enc}, counts, release)
+        return {key: {tag: staged.where(F.col("result_set") == f"{tag}|{settings[key]['n_estimators']}")
+                      .select("label", "score") for tag in ("fit", "valid")} for key in keys}
+
+    out: dict[tuple, dict[str, DataFrame]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for part in pool.map(run, groups.items()):
             out.update(part)
