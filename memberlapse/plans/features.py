@@ -1,7 +1,7 @@
 """The labelled member feature table, per observation window and stacked over windows.
 
 ``build_features`` composes the cohort, label and per-member blocks into one
-plan. The cohort is persisted because six blocks read it; each block is
+plan. The cohort is checkpointed because six blocks read it; each block is
 aggregated to (at most) one row per member before the final left joins, so
 the only wide shuffle of the full table is the closing de-duplication.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +89,10 @@ def features_of(t: Tables, window: ObservationWindow,
                 claim_rules: ClaimRules = ClaimRules(),
                 horizon_months: int = 12) -> DataFrame:
     """The 41-column feature table for one window (distinct rows)."""
-    cohort = _build_cohort(t, window.stop, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    workspace(t.spark)
+    # Six blocks read the cohort: materialise it once in the shared checkpoint
+    # folder, which also cuts its lineage for the joins that follow.
+    cohort = _build_cohort(t, window.stop, rules).checkpoint(eager=True)
     conditions = condition_profile_of(cohort, t).drop("member_month_key")
     attribution = provider_attribution_of(cohort, t).select(
         "member_key", "provider_organization_name", "practitioner_full_name",
