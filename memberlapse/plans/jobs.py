@@ -82,8 +82,12 @@ def _write_reports(root: str, scored: DataFrame) -> None:
         "best_f1_threshold": M.best_f1_threshold(rows),
         "ranking_summary": M.ranking_summary(M.threshold_table(rows)),
     }
+    # Curves have a row per distinct score and are written in parallel; the
+    # other reports have a few rows per result set.
+    curves = {"roc_curve", "pr_curve", "threshold_curves"}
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(join_path(root, "reports", name))
+        out = df if name in curves else df.coalesce(1)
+        out.write.mode("overwrite").parquet(join_path(root, "reports", name))
 
 
 def train_model(spark: SparkSession, source, model_type: str = "boosted_trees",

@@ -46,10 +46,16 @@ def workspace(spark: SparkSession) -> str:
 
 
 def dataset_key(source) -> str:
-    """A short stable name for a table source, used to keep outputs of different sources apart."""
-    text = source if isinstance(source, str) else repr(sorted(getattr(source, "_frames", {}) or {}))
-    return hashlib.sha1(os.path.abspath(text).encode() if isinstance(source, str)
-                        else text.encode()).hexdigest()[:12]
+    """A short stable name for a table source, used to keep outputs of different sources apart.
+
+    A folder is named by its absolute path; given frames by their table names.
+    """
+    if isinstance(source, str):
+        text = os.path.abspath(source)
+    else:
+        root = getattr(source, "root", None)
+        text = os.path.abspath(root) if root else ",".join(sorted(source))
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
 def join_path(root: str, *parts: str) -> str:
