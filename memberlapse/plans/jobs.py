@@ -48,8 +48,13 @@ def model_id_for(model_type: str, seed: int) -> str:
     return f"{model_type}-seed{seed}"
 
 
+# Bumped whenever what a saved model folder holds changes, so older folders are not reused.
+MODEL_LAYOUT = "v1"
+
+
 def model_root(spark: SparkSession, source, model_type: str, seed: int = DEFAULT_SEED) -> str:
-    return join_path(workspace(spark), "models", dataset_key(source), model_id_for(model_type, seed))
+    return join_path(workspace(spark), "models", MODEL_LAYOUT, dataset_key(source),
+                     model_id_for(model_type, seed))
 
 
 def _done(spark: SparkSession, root: str) -> dict | None:
