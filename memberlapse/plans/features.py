@@ -224,8 +224,12 @@ def store_features(spark: SparkSession, source, path: str, start=DEFAULT_START,
     return write_window(df.select(F.lit(w.stop).alias("window_stop"), *FEATURE_COLUMNS), path, w.stop)
 
 
+# Bumped whenever the feature table's definition changes, so older stored windows are not reused.
+FEATURE_LAYOUT = "v1"
+
+
 def feature_windows_path(spark: SparkSession, source) -> str:
-    return join_path(workspace(spark), "feature_windows", dataset_key(source))
+    return join_path(workspace(spark), "feature_windows", FEATURE_LAYOUT, dataset_key(source))
 
 
 def backfill_feature_windows(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
