@@ -95,9 +95,14 @@ def _write_reports(root: str, scored: DataFrame) -> None:
         out.write.mode("overwrite").parquet(join_path(root, "reports", name))
 
 
+def search_parallelism(spark: SparkSession, cap: int = 8) -> int:
+    """Candidates fitted at once: the cluster's default parallelism, at most ``cap``."""
+    return max(1, min(cap, spark.sparkContext.defaultParallelism))
+
+
 def train_model(spark: SparkSession, source, model_type: str = "boosted_trees",
                 seed: int = DEFAULT_SEED, spec: P.Spec = P.DEFAULT_SPEC,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int | None = None) -> DataFrame:
     """Train one model family on the split training set; score train and test rows.
 
     Boosted trees (one fixed candidate) are fitted once on all train rows;
@@ -114,7 +119,8 @@ def train_model(spark: SparkSession, source, model_type: str = "boosted_trees",
             search = None
         else:
             folds = D.stratified_folds(train, k=3, seed=seed)
-            result = ML.random_search(train, folds, model_type, spec, seed, parallelism)
+            result = ML.random_search(train, folds, model_type, spec, seed,
+                                      parallelism or search_parallelism(spark))
             model, params, search = result.model, result.best["params"], result.results
         model.write().overwrite().save(join_path(root, "model"))
         runs.write_spec(spark, list(spec.items), join_path(root, "spec"))
