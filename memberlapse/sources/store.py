@@ -26,23 +26,19 @@ from pyspark.sql import types as T
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (stable across restarts).
 
-    Only a local-mode session without the setting gets its own scratch folder
-    (which is then also set as its checkpoint folder).
+    Without the setting, the context's checkpoint folder is used if one was
+    set; only a local-mode session with neither gets a scratch folder of its
+    own, set as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="memberlapse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="memberlapse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def dataset_key(source) -> str:
