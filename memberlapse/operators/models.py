@@ -21,6 +21,7 @@ import itertools
 import json
 import math
 import random
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -385,6 +386,61 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
     return SearchResult(results, best, model)
 
 
+_SPLIT = re.compile(r"\((?:feature) (\d+) (<=|in) (.+)\)$")
+
+
+def parse_tree(debug_string: str) -> list[tuple]:
+    """A fitted tree as flat nodes from its printed form.
+
+    Each node is ``(feature, threshold, categories, left, right, value)``: a
+    leaf has feature -1; a numeric split sends ``x <= threshold`` left; a
+    categorical split sends values in ``categories`` left.
+    """
+    lines = [ln.strip() for ln in debug_string.splitlines()[1:] if ln.strip()]
+    nodes: list[list] = []
+    pos = 0
+
+    def build() -> int:
+        nonlocal pos
+        line = lines[pos]
+        pos += 1
+        idx = len(nodes)
+        if line.startswith("Predict:"):
+            nodes.append([-1, 0.0, None, -1, -1, float(line.split(":", 1)[1])])
+            return idx
+        m = _SPLIT.search(line[len("If "):])
+        feature, op, arg = int(m.group(1)), m.group(2), m.group(3)
+        if op == "<=":
+            nodes.append([feature, float(arg), None, -1, -1, 0.0])
+        else:
+            cats = [float(v) for v in arg.strip("{}").split(",") if v.strip()]
+            nodes.append([feature, 0.0, cats, -1, -1, 0.0])
+        nodes[idx][3] = build()
+        pos += 1  # the "Else (...)" line that opens the right branch
+        nodes[idx][4] = build()
+        return idx
+
+    build()
+    return [tuple(n) for n in nodes]
+
+
+def _eval_tree(nodes: list[tuple], x: np.ndarray) -> np.ndarray:
+    """Leaf values of a parsed tree for each row of ``x`` (features already remapped)."""
+    at = np.zeros(len(x), dtype=np.int64)
+    while True:
+        feature = np.array([nodes[i][0] for i in range(len(nodes))])[at]
+        active = feature >= 0
+        if not active.any():
+            break
+        for node in np.unique(at[active]):
+            rows = np.where(at == node)[0]
+            f, thr, cats, left, right, _ = nodes[node]
+            v = x[rows, f]
+            go_left = np.isin(v, cats) if cats is not None else v <= thr
+            at[rows] = np.where(go_left, left, right)
+    return np.array([nodes[i][5] for i in at], dtype=float)
+
+
 def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
                   release: list | None = None) -> DataFrame:
     """Scores of a boosted model truncated to each of ``counts`` trees, for every row set.
@@ -392,27 +448,46 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
     Boosting is stagewise, so a model's first k trees are the model trained
     with k rounds. The margin of the first k trees orders rows exactly as the
     k-round probability does, so ranking metrics are computed on margins.
-    Result sets are tagged ``<set>|<k>``.
+    The trees are read once on the driver from their printed form; rows keep
+    only the features the trees split on, and one Arrow-batched pass
+    evaluates every tree and emits each staged margin. Result sets are
+    tagged ``<set>|<k>``.
     """
-    trees, weights = model.trees, model.treeWeights
-    frames = []
-    for tag, df in sets.items():
-        d = df.select("label", "features").withColumn("_m", F.lit(0.0))
-        for i, tree in enumerate(trees[:max(counts)]):
-            d = tree.transform(d, {tree.predictionCol: "_p"})
-            d = d.withColumn("_m", F.col("_m") + F.lit(float(weights[i])) * F.col("_p")).drop("_p")
-            if i + 1 in counts:
-                d = d.withColumn(f"_m{i + 1}", F.col("_m"))
-        d = d.persist(StorageLevel.MEMORY_AND_DISK)
-        if release is not None:
-            release.append(d)
-        for k in counts:
-            frames.append(d.select(F.lit(f"{tag}|{k}").alias("result_set"), "label",
-                                   F.col(f"_m{k}").alias("score")))
-    out = frames[0]
+    n = max(counts)
+    trees = [parse_tree(t.toDebugString) for t in model.trees[:n]]
+    weights = [float(w) for w in model.treeWeights[:n]]
+    used = sorted({node[0] for tree in trees for node in tree if node[0] >= 0}) or [0]
+    slot = {f: i for i, f in enumerate(used)}
+    trees = [[(slot.get(f, -1) if f >= 0 else -1, t, c, lft, rgt, v) for f, t, c, lft, rgt, v in tree]
+             for tree in trees]
+    stages = set(counts)
+    slicer = VectorSlicer(inputCol="features", outputCol="_used", indices=used)
+    frames = [slicer.transform(df).select(F.lit(tag).alias("_tag"), "label",
+                                          vector_to_array(F.col("_used")).alias("_x"))
+              for tag, df in sets.items()]
+    rows = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        rows = rows.unionByName(f)
+
+    def margins(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy())
+            total = np.zeros(len(pdf))
+            out = []
+            for i, tree in enumerate(trees):
+                total = total + weights[i] * _eval_tree(tree, x)
+                if i + 1 in stages:
+                    out.append(pd.DataFrame({"result_set": pdf["_tag"] + f"|{i + 1}",
+                                             "label": pdf["label"], "score": total.copy()}))
+            yield pd.concat(out, ignore_index=True)
+
+    scored = rows.mapInPandas(margins, "result_set string, label double, score double")
+    if release is not None:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        release.append(scored)
+    return scored
 
 
 def _staged_fold_scores(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
