@@ -3,7 +3,7 @@
 Each constant states what the query of the same name in
 :mod:`memberlapse.plans.training` returns for the default training windows.
 Split sizes follow from the class counts alone (round half up of 20% per
-class), so weights and split balance have exact reference values even
+class), so weights and split balance have exact expected values even
 though which rows go to test depends on a seed.
 """
 

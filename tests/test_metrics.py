@@ -1,4 +1,4 @@
-"""Metrics on small built score sets: the worked example, ties, one-class groups and random rows."""
+"""Metrics on small score sets made up for these tests: a worked example, ties, one-class groups, random rows."""
 
 import random
 
