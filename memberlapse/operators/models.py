@@ -306,6 +306,12 @@ def _scores(stages: list, rows: DataFrame) -> DataFrame:
     return apply_stages(stages, rows).select("label", positive_probability().alias("score"))
 
 
+def labelled_metrics(union: DataFrame) -> dict[str, dict[str, float]]:
+    """ROC AUC and average precision per ``result_set`` label, in one grouped pass."""
+    return {r["result_set"]: {"roc_auc": r["roc_auc"], "average_precision": r["average_precision"]}
+            for r in ranking_summary(threshold_table(union)).collect()}
+
+
 def grouped_metrics(scored: dict[tuple, dict[str, DataFrame]]) -> dict[tuple, dict[str, float]]:
     """ROC AUC and average precision of every (candidate, row set) in one grouped pass."""
     keys = list(scored)
@@ -315,10 +321,10 @@ def grouped_metrics(scored: dict[tuple, dict[str, DataFrame]]) -> dict[tuple, di
     for f in frames[1:]:
         union = union.unionByName(f)
     out: dict[tuple, dict[str, float]] = {k: {} for k in keys}
-    for r in ranking_summary(threshold_table(union)).collect():
-        i, tag = r["result_set"].split("|")
-        for m in ("roc_auc", "average_precision"):
-            out[keys[int(i)]][f"{tag}_{m}"] = r[m]
+    for label, m in labelled_metrics(union).items():
+        i, tag = label.split("|")
+        for name, v in m.items():
+            out[keys[int(i)]][f"{tag}_{name}"] = v
     return out
 
 
@@ -355,7 +361,8 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
             settings.setdefault(learner.settings(c), c)
         release: list[DataFrame] = [fit_enc, valid_enc]
         if model_type == "leaf_bounded_trees":
-            scored = _staged_fold_scores(settings, fit_enc, valid_enc, seed, parallelism, release)
+            scored = None
+            fold_metrics = _staged_fold_metrics(settings, fit_enc, valid_enc, seed, parallelism, release)
         elif model_type == "kernel_svm":
             scored = _svm_fold_scores(settings, fit_enc, valid_enc, seed, parallelism, release)
         else:
@@ -365,7 +372,8 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 scored = dict(zip(settings, pool.map(run, list(settings))))
-        fold_metrics = grouped_metrics(scored)
+        if scored is not None:
+            fold_metrics = grouped_metrics(scored)
         for key, m in fold_metrics.items():
             per_setting.setdefault(key, []).append(m)
         for df in release:
@@ -490,26 +498,38 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
     return scored
 
 
-def _staged_fold_scores(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
-                        seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, DataFrame]]:
-    """Scored rows of boosting candidates, one fit per (depth, rate) with the most trees."""
+def _staged_fold_metrics(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
+                         seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, float]]:
+    """Fold metrics of boosting candidates, one fit per (depth, rate) with the most trees.
+
+    Each group's staged scores form one frame (labels ``<group>|<set>|<rounds>``),
+    so the grouped metrics pass unions one frame per group.
+    """
     groups: dict[tuple, list[tuple]] = {}
     for key, c in settings.items():
         groups.setdefault((_leaf_depth(c), c["learning_rate"]), []).append(key)
+    items = list(groups.items())
 
-    def run(item):
-        (depth, rate), keys = item
+    def run(indexed):
+        gid, ((depth, rate), keys) = indexed
         counts = sorted({settings[k]["n_estimators"] for k in keys})
         params = {"n_estimators": counts[-1], "max_depth": depth, "learning_rate": rate}
         model = _gbt(params, seed, weighted=False).fit(fit_enc)
         staged = staged_scores(model, {"fit": fit_enc, "valid": valid_enc}, counts, release)
-        return {key: {tag: staged.where(F.col("result_set") == f"{tag}|{settings[key]['n_estimators']}")
-                      .select("label", "score") for tag in ("fit", "valid")} for key in keys}
+        return staged.withColumn("result_set", F.concat(F.lit(f"{gid}|"), F.col("result_set")))
 
-    out: dict[tuple, dict[str, DataFrame]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, groups.items()):
-            out.update(part)
+        frames = list(pool.map(run, enumerate(items)))
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    metrics = labelled_metrics(union)
+    out: dict[tuple, dict[str, float]] = {}
+    for gid, (_, keys) in enumerate(items):
+        for key in keys:
+            k = settings[key]["n_estimators"]
+            out[key] = {f"{tag}_{name}": v for tag in ("fit", "valid")
+                        for name, v in metrics[f"{gid}|{tag}|{k}"].items()}
     return out
 
 

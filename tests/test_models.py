@@ -206,3 +206,19 @@ def test_staged_margins_equal_shorter_fits(spark, split):
     want = sorted(round(r["m"], 9) for r in
                   short.transform(enc).select(vector_to_array("raw")[1].alias("m")).collect())
     assert got == want
+
+
+def test_leaf_bounded_search_shares_fits_across_tree_counts(spark, split):
+    train = split.where("result_set = 'train'")
+    folds = D.stratified_folds(train, seed=11)
+    space = {"n_estimators": [3, 6], "num_leaves": [4], "max_depth": [2, 5], "learning_rate": [0.3]}
+    res = ML.random_search(train, folds, "leaf_bounded_trees", space=space, parallelism=2)
+    table = {r["candidate_id"]: r for r in ML.search_table(spark, res.results).collect()}
+    assert len(table) == 4 and sum(r["is_best"] for r in table.values()) == 1
+    # depth 5 is capped at floor(log2(4)) = 2, so those candidates equal their depth-2 twins
+    by_params = {ML.params_json(r["params"]): r for r in res.results}
+    for n in (3, 6):
+        a = by_params[ML.params_json({"learning_rate": 0.3, "max_depth": 2, "n_estimators": n, "num_leaves": 4})]
+        b = by_params[ML.params_json({"learning_rate": 0.3, "max_depth": 5, "n_estimators": n, "num_leaves": 4})]
+        assert a["valid_roc_auc"] == b["valid_roc_auc"]
+    assert _auc(res.model, split.where("result_set = 'test'")) > 0.75
