@@ -432,23 +432,6 @@ def parse_tree(debug_string: str) -> list[tuple]:
     return [tuple(n) for n in nodes]
 
 
-def _eval_tree(nodes: list[tuple], x: np.ndarray) -> np.ndarray:
-    """Leaf values of a parsed tree for each row of ``x`` (features already remapped)."""
-    at = np.zeros(len(x), dtype=np.int64)
-    while True:
-        feature = np.array([nodes[i][0] for i in range(len(nodes))])[at]
-        active = feature >= 0
-        if not active.any():
-            break
-        for node in np.unique(at[active]):
-            rows = np.where(at == node)[0]
-            f, thr, cats, left, right, _ = nodes[node]
-            v = x[rows, f]
-            go_left = np.isin(v, cats) if cats is not None else v <= thr
-            at[rows] = np.where(go_left, left, right)
-    return np.array([nodes[i][5] for i in at], dtype=float)
-
-
 def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
                   release: list | None = None) -> DataFrame:
     """Scores of a boosted model truncated to each of ``counts`` trees, for every row set.
@@ -477,6 +460,22 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
     for f in frames[1:]:
         rows = rows.unionByName(f)
 
+    # Defined here so it ships to the Python workers by value with the parsed trees.
+    def eval_tree(nodes, x):
+        at = np.zeros(len(x), dtype=np.int64)
+        features = np.array([n[0] for n in nodes])
+        while True:
+            active = features[at] >= 0
+            if not active.any():
+                break
+            for node in np.unique(at[active]):
+                rows = np.where(at == node)[0]
+                f, thr, cats, left, right, _ = nodes[node]
+                v = x[rows, f]
+                go_left = np.isin(v, cats) if cats is not None else v <= thr
+                at[rows] = np.where(go_left, left, right)
+        return np.array([nodes[i][5] for i in at], dtype=float)
+
     def margins(batches):
         for pdf in batches:
             if pdf.empty:
@@ -485,7 +484,7 @@ def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
             total = np.zeros(len(pdf))
             out = []
             for i, tree in enumerate(trees):
-                total = total + weights[i] * _eval_tree(tree, x)
+                total = total + weights[i] * eval_tree(tree, x)
                 if i + 1 in stages:
                     out.append(pd.DataFrame({"result_set": pdf["_tag"] + f"|{i + 1}",
                                              "label": pdf["label"], "score": total.copy()}))
