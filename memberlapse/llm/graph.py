@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,14 @@ def components(links: DataFrame) -> DataFrame:
         edges = saved(down.union(least.select("n", "m")).distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row of its component."""
+    label = np.arange(len(linked))
+    while len(linked):
+        least = np.minimum(label, np.where(linked, label, len(linked)).min(axis=1))
+        if (least == label).all():
+            break
+        label = least
+    return label

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlapse.llm.graph import components
+from memberlapse.llm.graph import components, first_linked
 from memberlapse.llm.shards import packed, saved, text_of, with_totals
 from memberlapse.llm.words import mixed, shingles
 
@@ -112,7 +112,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
         for rows in np.split(order, np.flatnonzero(np.diff(unit.ravel()[order])) + 1):
             linked = _similar(sizes[rows], table["shingles"].take(rows).to_pylist(),
                               table["prefixes"].take(rows).to_pylist(), percent)
-            label = _labels(linked)
+            label = first_linked(linked)
             a.append(ids[rows])
             b.append(ids[rows][label])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -154,16 +154,6 @@ def _similar(sizes: np.ndarray, shingles: list[bytes], prefixes: list[bytes], pe
     return open_pairs
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row of its component."""
-    label = np.arange(len(linked))
-    while True:
-        least = np.minimum(label, np.where(linked, label, len(linked)).min(axis=1, initial=len(linked)))
-        if (least == label).all():
-            return label
-        label = least
-
-
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near duplicates among all documents: five-word shingles, similarity of 0.8 or more."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
