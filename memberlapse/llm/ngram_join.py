@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from memberlapse.llm.graph import components, first_linked
 from memberlapse.llm.shards import packed, saved, text_of, with_totals
-from memberlapse.llm.words import mixed, shingles
+from memberlapse.llm.words import mixed, narrowed, shingles, widened
 
 ORDERS = 3
 BLOCK = 1500  # documents of one candidate group compared at once
 SEEN = 255  # document frequencies are counted up to this
+WIDTH = 6  # bytes kept of each shingle's hash for the comparison
 
 
 def near_duplicates(
@@ -40,33 +41,31 @@ def near_duplicates(
         return own, None, own, sizes
 
     def prefixes(shard: dict, totals: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> pa.Table:
-        """Each document's size, and if it may have links, its shingles and the shared part of its prefixes."""
-        out = {name: [None] * len(sizes) for name in ("same", "shingles", "prefixes")}
+        """Each document's size, and if it may have links, the shingles that others have too and how many have them."""
+        out = {name: [None] * len(sizes) for name in ("same", "shared", "often")}
         ends = np.cumsum(sizes)
         alone = np.cumsum(np.concatenate([[0], totals == 1]))
         alone = alone[ends] - alone[ends - sizes]
         first = sizes - -(-percent * sizes // 100) + 1 - alone
         for i in np.flatnonzero((sizes > 0) & (first > 0)):
             part = slice(ends[i] - sizes[i], ends[i])
-            whole = np.sort(own[part])
-            shared = totals[part] > 1
-            common, frequency = own[part][shared], totals[part][shared]
-            chosen = [common[np.lexsort((mixed(common + np.uint64(k)), frequency))[:first[i]]] for k in range(ORDERS)]
+            order = np.argsort(own[part])
+            whole, often = own[part][order], totals[part][order]
             out["same"][i] = xxhash.xxh3_128_digest(whole.tobytes())
-            out["shingles"][i] = whole.tobytes()
-            out["prefixes"][i] = np.concatenate(chosen).tobytes()
+            out["shared"][i] = narrowed(whole[often > 1], WIDTH)
+            out["often"][i] = often[often > 1].tobytes()
         return pa.table({
             "id": pa.array(shard["ids"], pa.int64()), "n": pa.array(sizes, pa.int64()),
             **{name: pa.array(column, pa.binary()) for name, column in out.items()},
         })
 
     judged = saved(with_totals(
-        shards, read, prefixes, "id long, n long, same binary, shingles binary, prefixes binary", width=4, most=SEEN))
+        shards, read, prefixes, "id long, n long, same binary, shared binary, often binary", width=3, most=SEEN))
 
     # Documents with equal sets form one class, represented by its smallest key.
     classes = saved(judged.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("first")))
     candidates = judged.join(classes, "same").where("id = first").dropDuplicates(["id"])
-    candidates = saved(candidates.select("id", "n", "shingles", "prefixes"))
+    candidates = saved(candidates.select("id", "n", "shared", "often"))
     links = saved(_links(candidates, percent))
     found = classes.join(components(links), F.col("first") == F.col("node"), "left")
     found = found.select("same", F.coalesce("component", "first").alias("component"))
@@ -79,16 +78,14 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
 
     def postings(batches):
         for batch in batches:
-            ids, prefixes = batch["id"].to_numpy(), batch["prefixes"].to_pylist()
-            tokens = [np.frombuffer(p, np.int64) for p in prefixes]
-            tokens = [t[: len(t) // ORDERS] for t in tokens]  # the first order's
+            tokens = [_prefix(*row, percent, 0) for row in zip(*(batch[c].to_pylist() for c in ("n", "shared", "often")))]
             yield pa.record_batch({
-                "token": pa.array(np.concatenate([np.empty(0, np.int64), *tokens])),
-                "id": pa.array(np.repeat(ids, [len(t) for t in tokens]), pa.int64()),
+                "token": pa.array(np.concatenate([np.empty(0, np.uint64), *tokens]).astype(np.int64)),
+                "id": pa.array(np.repeat(batch["id"].to_numpy(), [len(t) for t in tokens]), pa.int64()),
             })
 
     # Whatever shares a prefix shingle is in one group, so no link leaves its group.
-    posted = saved(candidates.select("id", "prefixes").mapInArrow(postings, "token long, id long"))
+    posted = saved(candidates.mapInArrow(postings, "token long, id long"))
     hubs = posted.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     near = posted.join(hubs, "token").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     groups = components(near)
@@ -97,7 +94,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     # Every two blocks of a group meet once; a group of one block is a unit by itself.
     units = placed.select(
-        "id", "n", "shingles", "prefixes", "component", "block",
+        "id", "n", "shared", "often", "component", "block",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     units = units.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     lots = 8 * int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,8 +107,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
         ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(unit.ravel()[order])) + 1):
-            linked = _similar(sizes[rows], table["shingles"].take(rows).to_pylist(),
-                              table["prefixes"].take(rows).to_pylist(), percent)
+            linked = _similar(sizes[rows], table["shared"].take(rows).to_pylist(), table["often"].take(rows).to_pylist(), percent)
             label = first_linked(linked)
             a.append(ids[rows])
             b.append(ids[rows][label])
@@ -121,6 +117,13 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     return units.groupBy("lot").applyInArrow(compare, "a long, b long")
 
 
+def _prefix(size: int, shared: bytes, often: bytes, percent: int, order: int) -> np.ndarray:
+    """The shared shingles of a document's prefix under one of the orders: those few that the fewest documents have."""
+    shared = widened(shared, WIDTH)
+    first = size - -(-percent * size // 100) + 1 - (size - len(shared))
+    return shared[np.lexsort((mixed(shared + np.uint64(order)), np.frombuffer(often, np.uint8)))[:first]]
+
+
 def _shared(sets: list[np.ndarray], width: int = 8192) -> np.ndarray:
     """How many elements each two of the sets have in common."""
     elements = np.concatenate(sets)
@@ -139,17 +142,16 @@ def _shared(sets: list[np.ndarray], width: int = 8192) -> np.ndarray:
     return counts.astype(np.int64)
 
 
-def _similar(sizes: np.ndarray, shingles: list[bytes], prefixes: list[bytes], percent: int) -> np.ndarray:
+def _similar(sizes: np.ndarray, shared: list[bytes], often: list[bytes], percent: int) -> np.ndarray:
     """Which pairs link: sizes close enough, a shared prefix shingle under every order, then the exact test."""
     open_pairs = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
     np.fill_diagonal(open_pairs, False)
-    prefixes = [np.frombuffer(p, np.uint64).reshape(ORDERS, -1) for p in prefixes]
     for k in range(ORDERS):
         if not open_pairs.any():
             return open_pairs
-        open_pairs &= _shared([p[k] for p in prefixes]) > 0
+        open_pairs &= _shared([_prefix(*row, percent, k) for row in zip(sizes.tolist(), shared, often)]) > 0
     if open_pairs.any():
-        common = _shared([np.frombuffer(s, np.uint64) for s in shingles])
+        common = _shared([widened(s, WIDTH) for s in shared])
         open_pairs &= 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
     return open_pairs
 

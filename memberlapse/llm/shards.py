@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlapse.llm.words import sorted_order
+from memberlapse.llm.words import narrowed, sorted_order, widened
 from memberlapse.sources.store import workspace
 
 SHARD_BYTES = 2 << 20
@@ -121,22 +121,19 @@ def with_totals(
                 cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
                 cuts = [0, *cuts.tolist(), len(keys)]
                 rest = (keys << np.uint64(bits)) >> np.uint64(64 - 8 * width)
-                rest = rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
                 counts = np.minimum(counts, most).astype(counted)
                 full = [r for r in range(1 << bits) if cuts[r] < cuts[r + 1]]
                 yield pa.record_batch({
                     "range": pa.array(full, pa.int32()),
                     "shard": pa.array([shard["shard"]] * len(full), pa.int64()),
-                    "keys": pa.array([rest[cuts[r]:cuts[r + 1]].tobytes() for r in full], pa.binary()),
+                    "keys": pa.array([narrowed(rest[cuts[r]:cuts[r + 1]], width) for r in full], pa.binary()),
                     "counts": pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in full], pa.binary()),
                 })
 
     def add(slices: pa.Table) -> pa.Table:
         parts = slices["keys"].to_pylist()
-        wide = np.zeros((sum(map(len, parts)) // width, 8), np.uint8)
-        wide[:, 8 - width:] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
         counts = np.frombuffer(b"".join(slices["counts"].to_pylist()), counted)
-        order, begins = distinct(wide.view("<u8")[:, 0])
+        order, begins = distinct(widened(b"".join(parts), width) << np.uint64(64 - 8 * width))
         totals = np.minimum(np.add.reduceat(counts[order].astype(np.int64), begins), most).astype(counted)
         answers = np.empty(len(order), counted)
         answers[order] = np.repeat(totals, np.diff(begins, append=len(order)))

@@ -57,6 +57,18 @@ def pieces(sizes: np.ndarray, most: int = PIECE) -> list[tuple[int, int]]:
     return out
 
 
+def narrowed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def widened(data: bytes, width: int) -> np.ndarray:
+    """The values that ``narrowed`` has packed."""
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u8")[:, 0]
+
+
 def word_hashes(raw: bytes, sizes: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in the joined texts ``raw``, and how many each text has; ``sizes`` are their lengths.
 
