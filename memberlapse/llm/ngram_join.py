@@ -53,7 +53,7 @@ def near_duplicates(
             whole, often = own[part][order], totals[part][order]
             out["same"][i] = xxhash.xxh3_128_digest(whole.tobytes())
             out["shared"][i] = narrowed(whole[often > 1], WIDTH)
-            out["often"][i] = often[often > 1].tobytes()
+            out["often"][i] = often[often > 1].astype(np.uint8).tobytes()
         return pa.table({
             "id": pa.array(shard["ids"], pa.int64()), "n": pa.array(sizes, pa.int64()),
             **{name: pa.array(column, pa.binary()) for name, column in out.items()},

@@ -100,7 +100,7 @@ def with_totals(
     their range and ``width`` further bytes.
     """
     bits = range_bits(shards)
-    counted = np.min_scalar_type(most)
+    size = np.min_scalar_type(most).itemsize
 
     def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order that sorts the keys, and where each distinct one begins."""
@@ -121,27 +121,27 @@ def with_totals(
                 cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
                 cuts = [0, *cuts.tolist(), len(keys)]
                 rest = (keys << np.uint64(bits)) >> np.uint64(64 - 8 * width)
-                counts = np.minimum(counts, most).astype(counted)
+                counts = np.minimum(counts, most)
                 full = [r for r in range(1 << bits) if cuts[r] < cuts[r + 1]]
                 yield pa.record_batch({
                     "range": pa.array(full, pa.int32()),
                     "shard": pa.array([shard["shard"]] * len(full), pa.int64()),
                     "keys": pa.array([narrowed(rest[cuts[r]:cuts[r + 1]], width) for r in full], pa.binary()),
-                    "counts": pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in full], pa.binary()),
+                    "counts": pa.array([narrowed(counts[cuts[r]:cuts[r + 1]], size) for r in full], pa.binary()),
                 })
 
     def add(slices: pa.Table) -> pa.Table:
         parts = slices["keys"].to_pylist()
-        counts = np.frombuffer(b"".join(slices["counts"].to_pylist()), counted)
-        order, begins = distinct(widened(b"".join(parts), width) << np.uint64(64 - 8 * width))
-        totals = np.minimum(np.add.reduceat(counts[order].astype(np.int64), begins), most).astype(counted)
-        answers = np.empty(len(order), counted)
+        counts = np.concatenate([widened(part, size) for part in slices["counts"].to_pylist()])
+        order, begins = distinct(np.concatenate([widened(part, width) for part in parts]) << np.uint64(64 - 8 * width))
+        totals = np.minimum(np.add.reduceat(counts[order].astype(np.int64), begins), most)
+        answers = np.empty(len(order), np.int64)
         answers[order] = np.repeat(totals, np.diff(begins, append=len(order)))
         cuts = np.cumsum([0, *(len(part) // width for part in parts)])
         return pa.table({
             "shard": slices["shard"],
             "range": slices["range"],
-            "totals": pa.array([answers[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            "totals": pa.array([narrowed(answers[a:b], size) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
         })
 
     def meet(shards: pa.Table, answers: pa.Table) -> pa.Table:
@@ -149,8 +149,9 @@ def with_totals(
         keys, _, *rest = read(shard)
         order, begins = distinct(keys)
         parts = answers.sort_by("range")["totals"].to_pylist()
-        totals = np.empty(len(keys), counted)
-        totals[order] = np.repeat(np.frombuffer(b"".join(parts), counted), np.diff(begins, append=len(keys)))
+        totals = np.empty(len(keys), np.uint64)
+        found = np.concatenate([totals[:0], *(widened(part, size) for part in parts)])
+        totals[order] = np.repeat(found, np.diff(begins, append=len(keys)))
         return use(shard, totals, *rest)
 
     sent = shards.mapInArrow(send, "range int, shard long, keys binary, counts binary")

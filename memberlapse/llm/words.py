@@ -58,14 +58,14 @@ def pieces(sizes: np.ndarray, most: int = PIECE) -> list[tuple[int, int]]:
 
 
 def narrowed(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """The low ``width`` bytes of each value, all lowest bytes first, then all second ones: equal bytes compress."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def widened(data: bytes, width: int) -> np.ndarray:
     """The values that ``narrowed`` has packed."""
     out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
     return out.view("<u8")[:, 0]
 
 
