@@ -26,7 +26,7 @@ def learned_rotation(vectors: np.ndarray, bits: int, rounds: int = 30) -> tuple[
     """Mean and rotation (principal directions, then iterative quantization) that turn vectors into sign codes."""
     mean = vectors.mean(axis=0)
     centred = vectors - mean
-    main = np.linalg.svd(centred, full_matrices=True)[2][:bits].T if len(vectors) > 1 else np.eye(vectors.shape[1])[:, :bits]
+    main = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :bits]  # largest variance first
     low = centred @ main
     turn = np.linalg.qr(np.random.default_rng(0).normal(size=(main.shape[1],) * 2))[0]
     for _ in range(rounds):

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlapse.llm.shards import saved
+
 OTHER = "other"
 SMALLEST = 0.005  # values with a smaller share of the tokens are treated as one
 FLATTEN = 0.7  # default targets are counted shares to this power
@@ -60,7 +62,7 @@ def mix(
     names = {name: f"_{name}_group" for name in columns}
     grouped = {names[name]: F.coalesce(column.cast("string"), F.lit("")) for name, column in columns.items()}
     counted = docs.select(tokens.alias("_tokens"), *(c.alias(n) for n, c in grouped.items())).where("_tokens > 0")
-    counted = counted.groupBy(*names.values()).agg(F.sum("_tokens").alias("_tokens"))
+    counted = saved(counted.groupBy(*names.values()).agg(F.sum("_tokens").alias("_tokens")))
 
     # At most 1 / SMALLEST values of each marginal are told apart, which bounds the table that is raked.
     kept: dict[str, list[str]] = {}
