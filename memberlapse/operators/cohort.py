@@ -130,24 +130,15 @@ def zip_county_support(spark: SparkSession, source, stop: str | dt.date = DEFAUL
 
 
 def zip_county_support_approx(spark: SparkSession, source, stop: str | dt.date = DEFAULT_STOP,
-                              rsd: float = 0.01) -> DataFrame:
-    """As :func:`zip_county_support`, with HyperLogLog++ counts for very large histories.
+                              precision: int = 14) -> DataFrame:
+    """As :func:`zip_county_support`, counted in one pass with a sketch of fixed size per pair.
 
-    Small counts are corrected to exact values: HyperLogLog++ is exact in its
-    sparse range only approximately, so pairs whose estimate is below a
-    cut-off get a second, exact distinct count over just their rows.
+    A sketch of 2**``precision`` registers keeps the members themselves while they are few, so small counts
+    are exact; large ones are within about one percent.
     """
-    t = load_tables(spark, source)
-    rows = _zip_support_rows(t, as_date(stop))
-    approx = (rows.groupBy("zip_code", "county_key")
-              .agg(F.approx_count_distinct("member_key", rsd).alias("zip_cnt")))
-    small = approx.where(F.col("zip_cnt") < 40).select("zip_code", "county_key")
-    exact_small = (rows.join(small, ["zip_code", "county_key"], "left_semi")
-                   .groupBy("zip_code", "county_key")
-                   .agg(F.count_distinct("member_key").alias("exact_cnt")))
-    return (approx.join(exact_small, ["zip_code", "county_key"], "left")
-            .select("zip_code", "county_key",
-                    F.coalesce("exact_cnt", "zip_cnt").alias("zip_cnt")))
+    return (_zip_support_rows(load_tables(spark, source), as_date(stop))
+            .groupBy("zip_code", "county_key")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_key", F.lit(precision))).alias("zip_cnt")))
 
 
 def modal_value(df: DataFrame, key: str, value: str, weight: str) -> DataFrame:

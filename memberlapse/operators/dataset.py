@@ -37,7 +37,7 @@ def stratified_split(df: DataFrame, label: str = "quit_plan", key: str = "featur
     ranked = seeded_rank(df, label, key, seed)
     sizes = class_sizes(df, label)
     k = F.floor(F.col("_class_rows") * F.lit(float(test_size)) + F.lit(0.5))
-    return (ranked.join(sizes, label)
+    return (ranked.join(F.broadcast(sizes), label)  # one row per class
             .withColumn("result_set", F.when(F.col("_rank") <= k, F.lit("test")).otherwise(F.lit("train")))
             .drop("_rank", "_class_rows"))
 

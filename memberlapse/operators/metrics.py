@@ -74,7 +74,7 @@ def threshold_table(scored: DataFrame, by: str = "result_set", label: str = "lab
     cum = running_sums(counts, [by], [F.col(score).desc()], {"tp": "pos", "fp": "neg"})
     totals = counts.groupBy(by).agg(F.sum("pos").alias("positives"),
                                     F.sum("neg").alias("negatives"))
-    return (cum.join(totals, by)
+    return (cum.join(F.broadcast(totals), by)  # one row per group
             .select(by, F.col(score).alias("threshold"), "pos", "neg",
                     F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
                     F.col("positives").cast("bigint").alias("positives"),
@@ -228,7 +228,7 @@ def operating_point(scored: DataFrame, threshold: float = CARRIED_THRESHOLD, by:
     """
     best = best_f1_threshold(scored, by, label, score).select(by, "best_threshold")
     s, y = F.col(score), F.col(label)
-    rows = scored.where(s.isNotNull() & y.isNotNull()).join(best, by, "left")
+    rows = scored.where(s.isNotNull() & y.isNotNull()).join(F.broadcast(best), by, "left")
     points = {"fixed": F.lit(float(threshold)), "best": F.col("best_threshold")}
     aggs = [F.first("best_threshold").alias("best_threshold")]
     for name, t in points.items():
@@ -270,7 +270,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, by: str = "result_set") ->
     both = targets.select(by, "p", "_k", "_frac", F.lit(0).alias("_side")).unionByName(
         targets.select(by, "p", (F.col("_k") + 1).alias("_k"), "_frac", F.lit(1).alias("_side")))
     ranked = ranked.withColumnRenamed(by, "_g")
-    hit = both.join(ranked, (F.col(by) == F.col("_g")) & (F.col("_k") >= F.col("_lo"))
+    hit = ranked.join(F.broadcast(both), (F.col(by) == F.col("_g")) & (F.col("_k") >= F.col("_lo"))
                     & (F.col("_k") < F.col("_hi"))).drop("_g")
     pair = hit.groupBy(by, "p").agg(
         F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_v0"),

@@ -113,7 +113,7 @@ def provider_attribution_of(cohort: DataFrame, t: Tables) -> DataFrame:
            .where(F.col("provider_organization_key").isNotNull())
            .withColumn("_ym", month_key("month_date_key"))
            # Keep only assignments of cohort months before the member join shuffles them.
-           .join(months, "_ym", "left_semi"))
+           .join(F.broadcast(months), "_ym", "left_semi"))
     prov = t["provider_history_dim"]
     prv = prov.where(F.col("primary_specialty_key").isNotNull()).select(
         F.col("provider_history_key").alias("practitioner_provider_history_key"),

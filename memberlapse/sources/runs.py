@@ -122,7 +122,7 @@ def export_scores(df: DataFrame, path: str, columns=("member_id", "age", "county
     """
     out = df.select(*columns)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)  # the work before it stays distributed
     (out.write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)

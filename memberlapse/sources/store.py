@@ -41,16 +41,21 @@ def workspace(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _address(folder: str) -> str:
+    """An absolute path for a local folder; addresses with a scheme are absolute already."""
+    return folder if "://" in folder else os.path.abspath(folder)
+
+
 def dataset_key(source) -> str:
     """A short stable name for a table source, used to keep outputs of different sources apart.
 
     A folder is named by its absolute path; given frames by their table names.
     """
     if isinstance(source, str):
-        text = os.path.abspath(source)
+        text = _address(source)
     else:
         root = getattr(source, "root", None)
-        text = os.path.abspath(root) if root else ",".join(sorted(source))
+        text = _address(root) if root else ",".join(sorted(source))
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
