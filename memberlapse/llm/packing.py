@@ -30,7 +30,8 @@ def pack(
 ) -> DataFrame:
     """One row for each piece: key, start, length, ids_crc32, doc_tokens, sequence_id, offset and ``ids``.
 
-    ``tokenizer`` is the path of a tokenizers file, on every worker, that splits at spaces and line feeds; no
+    ``tokenizer`` is the path of a tokenizers file, on every worker, that ignores case and splits at white space and between
+    letters and punctuation; no
     special tokens are added but ``end`` after each document, so null and empty texts have one id. ``capacity`` is
     a power of two. Every id is in one piece; a sequence's pieces follow each other without gaps. Repeated rows are
     packed as often as they occur. Without ``with_ids`` the ids themselves are left out.
@@ -72,12 +73,15 @@ def pack(
 
         for batch in batches:
             for doc, content in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                words = content.replace("\n", " ").split(" ") if content else ()
+                words = _folded(content).replace("\n", " ").split(" ") if content else ()
                 if new := [w for w in dict.fromkeys(words) if w not in known]:
                     if len(known) > CACHED:
                         known, new = {"": ()}, list(dict.fromkeys(words))
-                    known.update(zip(new, (e.ids for e in encoder.encode_batch(new, add_special_tokens=False))))
-                    known[""] = ()
+                    # A single full stop or comma after a word is a token of its own, so the word is encoded once.
+                    stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].isalnum()}
+                    bare = [w for w in dict.fromkeys([".", ",", *stems.values(), *new]) if w not in known and w not in stems]
+                    known.update(zip(bare, (e.ids for e in encoder.encode_batch_fast(bare, add_special_tokens=False))))
+                    known.update((w, [*known[stem], *known[w[-1]]]) for w, stem in stems.items())
                 ids = [i for w in words for i in known[w]]
                 ids.append(end)
                 ids = np.array(ids, "<u4")
@@ -113,6 +117,11 @@ def pack(
     return rows.mapInArrow(run, schema + ", ids array<int>" * with_ids).withColumnRenamed("id", key)
 
 
+def _folded(text: str) -> str:
+    """Lower case, as the vocabulary wants it, unless the text has letters that Python folds by their context."""
+    return text if "\u0130" in text or "\u03a3" in text else text.lower()
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 2,048 tokens; the vocabulary file lies in the folder TOKENIZER_DIR names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
