@@ -7,8 +7,11 @@ class k holds exactly k of them. Each task fills its own sequences, so nothing i
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,39 @@ from tokenizers import Tokenizer
 CAPACITY = 2048
 SHORTEST = 64  # only a document's last piece is shorter
 END = 1  # the id that ends a document
-CACHED = 1_000_000  # words whose ids a task keeps
+CACHED = 1_000_000  # words whose ids a worker process keeps
+#: How byte-level vocabularies write the bytes that are not printable.
+SHOWN = {b: 256 + n for n, b in enumerate(b for b in range(256) if b < 33 or 126 < b < 161 or b == 173)}
+
+
+class WordIds(dict):
+    """The ids of words by a byte-level BPE tokenizer, as bytes; each word is encoded when first asked for."""
+
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        self.encoder = Tokenizer.from_file(tokenizer)
+        self.pairs = self.encoder.model
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        if stem != word and stem[-1:].isalnum():  # punctuation after a word is a token of its own
+            ids = self[stem] + self[word[len(stem):]]
+        elif word.isalpha() and (word.isascii() or max(word) < "\u0250") and word == word.lower():
+            # Latin letters in lower case pass the normalizer and the splitter unchanged.
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(SHOWN)
+            ids = array("I", [token.id for token in self.pairs.tokenize(shown)]).tobytes()
+        else:
+            ids = array("I", self.encoder.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= CACHED:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+@functools.lru_cache(1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """Kept between the tasks of a worker process."""
+    return WordIds(tokenizer)
 
 
 def pack(
@@ -30,14 +65,13 @@ def pack(
 ) -> DataFrame:
     """One row for each piece: key, start, length, ids_crc32, doc_tokens, sequence_id, offset and ``ids``.
 
-    ``tokenizer`` is the path of a tokenizers file, on every worker, that ignores case and splits at white space and between
-    letters and punctuation; no
-    special tokens are added but ``end`` after each document, so null and empty texts have one id. ``capacity`` is
+    ``tokenizer`` is the path of a tokenizers file, on every worker: a byte-level BPE vocabulary that ignores case and
+    splits at white space and between letters, digits and punctuation. No special tokens are added but ``end`` after each document, so null and empty texts have one id. ``capacity`` is
     a power of two. Every id is in one piece; a sequence's pieces follow each other without gaps. Repeated rows are
     packed as often as they occur. Without ``with_ids`` the ids themselves are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = Tokenizer.from_file(tokenizer), {"": ()}
+        ids_of, last = _word_ids(tokenizer).__getitem__, np.array([end], "<u4").tobytes()
         classes: dict[int, list[tuple]] = {}
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
@@ -73,18 +107,8 @@ def pack(
 
         for batch in batches:
             for doc, content in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                words = _folded(content).replace("\n", " ").split(" ") if content else ()
-                if new := [w for w in dict.fromkeys(words) if w not in known]:
-                    if len(known) > CACHED:
-                        known, new = {"": ()}, list(dict.fromkeys(words))
-                    # A single full stop or comma after a word is a token of its own, so the word is encoded once.
-                    stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].isalnum()}
-                    bare = [w for w in dict.fromkeys([".", ",", *stems.values(), *new]) if w not in known and w not in stems]
-                    known.update(zip(bare, (e.ids for e in encoder.encode_batch_fast(bare, add_special_tokens=False))))
-                    known.update((w, [*known[stem], *known[w[-1]]]) for w, stem in stems.items())
-                ids = [i for w in words for i in known[w]]
-                ids.append(end)
-                ids = np.array(ids, "<u4")
+                words = _folded(content or "").replace("\n", " ").split(" ")
+                ids = np.frombuffer(b"".join(map(ids_of, words)) + last, "<u4")
                 start, left, size = 0, len(ids), capacity
                 while left >= shortest:
                     while size > left:
