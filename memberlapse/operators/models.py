@@ -1,64 +1,53 @@
 """Churn classifiers, their search spaces, the cross-validated search and importances.
 
-Four learner families, all distributed MLlib estimators:
+Four learner families:
 
 * ``boosted_trees`` (default): logistic gradient boosting, positive class weighted 9.
 * ``random_forest``: class-balanced forest.
-* ``kernel_svm``: a Gaussian-kernel support vector classifier approximated by random
-  Fourier features and a linear SVM, with sigmoid-calibrated probabilities.
-* ``leaf_bounded_trees``: unweighted boosting whose trees hold at most a given
-  number of leaves (depth is capped at floor(log2(leaves))).
-
-The search fits the preprocessing on each fold's fitting rows, encodes and
-caches the fold once, then fits every candidate on it. Candidates that map to
-the same MLlib settings are fitted once and share their metrics. Candidates
-run concurrently from a thread pool, which Spark schedules as parallel jobs.
+* ``kernel_svm``: a class-balanced Gaussian-kernel support vector classifier with
+  sigmoid-calibrated probabilities.
+* ``leaf_bounded_trees``: unweighted boosting of trees that grow best split first, up
+  to a number of leaves.
+
+Classifiers learn from a seeded sample of at most about ``FIT_ROWS`` labelled rows
+(``KERNEL_ROWS`` for the kernel classifier, whose cost grows with their square); with
+fewer rows they learn from all. Preprocessing is fitted on all rows and scoring covers
+all rows. In the search each candidate of each fold is fitted in a Spark task of its own.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import math
 import random
-import re
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Matrices
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from memberlapse.operators.metrics import ranking_summary, threshold_table
+from memberlapse.operators import learners as L
+from memberlapse.operators.metrics import running_sums
 from memberlapse.operators.preprocess import DEFAULT_SPEC, LABEL, Spec, fit_preprocessor
 
 MODEL_TYPES = ("boosted_trees", "random_forest", "kernel_svm", "leaf_bounded_trees")
+FIT_ROWS = 50_000
+KERNEL_ROWS = 4_000
+LEAF_ROWS = 20  # least rows in a leaf of leaf-bounded trees
 
 
 # ---------------------------------------------------------------- search spaces
 
 # Default boosted trees: logistic loss, positive weight 9, 800 rounds of depth-2
-# trees, learning rate 0.02, row subsample 0.5, column subsample 0.4.
+# trees, learning rate 0.02, row subsample 0.5, column subsample 0.4, L2 0.01,
+# minimum child weight 7 and least gain 2.
 BOOSTED_TREES_SPACE = {"n_estimators": [800], "max_depth": [2], "learning_rate": [0.02],
-                       "subsample": [0.5], "colsample": [0.4]}
+                       "subsample": [0.5], "colsample": [0.4],
+                       "reg_lambda": [0.01], "min_child_weight": [7], "gamma": [2]}
 # Class-balanced forest: trees, depth, minimum rows per leaf, minimum rows to split.
 RANDOM_FOREST_SPACE = {"n_estimators": [100, 250], "max_depth": [2, 5, 10],
                        "min_samples_leaf": [1, 2, 3], "min_samples_split": [2, 3]}
@@ -86,158 +75,55 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-# ---------------------------------------------------------------- kernel features
+SPACES = {"boosted_trees": BOOSTED_TREES_SPACE, "random_forest": RANDOM_FOREST_SPACE,
+          "kernel_svm": KERNEL_SVM_SPACE, "leaf_bounded_trees": LEAF_BOUNDED_SPACE}
 
-class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
-                            DefaultParamsWritable):
-    """Map x to sqrt(2 / D) * cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi).
-
-    Inner products of the mapped vectors approximate the Gaussian kernel
-    exp(-gamma |x - y|^2). W and b are regenerated from the seed, so the
-    fitted state is four numbers. Runs as an Arrow-batched pandas UDF.
-    """
-
-    gamma = Param(Params._dummy(), "gamma", "kernel width", TypeConverters.toFloat)
-    numFeatures = Param(Params._dummy(), "numFeatures", "output dimension D", TypeConverters.toInt)
-    inputDim = Param(Params._dummy(), "inputDim", "input vector size", TypeConverters.toInt)
-    seed = Param(Params._dummy(), "seed", "random seed", TypeConverters.toInt)
-
-    def __init__(self, inputCol="features", outputCol="rff", gamma=0.1, numFeatures=256,
-                 inputDim=1, seed=7):
-        super().__init__()
-        self._setDefault(gamma=0.1, numFeatures=256, inputDim=1, seed=7)
-        self._set(inputCol=inputCol, outputCol=outputCol, gamma=float(gamma),
-                  numFeatures=int(numFeatures), inputDim=int(inputDim), seed=int(seed))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        gamma = self.getOrDefault(self.gamma)
-        dim_out = self.getOrDefault(self.numFeatures)
-        dim_in = self.getOrDefault(self.inputDim)
-        seed = self.getOrDefault(self.seed)
-
-        @pandas_udf(T.ArrayType(T.DoubleType()))
-        def rff(x: pd.Series) -> pd.Series:
-            rng = np.random.RandomState(seed)
-            w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dim_in, dim_out))
-            b = rng.uniform(0.0, 2.0 * math.pi, size=dim_out)
-            m = np.stack(x.to_numpy()) if len(x) else np.zeros((0, dim_in))
-            z = np.sqrt(2.0 / dim_out) * np.cos(m @ w + b)
-            return pd.Series(list(z))
-
-        arr = vector_to_array(F.col(self.getInputCol()))
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(rff(arr)))
-
-
-# ---------------------------------------------------------------- learners
-
-@dataclass
-class Learner:
-    """How to build, fit and name one family's classifier stages."""
-
-    name: str
-    space: dict
-    n_iter: int | None = None
-    weight: str | None = None          # 'fixed', 'balanced' or None
-    normalize: bool = False
-    settings: Callable[[dict], tuple] = field(default=lambda p: tuple(sorted(p.items())))
-
-
-def _gbt(params: dict, seed: int, weighted: bool) -> GBTClassifier:
-    extra = {"weightCol": "weight"} if weighted else {}
-    return GBTClassifier(
-        featuresCol="features", labelCol="label", **extra, lossType="logistic", maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
-        stepSize=float(params["learning_rate"]), subsamplingRate=float(params.get("subsample", 1.0)),
-        featureSubsetStrategy=str(params.get("colsample", "all")), seed=seed, maxBins=32,
-        predictionCol="prediction_class").setRawPredictionCol("raw").setProbabilityCol("probability")
-
-
-def _leaf_depth(params: dict) -> int:
-    return max(1, min(int(params["max_depth"]), int(math.floor(math.log2(int(params["num_leaves"]))))))
 
+# ---------------------------------------------------------------- fitting
 
-def _rf(params: dict, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight",
-        numTrees=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
-        minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed,
-        predictionCol="prediction_class", rawPredictionCol="raw", probabilityCol="probability")
-
-
-def fit_classifier(model_type: str, params: dict, data: DataFrame, seed: int = 42) -> list:
-    """Fit one candidate on encoded rows (features, label, weight); returns the fitted stages
-    that turn ``features`` into ``probability``."""
+def fit_classifier(model_type: str, params: dict, x: np.ndarray, y: np.ndarray, sizes: list[int],
+                   seed: int = 42, calibrate: bool = True) -> dict:
+    """Fit one candidate on encoded rows; ``sizes`` are the category counts of the nominal columns."""
+    balanced = np.where(y == 1, len(y) / (2 * max(y.sum(), 1)), len(y) / (2 * max(len(y) - y.sum(), 1)))
     if model_type == "boosted_trees":
-        return [_gbt(params, seed, weighted=True).fit(data)]
+        limits = L.Limits(int(params["max_depth"]), leaf_weight=params.get("min_child_weight", 1),
+                          l2=params.get("reg_lambda", 1.0), gain=params.get("gamma", 0), slots=params.get("colsample", 1.0))
+        return L.fit_boosting(x, y, np.where(y == 1, 9.0, 1.0), sizes, limits, params["n_estimators"],
+                              params["learning_rate"], params.get("subsample", 1.0), seed)
     if model_type == "leaf_bounded_trees":
-        p = dict(params, max_depth=_leaf_depth(params))
-        return [_gbt(p, seed, weighted=False).fit(data)]
+        limits = L.Limits(params["max_depth"], params["num_leaves"], leaf_rows=LEAF_ROWS, leaf_weight=1e-3)
+        return L.fit_boosting(x, y, np.ones(len(y)), sizes, limits, params["n_estimators"], params["learning_rate"], seed=seed)
     if model_type == "random_forest":
-        return [_rf(params, seed).fit(data)]
+        limits = L.Limits(params["max_depth"], leaf_rows=params["min_samples_leaf"], split_rows=params["min_samples_split"])
+        return L.fit_forest(x, y, balanced, sizes, limits, params["n_estimators"], seed)
     if model_type == "kernel_svm":
-        return _fit_kernel_svm(params, data, seed)
+        return L.fit_kernel_svm(x, y, balanced, sizes, params["gamma"], params["C"], seed, calibrate)
     raise ValueError(f"unknown model type: {model_type}")
 
 
-RFF_DIMENSION = 256
+def _preprocessor(train: DataFrame, model_type: str, spec: Spec) -> tuple[PipelineModel, list[int]]:
+    """Preprocessing fitted on all of ``train``, and the category counts of its nominal columns."""
+    pre = fit_preprocessor(train, spec, normalize=model_type == "kernel_svm", one_hot=False)
+    return pre, [len(s.labels) for s in pre.stages if isinstance(s, StringIndexerModel)]
 
 
-def _rff_stage(gamma: float, data: DataFrame, seed: int) -> RandomFourierFeatures:
-    dim = data.first()["features"].size
-    return RandomFourierFeatures("features", "_rff", gamma=gamma, numFeatures=RFF_DIMENSION,
-                                 inputDim=dim, seed=seed)
+def _sample(pre: PipelineModel, rows: DataFrame, model_type: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Encoded features and labels of a seeded sample, in the order of the keys."""
+    share = min(1.0, (KERNEL_ROWS if model_type == "kernel_svm" else FIT_ROWS) / max(rows.count(), 1))
+    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "features_id"), F.lit(1_000_000)) < share * 1_000_000)
+    found = pre.transform(drawn).select("features_id", vector_to_array("features").alias("x"), F.col(LABEL).alias("y"))
+    found = found.toPandas().sort_values("features_id")
+    return np.stack(found["x"].to_numpy()), found["y"].to_numpy(int)
 
 
-def _fit_svm_on_mapped(rff: RandomFourierFeatures, mapped: DataFrame, c: float, seed: int) -> list:
-    """Linear SVM on most mapped rows, then a sigmoid fitted to the held-out rows' margins.
-
-    The sigmoid's slope is bounded below by 0, so calibration never reverses
-    the SVM's ranking.
-    """
-    held = F.abs(F.xxhash64(F.lit(seed), F.col("features_id"))) % 5 == 0
-    fit_rows = mapped.where(~held)
-    cal_rows = mapped.where(held)
-    n = max(1, fit_rows.count())
-    svc = LinearSVC(featuresCol="_rff", labelCol="label", weightCol="weight",
-                    regParam=1.0 / (float(c) * n), standardization=False, maxIter=100,
-                    rawPredictionCol="_svm_raw", predictionCol="_svm_class").fit(fit_rows)
-    margin = VectorSlicer(inputCol="_svm_raw", outputCol="_margin", indices=[1])
-    cal = margin.transform(svc.transform(cal_rows))
-    platt = LogisticRegression(featuresCol="_margin", labelCol="label", regParam=0.0, maxIter=100,
-                               lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0]),
-                               predictionCol="prediction_class", rawPredictionCol="raw",
-                               probabilityCol="probability").fit(cal)
-    return [rff, svc, margin, platt]
-
-
-def _fit_kernel_svm(params: dict, data: DataFrame, seed: int) -> list:
-    """Random Fourier features, a linear SVM and a monotone sigmoid calibration."""
-    rff = _rff_stage(params["gamma"], data, seed)
-    mapped = rff.transform(data).persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _fit_svm_on_mapped(rff, mapped, params["C"], seed)
-    mapped.unpersist()
-    return stages
-
-
-def _svm_fold_scores(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
-                     seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, DataFrame]]:
-    """Scored fit and validation rows of kernel SVM candidates; random features are mapped
-    once per gamma and shared by its C values."""
-    mapped = {}
-    for c in settings.values():
-        g = float(c["gamma"])
-        if g not in mapped:
-            rff = _rff_stage(g, fit_enc, seed)
-            mapped[g] = (rff, rff.transform(fit_enc).persist(StorageLevel.MEMORY_AND_DISK),
-                         rff.transform(valid_enc).persist(StorageLevel.MEMORY_AND_DISK))
-            release += mapped[g][1:]
-
-    def run(key):
-        rff, fit_m, valid_m = mapped[float(settings[key]["gamma"])]
-        stages = _fit_svm_on_mapped(rff, fit_m, settings[key]["C"], seed)[1:]
-        return {"fit": _scores(stages, fit_m), "valid": _scores(stages, valid_m)}
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(zip(settings, pool.map(run, list(settings))))
+def refit(train: DataFrame, model_type: str, params: dict, spec: Spec = DEFAULT_SPEC,
+          seed: int = 42) -> PipelineModel:
+    """Fit preprocessing and one candidate on the training rows, as one PipelineModel."""
+    pre, sizes = _preprocessor(train, model_type, spec)
+    x, y = _sample(pre, train, model_type, seed)
+    job = lambda _: iter([pd.DataFrame({"model": [json.dumps(fit_classifier(model_type, params, x, y, sizes, seed))]})])
+    model = train.sparkSession.range(0, 1, 1, 1).mapInPandas(job, "model string").first()["model"]
+    return PipelineModel([*pre.stages, L.FittedClassifier(json.loads(model))])
 
 
 def positive_probability(col: str = "probability") -> F.Column:
@@ -245,314 +131,85 @@ def positive_probability(col: str = "probability") -> F.Column:
     return vector_to_array(F.col(col))[1]
 
 
-def apply_stages(stages: list, df: DataFrame) -> DataFrame:
-    for s in stages:
-        df = s.transform(df)
-    return df
-
-
-# ---------------------------------------------------------------- data preparation
-
-def encoded_rows(preprocessor: PipelineModel, rows: DataFrame, weights: dict[int, float] | None,
-                 label: str = LABEL) -> DataFrame:
-    """Rows as (features_id, features, label, weight) for the learners."""
-    w = F.lit(1.0)
-    if weights:
-        w = F.when(F.col(label) == 1, F.lit(float(weights.get(1, 1.0)))).otherwise(
-            F.lit(float(weights.get(0, 1.0))))
-    return (preprocessor.transform(rows)
-            .select("features_id", "features", F.col(label).cast("double").alias("label"),
-                    w.alias("weight")))
-
+def score(model: PipelineModel, rows: DataFrame, keep=("features_id", "member_id")) -> DataFrame:
+    """Rows with ``prediction`` = probability of class 1."""
+    cols = [c for c in keep if c in rows.columns]
+    return model.transform(rows).select(*cols, *[c for c in rows.columns if c not in cols],
+                                        positive_probability().alias("prediction"))
 
-def weights_for(kind: str | None, train: DataFrame, label: str = LABEL) -> dict[int, float] | None:
-    """Class weights: 'fixed' (positives 9), 'balanced' (n / (2 * class rows)) or none."""
-    if kind is None:
-        return None
-    if kind == "fixed":
-        return {0: 1.0, 1: 9.0}
-    counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
-    n = sum(counts.values())
-    return {k: n / (2.0 * v) for k, v in counts.items()}
 
+# ---------------------------------------------------------------- search
 
-def ml_partitions(rows: int, rows_per_partition: int = 200_000) -> int:
-    """Partitions for learner input: MLlib passes are per partition, so size them by rows."""
-    return max(1, math.ceil(rows / rows_per_partition))
+class SearchResult:
+    def __init__(self, results: list[dict], best: dict, model: PipelineModel):
+        self.results, self.best, self.model = results, best, model
 
 
-def _cached(df: DataFrame) -> DataFrame:
-    n = df.count()
-    return df.repartition(ml_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+def _same_fits(model_type: str, cands: list[dict]) -> list[tuple[dict, dict[int, int]]]:
+    """The fits that give all candidates: settings, and the number of trees after which each candidate is reached.
 
+    Boosting adds tree to tree, so the longest fit holds the shorter ones; a tree of depth d has at most 2^d leaves.
+    """
+    if model_type != "leaf_bounded_trees":
+        return [(c, {i: 0}) for i, c in enumerate(cands)]
+    fits: dict[tuple, tuple[dict, dict[int, int]]] = {}
+    for i, c in enumerate(cands):
+        leaves = min(c["num_leaves"], 2 ** c["max_depth"])
+        params, counts = fits.setdefault((leaves, c["max_depth"], c["learning_rate"]), (dict(c), {}))
+        counts[i] = c["n_estimators"]
+        params["n_estimators"] = max(counts.values())
+    return list(fits.values())
 
-# ---------------------------------------------------------------- search
 
-LEARNERS = {
-    "boosted_trees": Learner("boosted_trees", BOOSTED_TREES_SPACE, weight="fixed"),
-    "random_forest": Learner(
-        "random_forest", RANDOM_FOREST_SPACE, weight="balanced",
-        # MLlib has no minimum-rows-to-split: with at least one row per leaf, a
-        # node of 2 rows can always split, so only the leaf bound matters.
-        settings=lambda p: (p["n_estimators"], p["max_depth"], p["min_samples_leaf"])),
-    "kernel_svm": Learner("kernel_svm", KERNEL_SVM_SPACE, weight="balanced", normalize=True),
-    "leaf_bounded_trees": Learner(
-        "leaf_bounded_trees", LEAF_BOUNDED_SPACE, n_iter=LEAF_BOUNDED_SAMPLE,
-        settings=lambda p: (p["n_estimators"], _leaf_depth(p), p["learning_rate"])),
-}
-
-
-def _scores(stages: list, rows: DataFrame) -> DataFrame:
-    return apply_stages(stages, rows).select("label", positive_probability().alias("score"))
-
-
-def labelled_metrics(union: DataFrame) -> dict[str, dict[str, float]]:
-    """ROC AUC and average precision per ``result_set`` label, in one grouped pass."""
-    return {r["result_set"]: {"roc_auc": r["roc_auc"], "average_precision": r["average_precision"]}
-            for r in ranking_summary(threshold_table(union)).collect()}
-
-
-def grouped_metrics(scored: dict[tuple, dict[str, DataFrame]]) -> dict[tuple, dict[str, float]]:
-    """ROC AUC and average precision of every (candidate, row set) in one grouped pass."""
-    keys = list(scored)
-    frames = [df.select(F.lit(f"{i}|{tag}").alias("result_set"), "label", "score")
-              for i, key in enumerate(keys) for tag, df in scored[key].items()]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    out: dict[tuple, dict[str, float]] = {k: {} for k in keys}
-    for label, m in labelled_metrics(union).items():
-        i, tag = label.split("|")
-        for name, v in m.items():
-            out[keys[int(i)]][f"{tag}_{name}"] = v
-    return out
-
-
-@dataclass
-class SearchResult:
-    results: list[dict]
-    best: dict
-    model: PipelineModel
+METRICS = ("fit_roc_auc", "fit_average_precision", "valid_roc_auc", "valid_average_precision")
 
 
 def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_forest",
-                  spec: Spec = DEFAULT_SPEC, seed: int = 42, parallelism: int = 4,
+                  spec: Spec = DEFAULT_SPEC, seed: int = 42,
                   space: dict | None = None, n_iter: int | None = None) -> SearchResult:
-    """Cross-validated search over a learner's candidates, then a refit of the best on all rows.
+    """Cross-validated search over a learner's candidates, then a refit of the best.
 
     ``folds`` holds (features_id, fold). Every stage, the preprocessing
     included, is fitted on fitting rows only. Returns per-candidate mean
     metrics, the best candidate (highest mean validation ROC AUC, ties to
     the lower id) and the refitted PipelineModel.
     """
-    learner = LEARNERS[model_type]
-    cands = candidates(space or learner.space, n_iter if n_iter is not None else learner.n_iter, seed)
-    rows = train.join(folds.select("features_id", "fold"), "features_id")
-    k = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    per_setting: dict[tuple, list[dict]] = {}
-    for f in k:
-        fit_rows, valid_rows = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-        pre = fit_preprocessor(fit_rows, spec, normalize=learner.normalize)
-        w = weights_for(learner.weight, fit_rows)
-        fit_enc = _cached(encoded_rows(pre, fit_rows, w))
-        valid_enc = _cached(encoded_rows(pre, valid_rows, w))
-        settings = {}
-        for c in cands:
-            settings.setdefault(learner.settings(c), c)
-        release: list[DataFrame] = [fit_enc, valid_enc]
-        if model_type == "leaf_bounded_trees":
-            scored = None
-            fold_metrics = _staged_fold_metrics(settings, fit_enc, valid_enc, seed, parallelism, release)
-        elif model_type == "kernel_svm":
-            scored = _svm_fold_scores(settings, fit_enc, valid_enc, seed, parallelism, release)
-        else:
-            def run(key):
-                stages = fit_classifier(model_type, settings[key], fit_enc, seed)
-                return {"fit": _scores(stages, fit_enc), "valid": _scores(stages, valid_enc)}
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                scored = dict(zip(settings, pool.map(run, list(settings))))
-        if scored is not None:
-            fold_metrics = grouped_metrics(scored)
-        for key, m in fold_metrics.items():
-            per_setting.setdefault(key, []).append(m)
-        for df in release:
-            df.unpersist()
-    results = []
-    for i, c in enumerate(cands):
-        ms = per_setting[learner.settings(c)]
-        mean = {name: _mean([m.get(name) for m in ms]) for name in
-                ("fit_roc_auc", "valid_roc_auc", "fit_average_precision", "valid_average_precision")}
-        results.append({"candidate_id": i, "params": c, **mean})
-    order = sorted(results, key=lambda r: (-(r["valid_roc_auc"] if r["valid_roc_auc"] is not None
-                                            else -1.0), r["candidate_id"]))
+    if n_iter is None and model_type == "leaf_bounded_trees":
+        n_iter = LEAF_BOUNDED_SAMPLE
+    cands = candidates(space or SPACES[model_type], n_iter, seed)
+    rows = train.join(folds.select("features_id", "fold"), "features_id").persist()
+    data = []
+    for f in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+        fit_rows = rows.where(F.col("fold") != f)
+        pre, sizes = _preprocessor(fit_rows, model_type, spec)
+        data.append((sizes, _sample(pre, fit_rows, model_type, seed),
+                     _sample(pre, rows.where(F.col("fold") == f), model_type, seed)))
+    spark = train.sparkSession
+    shared = spark.sparkContext.broadcast(data)  # bounded by the sample
+    jobs = [(f, *fit) for fit in _same_fits(model_type, cands) for f in range(len(data))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number in (n for batch in batches for n in batch["id"]):
+            fold, params, reached = jobs[number]
+            sizes, (x, y), valid = shared.value[fold]
+            model = fit_classifier(model_type, params, x, y, sizes, seed, calibrate=False)
+            scores = [L.staged_scores(model, v, set(reached.values())) if any(reached.values())
+                      else {0: L.probabilities(model, v)} for v in (x, valid[0])]
+            found = {n: (*L.ranking(y, scores[0][n]), *L.ranking(valid[1], scores[1][n])) for n in scores[0]}
+            yield pd.DataFrame([(i, *found[n]) for i, n in reached.items()], columns=["candidate_id", *METRICS])
+
+    schema = "candidate_id long, " + ", ".join(f"{m} double" for m in METRICS)
+    found = spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(run, schema).toPandas()
+    means = found.groupby("candidate_id")[list(METRICS)].mean().astype(object)
+    means = means.where(means.notna(), None)
+    results = [{"candidate_id": i, "params": c, **means.loc[i].to_dict()} for i, c in enumerate(cands)]
+    order = sorted(results, key=lambda r: (-1.0 if r["valid_roc_auc"] is None else r["valid_roc_auc"], -r["candidate_id"]),
+                   reverse=True)
     for rank, r in enumerate(order, start=1):
-        r["rank"] = rank
-        r["is_best"] = rank == 1
-    best = order[0]
-    model = refit(train, model_type, best["params"], spec, seed)
-    return SearchResult(results, best, model)
-
-
-_SPLIT = re.compile(r"\((?:feature) (\d+) (<=|in) (.+)\)$")
-
-
-def parse_tree(debug_string: str) -> list[tuple]:
-    """A fitted tree as flat nodes from its printed form.
-
-    Each node is ``(feature, threshold, categories, left, right, value)``: a
-    leaf has feature -1; a numeric split sends ``x <= threshold`` left; a
-    categorical split sends values in ``categories`` left.
-    """
-    lines = [ln.strip() for ln in debug_string.splitlines()[1:] if ln.strip()]
-    nodes: list[list] = []
-    pos = 0
-
-    def build() -> int:
-        nonlocal pos
-        line = lines[pos]
-        pos += 1
-        idx = len(nodes)
-        if line.startswith("Predict:"):
-            nodes.append([-1, 0.0, None, -1, -1, float(line.split(":", 1)[1])])
-            return idx
-        m = _SPLIT.search(line[len("If "):])
-        feature, op, arg = int(m.group(1)), m.group(2), m.group(3)
-        if op == "<=":
-            nodes.append([feature, float(arg), None, -1, -1, 0.0])
-        else:
-            cats = [float(v) for v in arg.strip("{}").split(",") if v.strip()]
-            nodes.append([feature, 0.0, cats, -1, -1, 0.0])
-        nodes[idx][3] = build()
-        pos += 1  # the "Else (...)" line that opens the right branch
-        nodes[idx][4] = build()
-        return idx
-
-    build()
-    return [tuple(n) for n in nodes]
-
-
-def staged_scores(model, sets: dict[str, DataFrame], counts: list[int],
-                  release: list | None = None) -> DataFrame:
-    """Scores of a boosted model truncated to each of ``counts`` trees, for every row set.
-
-    Boosting is stagewise, so a model's first k trees are the model trained
-    with k rounds. The margin of the first k trees orders rows exactly as the
-    k-round probability does, so ranking metrics are computed on margins.
-    The trees are read once on the driver from their printed form; rows keep
-    only the features the trees split on, and one Arrow-batched pass
-    evaluates every tree and emits each staged margin. Result sets are
-    tagged ``<set>|<k>``.
-    """
-    n = max(counts)
-    trees = [parse_tree(t.toDebugString) for t in model.trees[:n]]
-    weights = [float(w) for w in model.treeWeights[:n]]
-    used = sorted({node[0] for tree in trees for node in tree if node[0] >= 0}) or [0]
-    slot = {f: i for i, f in enumerate(used)}
-    trees = [[(slot.get(f, -1) if f >= 0 else -1, t, c, lft, rgt, v) for f, t, c, lft, rgt, v in tree]
-             for tree in trees]
-    stages = set(counts)
-    slicer = VectorSlicer(inputCol="features", outputCol="_used", indices=used)
-    frames = [slicer.transform(df).select(F.lit(tag).alias("_tag"), "label",
-                                          vector_to_array(F.col("_used")).alias("_x"))
-              for tag, df in sets.items()]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-
-    # Defined here so it ships to the Python workers by value with the parsed trees.
-    def eval_tree(nodes, x):
-        at = np.zeros(len(x), dtype=np.int64)
-        features = np.array([n[0] for n in nodes])
-        while True:
-            active = features[at] >= 0
-            if not active.any():
-                break
-            for node in np.unique(at[active]):
-                rows = np.where(at == node)[0]
-                f, thr, cats, left, right, _ = nodes[node]
-                v = x[rows, f]
-                go_left = np.isin(v, cats) if cats is not None else v <= thr
-                at[rows] = np.where(go_left, left, right)
-        return np.array([nodes[i][5] for i in at], dtype=float)
-
-    def margins(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["_x"].to_numpy())
-            total = np.zeros(len(pdf))
-            out = []
-            for i, tree in enumerate(trees):
-                total = total + weights[i] * eval_tree(tree, x)
-                if i + 1 in stages:
-                    out.append(pd.DataFrame({"result_set": pdf["_tag"] + f"|{i + 1}",
-                                             "label": pdf["label"], "score": total.copy()}))
-            yield pd.concat(out, ignore_index=True)
-
-    scored = rows.mapInPandas(margins, "result_set string, label double, score double")
-    if release is not None:
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        release.append(scored)
-    return scored
-
-
-def _staged_fold_metrics(settings: dict[tuple, dict], fit_enc: DataFrame, valid_enc: DataFrame,
-                         seed: int, parallelism: int, release: list) -> dict[tuple, dict[str, float]]:
-    """Fold metrics of boosting candidates, one fit per (depth, rate) with the most trees.
-
-    Each group's staged scores form one frame (labels ``<group>|<set>|<rounds>``),
-    so the grouped metrics pass unions one frame per group.
-    """
-    groups: dict[tuple, list[tuple]] = {}
-    for key, c in settings.items():
-        groups.setdefault((_leaf_depth(c), c["learning_rate"]), []).append(key)
-    items = list(groups.items())
-
-    def run(indexed):
-        gid, ((depth, rate), keys) = indexed
-        counts = sorted({settings[k]["n_estimators"] for k in keys})
-        params = {"n_estimators": counts[-1], "max_depth": depth, "learning_rate": rate}
-        model = _gbt(params, seed, weighted=False).fit(fit_enc)
-        staged = staged_scores(model, {"fit": fit_enc, "valid": valid_enc}, counts, release)
-        return staged.withColumn("result_set", F.concat(F.lit(f"{gid}|"), F.col("result_set")))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        frames = list(pool.map(run, enumerate(items)))
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    metrics = labelled_metrics(union)
-    out: dict[tuple, dict[str, float]] = {}
-    for gid, (_, keys) in enumerate(items):
-        for key in keys:
-            k = settings[key]["n_estimators"]
-            out[key] = {f"{tag}_{name}": v for tag in ("fit", "valid")
-                        for name, v in metrics[f"{gid}|{tag}|{k}"].items()}
-    return out
-
-
-def _mean(values):
-    vals = [v for v in values if v is not None]
-    return sum(vals) / len(vals) if vals else None
-
-
-def refit(train: DataFrame, model_type: str, params: dict, spec: Spec = DEFAULT_SPEC,
-          seed: int = 42) -> PipelineModel:
-    """Fit preprocessing and one candidate on all training rows, as one PipelineModel."""
-    learner = LEARNERS[model_type]
-    pre = fit_preprocessor(train, spec, normalize=learner.normalize)
-    enc = _cached(encoded_rows(pre, train, weights_for(learner.weight, train)))
-    stages = fit_classifier(model_type, params, enc, seed)
-    enc.unpersist()
-    return PipelineModel([*pre.stages, *stages])
-
-
-def score(model: PipelineModel, rows: DataFrame, keep=("features_id", "member_id")) -> DataFrame:
-    """Rows with ``prediction`` = probability of class 1."""
-    cols = [c for c in keep if c in rows.columns]
-    return model.transform(rows).select(*cols, *[c for c in rows.columns if c not in cols],
-                                        positive_probability().alias("prediction"))
+        r["rank"], r["is_best"] = rank, rank == 1
+    shared.unpersist()
+    rows.unpersist()
+    return SearchResult(results, order[0], refit(train, model_type, order[0]["params"], spec, seed))
 
 
 def search_table(spark, results: list[dict]) -> DataFrame:
@@ -568,13 +225,20 @@ def search_table(spark, results: list[dict]) -> DataFrame:
 
 # ---------------------------------------------------------------- importances
 
+def slot_names(spark, model: PipelineModel) -> DataFrame:
+    """(slot_index, name) of every slot of the one-hot encoding, from the saved model alone."""
+    columns = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
+    names = [c.removeprefix("_x_") for c in columns if c.startswith("_x_")]
+    names += [f"{s.getInputCol().removeprefix('_c_')}_{label}" for s in model.stages
+              if isinstance(s, StringIndexerModel) for label in s.labels]
+    return spark.createDataFrame(list(enumerate(names)), "slot_index int, name string")
+
+
 def tree_importances(model: PipelineModel, names: DataFrame) -> DataFrame:
     """(feature, importance, importance_abs) for every encoded slot of a tree model."""
-    tree = model.stages[-1]
-    imp = tree.featureImportances.toArray().tolist()
-    spark = names.sparkSession
-    values = spark.createDataFrame(list(enumerate(imp)), "slot_index int, importance double")
-    return (names.join(values, "slot_index", "left")
+    found = [(int(i), v) for i, v in model.stages[-1].fitted["importances"].items()]
+    values = names.sparkSession.createDataFrame(found, "slot_index int, importance double")
+    return (names.join(F.broadcast(values), "slot_index", "left")  # slots that some tree splits on
             .select(F.col("name").alias("feature"),
                     F.coalesce("importance", F.lit(0.0)).alias("importance"),
                     F.abs(F.coalesce("importance", F.lit(0.0))).alias("importance_abs")))
@@ -593,47 +257,28 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, columns: list[
                            label: str = LABEL) -> DataFrame:
     """Accuracy lost when one input column is permuted among the rows, per column.
 
-    For each (column, repeat) the rows are put in two independent seeded hash
-    orders; the row at position j of the first order takes the column's value
-    from the row at position j of the second, which is a uniformly random
-    permutation that keeps the column's multiset of values. All permuted
-    copies are scored in one pass and reduced with one grouped aggregate.
+    For each repeat the rows are put in two independent seeded hash orders; the
+    row at position j of the first takes values from the row at position j of
+    the second, which keeps every column's multiset of values. All columns
+    share a repeat's permutation, and each is exchanged on its own where the
+    rows are scored, so only one copy of the rows per repeat is shuffled.
     """
-    from memberlapse.operators.metrics import running_sums
-
-    spark = rows.sparkSession
-    pairs = spark.createDataFrame([(c, r) for c in columns for r in range(repeats)],
-                                  "column_name string, repeat int")
-    ids = rows.select(key)
-    # every id once per (column, repeat): the explode of a fixed list, not a join
-    grid = ids.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                          F.lit(r).alias("repeat"))
-                                               for c in columns for r in range(repeats)])).alias("p"))
-    grid = grid.select(key, "p.column_name", "p.repeat").withColumn("_one", F.lit(1))
-    h1 = F.xxhash64(F.lit(seed), F.col("column_name"), F.col("repeat"), F.col(key))
-    h2 = F.xxhash64(F.lit(seed + 1), F.col("column_name"), F.col("repeat"), F.col(key))
-    a = running_sums(grid.withColumn("_h", h1), ["column_name", "repeat"], [F.col("_h"), F.col(key)],
-                     {"_pos": "_one"}).select(key, "column_name", "repeat", "_pos")
-    b = running_sums(grid.withColumn("_h", h2), ["column_name", "repeat"], [F.col("_h"), F.col(key)],
-                     {"_pos": "_one"}).select(F.col(key).alias("_donor"), "column_name", "repeat", "_pos")
-    mapping = a.join(b, ["column_name", "repeat", "_pos"]).select(key, "_donor", "column_name", "repeat")
-    donor = rows.select(F.col(key).alias("_donor"), *[F.col(c).alias(f"_d_{c}") for c in columns])
-    permuted = (mapping.join(rows, key).join(donor, "_donor")
-                .select(key, label, "column_name", "repeat",
-                        *[F.when(F.col("column_name") == c, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c)
-                          for c in columns],
-                        *[c for c in rows.columns if c not in columns and c not in (key, label)]))
-    base = rows.select(key, label, *[c for c in rows.columns if c not in (key, label)]).withColumn(
-        "column_name", F.lit(None).cast("string")).withColumn("repeat", F.lit(-1))
-    both = base.unionByName(permuted, allowMissingColumns=True)
-    scored = model.transform(both).select(
-        "column_name", "repeat",
-        ((positive_probability() > 0.5).cast("int") == F.col(label)).cast("double").alias("hit"))
-    acc = scored.groupBy("column_name", "repeat").agg(F.avg("hit").alias("accuracy"))
-    # one row per (column, repeat) plus the unpermuted baseline: a small table
-    base_acc = F.max(F.when(F.col("repeat") == -1, F.col("accuracy"))).over(Window.partitionBy())
-    drops = (acc.withColumn("_base", base_acc).where(F.col("repeat") >= 0)
-             .withColumn("drop", F.col("_base") - F.col("accuracy")))
-    return (pairs.join(drops, ["column_name", "repeat"], "left")
-            .groupBy("column_name").agg(F.avg("drop").alias("importance_mean"),
-                                        F.stddev_pop("drop").alias("importance_std")))
+    copies = rows.select(key, F.explode(F.array(*[F.lit(r) for r in range(repeats)])).alias("repeat"), F.lit(1).alias("_one"))
+
+    def placed(salt: int, name: str) -> DataFrame:
+        order = F.xxhash64(F.lit(seed + salt), F.col("repeat"), F.col(key))
+        return running_sums(copies.withColumn("_h", order), ["repeat"], [F.col("_h"), F.col(key)],
+                            {"_pos": "_one"}).select(F.col(key).alias(name), "repeat", "_pos")
+
+    donors = rows.select(F.col(key).alias("_donor"), F.struct(*columns).alias("_given"))
+    pairs = placed(0, key).join(placed(1, "_donor"), ["repeat", "_pos"]).join(donors, "_donor").select(key, "repeat", "_given")
+    own = rows.select(key, F.lit(-1).alias("repeat"), F.lit(None).cast(donors.schema["_given"].dataType).alias("_given"))
+    exchanged = F.when(F.col("repeat") < 0, F.array(F.lit(""))).otherwise(F.array(*[F.lit(c) for c in columns]))
+    scored = (rows.join(pairs.unionByName(own), key).withColumn("column_name", F.explode(exchanged))
+              .withColumns({c: F.when(F.col("column_name") == c, F.col("_given")[c]).otherwise(F.col(c)) for c in columns}))
+    hit = ((positive_probability() > 0.5).cast("int") == F.col(label)).cast("double")
+    accuracy = model.transform(scored).groupBy("column_name", "repeat").agg(F.avg(hit).alias("accuracy"))
+    # one row per (column, repeat) plus that of the rows as they are: a small table
+    whole = F.max(F.when(F.col("repeat") < 0, F.col("accuracy"))).over(Window.partitionBy())
+    return (accuracy.withColumn("_drop", whole - F.col("accuracy")).where("repeat >= 0")
+            .groupBy("column_name").agg(F.avg("_drop").alias("importance_mean"), F.stddev_pop("_drop").alias("importance_std")))

@@ -266,8 +266,11 @@ def fill_stage(medians: dict[str, float], spec: Spec = DEFAULT_SPEC,
 
 
 def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool = False,
-                     output_col: str = "features") -> PipelineModel:
-    """Fit the preprocessing on ``df`` (the fitting rows only) and return it as a PipelineModel."""
+                     output_col: str = "features", one_hot: bool = True) -> PipelineModel:
+    """Fit the preprocessing on ``df`` (the fitting rows only) and return it as a PipelineModel.
+
+    Without ``one_hot`` the vector holds the numbers, then the category number of each nominal column.
+    """
     medians = collect_medians(median_table(df, spec.interval)) if spec.interval else {}
     scaling = None
     if normalize and spec.interval + spec.count:
@@ -283,7 +286,7 @@ def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool =
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in spec.nominal],
                             outputCols=[f"_o_{c}" for c in spec.nominal], dropLast=True)
     stages = [fill, *indexers]
-    if spec.nominal:
+    if spec.nominal and one_hot:
         sample = fill.transform(df.limit(0))
         for ix in indexers:
             sample = ix.transform(sample)
@@ -297,10 +300,10 @@ def fit_preprocessor(df: DataFrame, spec: Spec = DEFAULT_SPEC, normalize: bool =
         stages += [SQLTransformer(statement=f"SELECT *, coalesce(`{c}`, '') AS `_s_{c}` FROM __THIS__"),
                    tok.setInputCol(f"_s_{c}"), cv]
         token_inputs.append(f"_v_{c}")
-    assembler = VectorAssembler(
-        inputCols=[f"_x_{c}" for c in spec.interval + spec.count]
-        + [f"_o_{c}" for c in spec.nominal] + token_inputs,
-        outputCol=output_col)
+    numbers = [f"_x_{c}" for c in spec.interval + spec.count]
+    columns = ([*numbers, *[f"_o_{c}" for c in spec.nominal], *token_inputs] if one_hot
+               else [*numbers, *token_inputs, *[f"_i_{c}" for c in spec.nominal]])
+    assembler = VectorAssembler(inputCols=columns, outputCol=output_col)
     return PipelineModel(stages + [assembler])
 
 

@@ -9,6 +9,7 @@ the only wide shuffle of the full table is the closing de-duplication.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from memberlapse.operators.rollups import (
     provider_attribution_of,
 )
 from memberlapse.operators.cohort import DEFAULT_STOP
-from memberlapse.sources.store import dataset_key, join_path, missing_windows, workspace, write_window
+from memberlapse.sources.store import data_version, dataset_key, join_path, missing_windows, workspace, write_window
 from memberlapse.sources.tables import Tables, load_tables
 
 FEATURE_COLUMNS = (
@@ -228,8 +229,13 @@ def store_features(spark: SparkSession, source, path: str, start=DEFAULT_START,
 FEATURE_LAYOUT = "v1"
 
 
-def feature_windows_path(spark: SparkSession, source) -> str:
-    return join_path(workspace(spark), "feature_windows", FEATURE_LAYOUT, dataset_key(source))
+def feature_windows_path(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
+                         rules: EligibilityRules = EligibilityRules(),
+                         claim_rules: ClaimRules = ClaimRules()) -> str:
+    """The folder of these windows, built by these rules from the tables as they are now."""
+    built_by = hashlib.sha1(repr((windows, rules, claim_rules)).encode()).hexdigest()[:12]
+    return join_path(workspace(spark), "feature_windows", FEATURE_LAYOUT, dataset_key(source),
+                     data_version(spark, source), built_by)
 
 
 def backfill_feature_windows(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
@@ -241,7 +247,7 @@ def backfill_feature_windows(spark: SparkSession, source, windows=BACKFILL_WINDO
     Each window is its own partition. Windows already stored completely are
     not rebuilt, so a restart after a stop builds only what is missing.
     """
-    path = path or feature_windows_path(spark, source)
+    path = path or feature_windows_path(spark, source, windows, rules, claim_rules)
     stops = [as_date(stop) for _, stop in windows]
     todo = set(missing_windows(spark, path, stops, FEATURE_WINDOW_SCHEMA))
     for start, stop in windows:

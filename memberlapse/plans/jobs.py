@@ -11,6 +11,7 @@ reuses it instead of training again; scoring jobs load it, never refit it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -31,7 +32,7 @@ from memberlapse.plans.features import (
 )
 from memberlapse.plans.training import DEFAULT_SEED, split_training_set
 from memberlapse.sources import runs
-from memberlapse.sources.store import dataset_key, join_path, workspace
+from memberlapse.sources.store import data_version, dataset_key, join_path, workspace
 
 SCORE_SCHEMA = T.StructType([T.StructField("features_id", T.StringType()),
                              T.StructField("member_id", T.StringType()),
@@ -49,12 +50,15 @@ def model_id_for(model_type: str, seed: int) -> str:
 
 
 # Bumped whenever what a saved model folder holds changes, so older folders are not reused.
-MODEL_LAYOUT = "v1"
+MODEL_LAYOUT = "v2"
 
 
-def model_root(spark: SparkSession, source, model_type: str, seed: int = DEFAULT_SEED) -> str:
-    return join_path(workspace(spark), "models", MODEL_LAYOUT, dataset_key(source),
-                     model_id_for(model_type, seed))
+def model_root(spark: SparkSession, source, model_type: str, seed: int = DEFAULT_SEED,
+               spec: P.Spec = P.DEFAULT_SPEC) -> str:
+    """The folder of the model for these tables as they are now, this spec and this seed."""
+    inputs = hashlib.sha1(repr(spec.items).encode()).hexdigest()[:12]
+    return join_path(workspace(spark), "models", MODEL_LAYOUT, dataset_key(source), data_version(spark, source),
+                     inputs, model_id_for(model_type, seed))
 
 
 def _done(spark: SparkSession, root: str) -> dict | None:
@@ -68,7 +72,8 @@ def _done(spark: SparkSession, root: str) -> dict | None:
 
 
 def _split_sets(spark: SparkSession, source, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = split_training_set(spark, source, seed)
+    workspace(spark)  # sets a checkpoint folder where the session has none
+    split = split_training_set(spark, source, seed).checkpoint()
     train = split.where(F.col("result_set") == "train")
     test = split.where(F.col("result_set") == "test")
     return split, train, test
@@ -95,38 +100,26 @@ def _write_reports(root: str, scored: DataFrame) -> None:
         out.write.mode("overwrite").parquet(join_path(root, "reports", name))
 
 
-def search_parallelism(spark: SparkSession, cap: int = 8) -> int:
-    """Candidates fitted at once: the cluster's default parallelism, at most ``cap``."""
-    return max(1, min(cap, spark.sparkContext.defaultParallelism))
-
-
 def train_model(spark: SparkSession, source, model_type: str = "boosted_trees",
-                seed: int = DEFAULT_SEED, spec: P.Spec = P.DEFAULT_SPEC,
-                parallelism: int | None = None) -> DataFrame:
+                seed: int = DEFAULT_SEED, spec: P.Spec = P.DEFAULT_SPEC) -> DataFrame:
     """Train one model family on the split training set; score train and test rows.
 
-    Boosted trees (one fixed candidate) are fitted once on all train rows;
-    the other families run the cross-validated search first. Everything is
-    saved under :func:`model_root`; a completed model is reused.
+    The cross-validated search (of one fixed candidate for boosted trees) comes
+    first. Everything is saved under :func:`model_root`; a model completed for
+    the same data, spec and seed is reused.
     """
-    root = model_root(spark, source, model_type, seed)
+    root = model_root(spark, source, model_type, seed, spec)
     model_id = model_id_for(model_type, seed)
     if _done(spark, root) is None:
         split, train, test = _split_sets(spark, source, seed)
-        if model_type == "boosted_trees":
-            params = ML.candidates(ML.BOOSTED_TREES_SPACE)[0]
-            model = ML.refit(train, model_type, params, spec, seed)
-            search = None
-        else:
-            folds = D.stratified_folds(train, k=3, seed=seed)
-            result = ML.random_search(train, folds, model_type, spec, seed,
-                                      parallelism or search_parallelism(spark))
-            model, params, search = result.model, result.best["params"], result.results
+        result = ML.random_search(train, D.stratified_folds(train, k=3, seed=seed), model_type, spec, seed)
+        model, params = result.model, result.best["params"]
         model.write().overwrite().save(join_path(root, "model"))
         runs.write_spec(spark, list(spec.items), join_path(root, "spec"))
-        if search is not None:
-            ML.search_table(spark, search).coalesce(1).write.mode("overwrite").parquet(
-                join_path(root, "search"))
+        ML.search_table(spark, result.results).coalesce(1).write.mode("overwrite").parquet(join_path(root, "search"))
+        if model_type != "kernel_svm":
+            ML.tree_importances(model, ML.slot_names(spark, model)).coalesce(1).write.mode("overwrite").parquet(
+                join_path(root, "reports", "importances"))
         scored = ML.score(model, split).select(*SCORE_SCHEMA.fieldNames())
         used = [c for c in spec.inputs]
         unused = [c for c in split.columns if c not in used + ["features_id", "result_set", "quit_plan"]]
@@ -185,15 +178,10 @@ def hyperparameter_search(spark: SparkSession, source, model_type: str = "random
     return spark.read.parquet(join_path(root, "search"))
 
 
-def _encoded_names(spark: SparkSession, source, seed: int) -> DataFrame:
-    _, train, _ = _split_sets(spark, source, seed)
-    return P.encoded_feature_names(P.category_table(train))
-
-
 def tree_importances(spark: SparkSession, source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Importance of every encoded slot in the default boosted-tree model."""
     model, _ = load_model(spark, source, "boosted_trees", seed)
-    return ML.tree_importances(model, _encoded_names(spark, source, seed))
+    return ML.tree_importances(model, ML.slot_names(spark, model))
 
 
 def top_features(spark: SparkSession, source, seed: int = DEFAULT_SEED, k: int = 25) -> DataFrame:

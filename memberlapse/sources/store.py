@@ -49,16 +49,26 @@ def _address(folder: str) -> str:
 def dataset_key(source) -> str:
     """A short stable name for a table source, used to keep outputs of different sources apart.
 
-    A folder is named by its absolute path; given frames by their table names.
+    A folder is named by its absolute path; given frames by their table names and plans.
     """
     if isinstance(source, str):
         text = _address(source)
     else:
         root = getattr(source, "root", None)
-        text = _address(root) if root else ",".join(sorted(source))
+        text = _address(root) if root else ",".join(f"{name}={source[name].semanticHash()}" for name in sorted(source))
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+def data_version(spark: SparkSession, source) -> str:
+    """A name for what the source's files hold now, from their paths, lengths and times; given frames have none."""
+    root = source if isinstance(source, str) else getattr(source, "root", None)
+    if not root:
+        return "given"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{found['n']}-{(found['h'] or 0) & (1 << 64) - 1:016x}"
+
+
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 

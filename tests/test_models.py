@@ -8,11 +8,13 @@ noise or constant.
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from memberlapse.operators import dataset as D
+from memberlapse.operators import learners as L
 from memberlapse.operators import metrics as M
 from memberlapse.operators import models as ML
 from memberlapse.operators import preprocess as P
@@ -60,7 +62,7 @@ def _auc(model, rows):
     return M.roc_auc(scored).first()["roc_auc"]
 
 
-SMALL_GBT = {"n_estimators": 30, "max_depth": 2, "learning_rate": 0.3, "subsample": 1.0, "colsample": "all"}
+SMALL_GBT = {"n_estimators": 30, "max_depth": 2, "learning_rate": 0.3, "subsample": 1.0, "colsample": 1.0}
 
 
 def test_boosted_trees_recover_signal_and_reload(spark, split, tmp_path):
@@ -80,18 +82,19 @@ def test_boosted_trees_recover_signal_and_reload(spark, split, tmp_path):
 def test_test_rows_never_change_the_fit(spark, split):
     train = split.where("result_set = 'train'")
     test = split.where("result_set = 'test'")
-    m1 = ML.refit(train, "boosted_trees", SMALL_GBT)
-    m2 = ML.refit(train, "boosted_trees", SMALL_GBT)
-    shuffled_test = test.withColumn("age", F.lit(70.0))
-    a = spark_rows(ML.score(m1, shuffled_test).select("features_id", "prediction"))
-    b = spark_rows(ML.score(m2, shuffled_test).select("features_id", "prediction"))
+    changed = split.withColumn("age", F.when(F.col("result_set") == "test", 70.0).otherwise(F.col("age")))
+    fits = [ML.refit(rows.where("result_set = 'train'"), "boosted_trees", SMALL_GBT) for rows in (split, changed)]
+    a, b = (spark_rows(ML.score(m, test).select("features_id", "prediction")) for m in fits)
     assert a == b
+    other = ML.refit(train.withColumn("age", F.lit(70.0)), "boosted_trees", SMALL_GBT)
+    assert spark_rows(ML.score(other, test).select("features_id", "prediction")) != a
 
 
 def test_tree_importances_rank_signal_above_noise(spark, split):
     train = split.where("result_set = 'train'")
     model = ML.refit(train, "boosted_trees", SMALL_GBT)
     names = P.encoded_feature_names(P.category_table(train))
+    assert spark_rows(ML.slot_names(spark, model)) == spark_rows(names.select("slot_index", "name"))
     imp = {r["feature"]: r["importance"] for r in ML.tree_importances(model, names).collect()}
     assert len(imp) == names.count()
     assert sum(imp.values()) == pytest.approx(1.0)
@@ -107,7 +110,7 @@ def test_random_search_records_every_candidate(spark, split):
     train = split.where("result_set = 'train'")
     folds = D.stratified_folds(train, seed=11)
     space = {"n_estimators": [20], "max_depth": [2, 4], "min_samples_leaf": [1], "min_samples_split": [2, 3]}
-    res = ML.random_search(train, folds, "random_forest", space=space, parallelism=2)
+    res = ML.random_search(train, folds, "random_forest", space=space)
     table = ML.search_table(spark, res.results).collect()
     assert sorted(r["candidate_id"] for r in table) == [0, 1, 2, 3]
     assert sum(r["is_best"] for r in table) == 1
@@ -120,13 +123,69 @@ def test_random_search_records_every_candidate(spark, split):
     assert _auc(res.model, split.where("result_set = 'test'")) > 0.75
 
 
-def test_leaf_bound_caps_depth():
-    assert ML._leaf_depth({"max_depth": 8, "num_leaves": 10}) == 3
-    assert ML._leaf_depth({"max_depth": 2, "num_leaves": 100}) == 2
-    assert ML._leaf_depth({"max_depth": 8, "num_leaves": 75}) == 6
+def test_every_leaf_bounded_candidate_is_sampled_once():
     sample = ML.candidates(ML.LEAF_BOUNDED_SPACE, ML.LEAF_BOUNDED_SAMPLE, seed=1)
     assert len(sample) == 1000 and len({ML.params_json(c) for c in sample}) == 1000
     assert ML.candidates(ML.LEAF_BOUNDED_SPACE, ML.LEAF_BOUNDED_SAMPLE, seed=1) == sample
+    reached = [i for _, counts in ML._same_fits("leaf_bounded_trees", sample) for i in counts]
+    assert sorted(reached) == list(range(1000))
+
+
+def _shape(nodes, at=0):
+    """Depth and leaves below a node."""
+    if nodes[at][0] < 0:
+        return 0, 1
+    (a, n), (b, m) = _shape(nodes, nodes[at][2]), _shape(nodes, nodes[at][3])
+    return 1 + max(a, b), n + m
+
+
+def test_trees_keep_their_limits():
+    rng = np.random.default_rng(1)
+    x = np.stack([rng.normal(size=500), rng.integers(0, 4, 500)], 1)
+    y = rng.normal(size=500) + x[:, 0]
+    binned, one = L.Binned(x, [4]), np.ones(500)
+
+    def grow(rows=np.arange(500), **limits):
+        return binned.grow(rows, y, one, L.Limits(**limits), rng, np.zeros(5 + 1))
+
+    assert _shape(grow(depth=7, leaves=100))[0] == 7
+    assert _shape(grow(depth=30, leaves=75))[1] == 75
+    assert _shape(grow(depth=30, leaves=10))[1] == 10
+    assert _shape(grow(np.array([0, 1]), depth=3, split_rows=2))[1] == 2
+    assert _shape(grow(np.array([0, 1]), depth=3, split_rows=3))[1] == 1
+    counts = {}
+    for value in L.tree_values(grow(depth=30, leaf_rows=20), x, 1):
+        counts[value] = counts.get(value, 0) + 1
+    assert min(counts.values()) >= 20
+    assert _shape(grow(depth=3, gain=1e9))[1] == 1 and _shape(grow(depth=3, leaf_weight=251))[1] == 1
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(2)
+    x = np.stack([rng.integers(0, 9, 60), rng.integers(0, 5, 60)], 1).astype(float)
+    y = rng.normal(size=60)
+
+    def lost(left):
+        return sum(((part - part.mean()) ** 2).sum() for part in (y[left], y[~left]))
+
+    splits = [x[:, 0] <= t for t in range(8)] + [x[:, 1] == c for c in range(5)]
+    tree = L.Binned(x, [5]).grow(np.arange(60), y, np.ones(60), L.Limits(1), rng, np.zeros(7))
+    assert lost(L.tree_values(tree, x, 1) == tree[tree[0][2]][4]) == pytest.approx(min(map(lost, splits)))
+
+
+def test_kernel_is_that_of_one_hot_rows():
+    a, b = np.array([[0.5, 1, 0], [1.0, 3, 1]]), np.array([[0.0, 1, 1], [2.0, 0, 0]])
+
+    def encoded(rows):  # categories 0 to 2 and 0 to 1; 3 was not seen when fitting
+        return np.array([[r[0], *(r[1] == np.arange(3)), *(r[2] == np.arange(2))] for r in rows], float)
+
+    want = np.exp(-0.3 * ((encoded(a)[:, None] - encoded(b)[None]) ** 2).sum(2))
+    assert np.allclose(L._kernel(a, b, [3, 2], 0.3), want)
+
+
+def test_ranking_takes_equal_scores_together():
+    assert L.ranking(np.array([1, 0, 1, 0]), np.array([0.9, 0.5, 0.5, 0.1])) == (0.875, pytest.approx(0.5 + 0.5 * 2 / 3))
+    assert L.ranking(np.array([1, 1]), np.array([0.9, 0.5])) == (None, None)
 
 
 def test_kernel_svm_separates_rings(spark):
@@ -192,33 +251,20 @@ def test_median_and_scaling_example(spark):
     assert st["mean"] == pytest.approx(3.7) and st["std"] == pytest.approx(3.218695, abs=1e-6)
 
 
-def test_staged_margins_equal_shorter_fits(spark, split):
-    from pyspark.ml.functions import vector_to_array
-
-    train = split.where("result_set = 'train'")
-    pre = P.fit_preprocessor(train)
-    enc = ML.encoded_rows(pre, train, None).cache()
-    params = {"n_estimators": 10, "max_depth": 3, "learning_rate": 0.1}
-    long = ML._gbt(params, 5, weighted=False).fit(enc)
-    short = ML._gbt(dict(params, n_estimators=5), 5, weighted=False).fit(enc)
-    staged = ML.staged_scores(long, {"x": enc}, [5, 10]).where("result_set = 'x|5'")
-    got = sorted(round(r["score"], 9) for r in staged.collect())
-    want = sorted(round(r["m"], 9) for r in
-                  short.transform(enc).select(vector_to_array("raw")[1].alias("m")).collect())
-    assert got == want
+def test_staged_margins_equal_shorter_fits():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(300, 3)), rng.integers(0, 2, 300)
+    fits = {n: L.fit_boosting(x, y, np.ones(300), [], L.Limits(3), n, 0.1) for n in (5, 10)}
+    staged = L.staged_scores(fits[10], x, [5, 10])
+    for n, fit in fits.items():
+        assert np.allclose(1 / (1 + np.exp(-staged[n])), L.probabilities(fit, x))
 
 
 def test_leaf_bounded_search_shares_fits_across_tree_counts(spark, split):
     train = split.where("result_set = 'train'")
     folds = D.stratified_folds(train, seed=11)
     space = {"n_estimators": [3, 6], "num_leaves": [4], "max_depth": [2, 5], "learning_rate": [0.3]}
-    res = ML.random_search(train, folds, "leaf_bounded_trees", space=space, parallelism=2)
+    res = ML.random_search(train, folds, "leaf_bounded_trees", space=space)
     table = {r["candidate_id"]: r for r in ML.search_table(spark, res.results).collect()}
     assert len(table) == 4 and sum(r["is_best"] for r in table.values()) == 1
-    # depth 5 is capped at floor(log2(4)) = 2, so those candidates equal their depth-2 twins
-    by_params = {ML.params_json(r["params"]): r for r in res.results}
-    for n in (3, 6):
-        a = by_params[ML.params_json({"learning_rate": 0.3, "max_depth": 2, "n_estimators": n, "num_leaves": 4})]
-        b = by_params[ML.params_json({"learning_rate": 0.3, "max_depth": 5, "n_estimators": n, "num_leaves": 4})]
-        assert a["valid_roc_auc"] == b["valid_roc_auc"]
     assert _auc(res.model, split.where("result_set = 'test'")) > 0.75
