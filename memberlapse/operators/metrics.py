@@ -401,3 +401,56 @@ def rank_by_risk(scored: DataFrame, k: int | None = None, key: str = "member_id"
         return top.select(key, score, F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"))
     ranked = running_sums(rows.withColumn("_one", F.lit(1)), [], order, {"rank": "_one"})
     return ranked.select(key, score, F.col("rank").cast("bigint").alias("rank"))
+
+
+def decile_lift(scored: DataFrame, by: str = "result_set", key: str = "member_id", label: str = "label",
+                score: str = "score", parts: int = 10) -> DataFrame:
+    """Leavers and lift per score decile of each group, decile 1 being the riskiest.
+
+    Rows are ordered by descending score, then by ``key``; decile sizes differ by at most one, larger ones first.
+    ``captured`` is the share of all leavers in the deciles so far. Lift and captured are NULL without leavers.
+    """
+    rows = scored.select(by, F.col(key).cast("string").alias(key), label, score, F.lit(1).alias("_one"))
+    ranked = running_sums(rows, [by], [F.col(score).desc(), F.col(key).asc()], {"_rank": "_one"})
+    sizes = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("_rows")).withColumnRenamed(by, "_g")
+    size = F.floor(F.col("_rows") / parts)
+    large = F.col("_rows") % parts  # so many deciles hold one row more
+    in_large = F.col("_rank") <= large * (size + 1)
+    decile = F.when(in_large, F.ceil(F.col("_rank") / (size + 1))).otherwise(
+        large + F.ceil(F.try_divide(F.col("_rank") - large * (size + 1), size)))
+    counts = (ranked.join(F.broadcast(sizes), F.col(by).eqNullSafe(F.col("_g")))  # one row per group
+              .groupBy(by, decile.cast("int").alias("decile"))
+              .agg(F.count(F.lit(1)).alias("members"), F.count_if(F.col(label) == 1).alias("leavers"),
+                   F.min(score).alias("min_score")))
+    whole = Window.partitionBy(by)  # at most ``parts`` rows
+    so_far = whole.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    all_leavers = F.sum("leavers").over(whole)
+    return counts.select(
+        by, "decile", "members", "leavers", "min_score",
+        F.try_divide(F.col("leavers") / F.col("members"), all_leavers / F.sum("members").over(whole)).alias("lift"),
+        F.sum("members").over(so_far).alias("cum_members"),
+        F.try_divide(F.sum("leavers").over(so_far), all_leavers).alias("captured"))
+
+
+def score_drift(scored: DataFrame, old: str = "train", new: str = "holdout", by: str = "result_set",
+                score: str = "score", limit: float = 0.25, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Population stability index between the scores of two groups, and whether it calls for retraining.
+
+    Scores in [0, 1] are counted in equal bins; an empty bin's share counts as 0.0001. One row; the index is NULL
+    when either group has no such scores.
+    """
+    counts = (scored.where(F.col(by).isin(old, new) & F.col(score).between(0.0, 1.0))
+              .groupBy(histogram_bin(F.col(score), bins).alias("bin"))
+              .agg(F.count_if(F.col(by) == old).alias("_old"), F.count_if(F.col(by) == new).alias("_new")))
+    whole = Window.partitionBy()  # at most ``bins`` rows
+
+    def share(name: str) -> Column:
+        return F.when(F.col(name) == 0, 0.0001).otherwise(F.try_divide(F.col(name), F.sum(name).over(whole)))
+
+    # A bin that is empty in both groups would add nothing.
+    terms = counts.select("_old", "_new", share("_old").alias("_t"), share("_new").alias("_h"))
+    found = terms.agg(F.coalesce(F.sum("_old"), F.lit(0)).alias("train_rows"),
+                      F.coalesce(F.sum("_new"), F.lit(0)).alias("holdout_rows"),
+                      F.sum((F.col("_h") - F.col("_t")) * F.log(F.col("_h") / F.col("_t"))).alias("_psi"))
+    psi = F.when((F.col("train_rows") > 0) & (F.col("holdout_rows") > 0), F.col("_psi"))
+    return found.select("train_rows", "holdout_rows", psi.alias("psi"), (psi > limit).alias("retrain"))
