@@ -159,8 +159,8 @@ def _runs(raw: bytes, sizes: list[int | None], length: int) -> tuple[np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*out))
 
 
-def _suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of ``data`` sorted by at least their first ``depth`` bytes (Larsson-Sadakane refinement).
+def _suffix_order(data: np.ndarray) -> np.ndarray:
+    """Suffixes of ``data`` in full order, which common prefixes rely on (Larsson-Sadakane refinement).
 
     Ranks of the first h bytes, joined with those h bytes further on, give ranks of 2h bytes. Only suffixes that
     still share their rank are sorted again. Rank, next rank and position fit in one integer, so a plain sort does.
@@ -180,11 +180,11 @@ def _suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     begin = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank[order] = begin + 1  # the first place of the group, from 1; past the end comes 0
     h = 5
-    while h < depth:
+    while True:
         open_ = ~(new & np.append(new[1:], True))
         at = np.flatnonzero(open_)
         if not len(at):
-            break
+            return order
         suffix = order[at]
         following = rank[np.minimum(suffix + h, n)]
         joined = np.sort(rank[suffix] << np.uint64(42) | following << bits | suffix.astype(np.uint64))
@@ -194,14 +194,14 @@ def _suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         new[at] = fresh
         rank[suffix] = np.maximum.accumulate(np.where(fresh, at, 0)) + 1
         h *= 2
-    return order
 
 
 def _common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """How many bytes (up to ``most``) each suffix in ``order`` shares with the one before it.
 
-    Kasai's inequality: a suffix shares at most one byte less than the suffix one place to its left. Places are
-    visited in ever finer strides, each starting from what its left neighbour guarantees.
+    Kasai's inequality: a suffix shares no fewer bytes than the suffix one place to its left, less one. It needs the
+    full order of the suffixes. Places are visited in ever finer strides, each starting from what its left neighbour
+    guarantees.
     """
     n = len(data)
     padded = np.concatenate([data, np.full(most + 8, END, np.uint8)])
@@ -236,7 +236,7 @@ def _repeated_runs(segments: list[bytes], weight: np.ndarray, length: int) -> np
         owner = np.repeat(np.arange(low, high), sizes[low:high] + 1)
         offset = np.arange(len(data)) - begins[owner - low]
         windows = offset <= sizes[owner] - length
-        order = _suffix_order(data, length)
+        order = _suffix_order(data)
         group = np.cumsum(_common_prefixes(data, order, length) < length)
         times = np.bincount(group, weights=np.where(windows[order], weight[owner[order]], 0))
         repeated = np.zeros(len(data), bool)

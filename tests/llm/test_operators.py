@@ -74,6 +74,20 @@ def test_repeated_strings_are_cut(docs, empty, monkeypatch, shard):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_segments_with_long_common_tails_keep_unique_windows():
+    draw = random.Random(2)
+    say = lambda n: bytes(draw.choices(b"ab", k=n))
+    segments = []
+    for size in range(319, 376):
+        tail = say(size)
+        segments += [say(376 - size) + tail, say(375), say(377 - size) + tail, say(374)]
+    segments = list(dict.fromkeys(segments))
+    times = collections.Counter(s[i:i + 200] for s in segments for i in range(len(s) - 199))
+    expected = {(n, i) for n, s in enumerate(segments) for i in range(len(s) - 199) if times[s[i:i + 200]] > 1}
+    runs = suffix_dedup._repeated_runs(segments, np.ones(len(segments), np.int64), 200)
+    assert {(n, i) for n, first, count in runs.tolist() for i in range(first, first + count)} == expected
+
+
 def test_scores_sum_to_one_and_count_exactly(docs, empty):
     found = {r.doc_id: r for r in backoff_lm.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
     tokens = [((r.text or "").encode().lower().split() + [None], r.doc_id) for r in docs.collect()]
