@@ -8,13 +8,13 @@ probabilities in proportion to it.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlapse.llm.shards import saved
 
-OTHER = "other"
-SMALLEST = 0.005  # values with a smaller share of the tokens are treated as one
+OTHER = "other"  # names the target that values without one of their own share
 FLATTEN = 0.7  # default targets are counted shares to this power
 TOPICS = {"table": r" \| ", "legal": r"(?i)licen[sc]|copyright", "contact": r"@[\w.]+\w"}
 
@@ -24,24 +24,26 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in topics.items()), F.lit("general"))
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 500, close: float = 1e-9) -> np.ndarray:
-    """Scale a table of counts so that its shares along each axis are the ``targets``.
+def rake(
+    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], keep: float, rounds: int = 500, close: float = 1e-9,
+) -> np.ndarray:
+    """Scale the counts of combinations so that their shares in each marginal are the ``targets``.
 
-    Targets of values without any tokens are spread over the others. No share exceeds what its tokens can fill in a
-    sample of the part ``keep`` of all tokens; where that binds, the marginals come as close as the rounds bring them.
+    ``groups`` has, for each marginal, the place of every combination's value in that marginal's targets. Targets of
+    values without any tokens are spread over the others. No share exceeds what its tokens can fill in a sample of the
+    part ``keep`` of all tokens; where that binds, the marginals come as close as the rounds bring them.
     """
     counted = tokens / tokens.sum()
     fitted = counted
-    axes = range(tokens.ndim)
     for _ in range(rounds):
         before = fitted
-        for axis, target in zip(axes, targets):
-            margin = fitted.sum(axis=tuple(a for a in axes if a != axis), keepdims=True)
-            wanted = np.where(margin.ravel() > 0, target, 0)
-            wanted = (wanted / wanted.sum()).reshape(margin.shape)
-            fitted = fitted * np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)
+        for group, target in zip(groups, targets):
+            margin = np.bincount(group, fitted, len(target))
+            wanted = np.where(margin > 0, target, 0)
+            wanted = wanted / wanted.sum()
+            fitted = fitted * np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)[group]
         fitted = np.minimum(fitted, counted / keep)
-        if np.abs(fitted - before).max() < close:
+        if np.abs(fitted - before).sum() < close:
             break
     return fitted
 
@@ -53,49 +55,38 @@ def mix(
     """The sampled rows of ``docs`` with all their columns, and _tokens (words), _weight and _probability.
 
     ``columns`` names the marginals and says how to compute them; a null is a value like others. ``targets`` may give
-    the wanted shares of a marginal; without, they are the counted shares, flattened so that large values lose and
-    small ones gain. About the part ``keep`` of the tokens stays, or less if the targets ask for more than there is. A document's fate depends on its key and ``seed``; repeated
-    rows share it. Rows without words have weight in no marginal and are dropped. An empty table gives no rows.
+    the wanted shares of a marginal, where values not named share the target ``other``; without, every value has its
+    counted share as target, flattened so that large values lose and small ones gain. About the part ``keep`` of the
+    tokens stays, or less if the targets ask for more than there is. A document's fate depends on its key and ``seed``;
+    repeated rows share it. Rows without words have weight in no marginal and are dropped. An empty table gives no rows.
+    The combinations that occur, not the documents, are raked in the driver's memory.
     """
-    targets = dict(targets or {})
+    targets = targets or {}
     tokens = F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"\S+")), F.lit(0)).cast("long")
     names = {name: f"_{name}_group" for name in columns}
     grouped = {names[name]: F.coalesce(column.cast("string"), F.lit("")) for name, column in columns.items()}
     counted = docs.select(tokens.alias("_tokens"), *(c.alias(n) for n, c in grouped.items())).where("_tokens > 0")
     counted = saved(counted.groupBy(*names.values()).agg(F.sum("_tokens").alias("_tokens")))
 
-    # At most 1 / SMALLEST values of each marginal are told apart, which bounds the table that is raked.
-    kept: dict[str, list[str]] = {}
-    for name, group in names.items():
-        if name not in targets:
-            shares = counted.groupBy(group).agg(F.sum("_tokens").alias("n"))
-            whole = shares.agg(F.sum("n")).first()[0]
-            large = shares.where(F.col("n") >= SMALLEST * (whole or 1)).collect()
-            flat = {row[0]: (row[1] / whole) ** FLATTEN for row in large}
-            rest = 1 - sum(row[1] for row in large) / whole if whole else 0
-            targets[name] = flat | ({OTHER: rest ** FLATTEN} if rest > 1e-12 else {})
-        kept[name] = [value for value in targets[name] if value != OTHER] + [OTHER]
-
-    def folded(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({
-            group: F.when(F.col(group).isin(kept[name][:-1]), F.col(group)).otherwise(OTHER) for name, group in names.items()})
-
-    cells = folded(counted).groupBy(*names.values()).agg(F.sum("_tokens").alias("_tokens")).collect()
-    if not cells:
+    cells = counted.toArrow()
+    if not cells.num_rows:
         return docs.limit(0).select("*", tokens.alias("_tokens"), F.lit(0.0).alias("_weight"), F.lit(0.0).alias("_probability"))
-    places = [tuple(kept[name].index(cell[group]) for name, group in names.items()) for cell in cells]
-    table = np.zeros([len(values) for values in kept.values()])
-    for place, cell in zip(places, cells):
-        table[place] = cell["_tokens"]
-    fitted = rake(table, [np.array([targets[name].get(v, 0.0) for v in values]) for name, values in kept.items()], keep)
-    weights = np.divide(fitted, table / table.sum(), out=np.zeros_like(table), where=table > 0)
-    spark = docs.sparkSession
-    weighted = spark.createDataFrame(
-        [(*(cell[group] for group in names.values()), float(weights[place]), float(min(1.0, keep * weights[place])))
-         for place, cell in zip(places, cells)],
-        ", ".join(f"{group} string" for group in names.values()) + ", _weight double, _probability double")
-    rows = folded(docs.withColumns({"_tokens": tokens, **grouped})).where("_tokens > 0")
-    rows = rows.join(F.broadcast(weighted), list(names.values()))
+    table = cells["_tokens"].to_numpy().astype(np.float64)
+    groups, wanted = [], []
+    for name, group in names.items():
+        values = cells[group].combine_chunks().dictionary_encode()
+        place = values.indices.to_numpy()
+        if name in targets:
+            named = {value: n for n, value in enumerate(v for v in targets[name] if v != OTHER)}
+            place = np.array([named.get(value, len(named)) for value in values.dictionary.to_pylist()])[place]
+            wanted.append(np.array([targets[name][value] for value in named] + [targets[name].get(OTHER, 0.0)]))
+        else:
+            wanted.append((np.bincount(place, table) / table.sum()) ** FLATTEN)
+        groups.append(place)
+    weights = rake(table, groups, wanted, keep) / (table / table.sum())
+    weighted = docs.sparkSession.createDataFrame(cells.drop_columns("_tokens").append_column(
+        "_weight", pa.array(weights)).append_column("_probability", pa.array(np.minimum(1.0, keep * weights))))
+    rows = docs.withColumns({"_tokens": tokens, **grouped}).where("_tokens > 0").join(weighted, list(names.values()))
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     return rows.where(chance < F.col("_probability")).select(*docs.columns, "_tokens", "_weight", "_probability")
 

@@ -166,6 +166,19 @@ def test_mix_reaches_its_targets(spark, empty):
     assert mixing.mix(empty, columns).count() == 0
 
 
+def test_mix_flattens_many_small_sources(spark):
+    size = lambda i: 100 if i < 100 else 50 if i % 2 else 150
+    rows = [("x", i, "word " * size(i), "en", "hot" if i < 100 else f"small{i % 400}", 0) for i in range(2100)]
+    docs = spark.createDataFrame(rows * 10, DOCS).withColumn("doc_id", F.monotonically_increasing_id())
+    found = mixing.mix(docs, {"source": F.col("source")}, keep=0.1)
+    weight = {r.source: r.w for r in found.groupBy("source").agg(F.first("_weight").alias("w")).collect()}
+    tokens = {r.source: r.n for r in docs.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    whole = sum(tokens.values())
+    flat = {source: (n / whole) ** mixing.FLATTEN for source, n in tokens.items()}
+    assert len(weight) > 390 and weight["hot"] < 1
+    assert all(w == pytest.approx(flat[s] / sum(flat.values()) * whole / tokens[s]) for s, w in weight.items())
+
+
 def test_languages_of_unseen_words(spark, empty):
     draw = random.Random(1)
     parts = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "ung", "ver", "ein"]}  # two invented languages
