@@ -36,6 +36,17 @@ class WordIds(dict):
         super().__init__()
         self.encoder = Tokenizer.from_file(tokenizer)
         self.pairs = self.encoder.model
+        #: Tokens that the tokenizer finds in a text before it splits it into words.
+        self.added = [token.content.lower() for token in self.encoder.get_added_tokens_decoder().values()]
+
+    def of_text(self, text: str) -> bytes:
+        """The ids of a text: word by word, unless it may contain an added token."""
+        lower = text.lower()
+        if any(token in lower for token in self.added):
+            return array("I", self.encoder.encode(text, add_special_tokens=False).ids).tobytes()
+        # Python folds these letters by their context, the vocabulary does not.
+        words = text if "\u0130" in text or "\u03a3" in text else lower
+        return b"".join(map(self.__getitem__, words.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
@@ -66,12 +77,13 @@ def pack(
     """One row for each piece: key, start, length, ids_crc32, doc_tokens, sequence_id, offset and ``ids``.
 
     ``tokenizer`` is the path of a tokenizers file, on every worker: a byte-level BPE vocabulary that ignores case and
-    splits at white space and between letters, digits and punctuation. No special tokens are added but ``end`` after each document, so null and empty texts have one id. ``capacity`` is
-    a power of two. Every id is in one piece; a sequence's pieces follow each other without gaps. Repeated rows are
-    packed as often as they occur. Without ``with_ids`` the ids themselves are left out.
+    splits at white space and between letters, digits and punctuation. No special tokens are added but ``end`` after
+    each document, so null and empty texts have one id. Added tokens of the vocabulary that stand in a text get their
+    own ids. ``capacity`` is a power of two. Every id is in one piece; a sequence's pieces follow each other without
+    gaps. Repeated rows are packed as often as they occur. Without ``with_ids`` the ids themselves are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, last = _word_ids(tokenizer).__getitem__, np.array([end], "<u4").tobytes()
+        ids_of, last = _word_ids(tokenizer).of_text, np.array([end], "<u4").tobytes()
         classes: dict[int, list[tuple]] = {}
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
@@ -107,8 +119,7 @@ def pack(
 
         for batch in batches:
             for doc, content in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                words = _folded(content or "").replace("\n", " ").split(" ")
-                ids = np.frombuffer(b"".join(map(ids_of, words)) + last, "<u4")
+                ids = np.frombuffer(ids_of(content or "") + last, "<u4")
                 start, left, size = 0, len(ids), capacity
                 while left >= shortest:
                     while size > left:
@@ -141,11 +152,6 @@ def pack(
     return rows.mapInArrow(run, schema + ", ids array<int>" * with_ids).withColumnRenamed("id", key)
 
 
-def _folded(text: str) -> str:
-    """Lower case, as the vocabulary wants it, unless the text has letters that Python folds by their context."""
-    return text if "\u0130" in text or "\u03a3" in text else text.lower()
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 2,048 tokens; the vocabulary file lies in the folder TOKENIZER_DIR names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

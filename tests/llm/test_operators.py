@@ -109,8 +109,12 @@ def test_packing_is_an_exact_round_trip(docs, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encode = Tokenizer.from_file(path).encode
-    pieces = packing.pack(docs.dropDuplicates(["doc_id"]), path, capacity=256).toPandas()
-    for row in docs.dropDuplicates(["doc_id"]).collect():
+    # Invented texts that contain tokens the vocabulary adds.
+    marked = ["<|endoftext|>", "One two.<|endoftext|>Three, FOUR <|startoftext|> \u03a3\u0391\u03a3", "no <|ENDOFTEXT|> <|endoftext |>"]
+    docs = docs.dropDuplicates(["doc_id"]).union(
+        docs.sparkSession.createDataFrame([("x", 100 + i, text, "en", "web", 0) for i, text in enumerate(marked)], DOCS))
+    pieces = packing.pack(docs, path, capacity=256).toPandas()
+    for row in docs.collect():
         own = pieces[pieces.doc_id == row.doc_id].sort_values("start")
         assert [i for ids in own["ids"] for i in ids] == [*encode(row.text or "", add_special_tokens=False).ids, 1]
         assert all(zlib.crc32(np.array(ids, "<u4")) == crc for ids, crc in zip(own["ids"], own["ids_crc32"]))
