@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SAMPLE = 6_000  # labelled texts the model is fitted on, about
+SAMPLE = 6_000  # labelled texts the model is fitted on, about, besides those that rare languages add
+LEAST = 200  # texts of each language among them, about, or all it has
 LONGEST = 5  # characters of the longest n-grams
 CACHED = 500_000  # unseen words whose scores a task keeps
 WORD = re.compile(r"[^\W\d_]+")
@@ -28,15 +29,23 @@ def grams(word: str, n: int) -> list[str]:
     return [word[i:i + n] for i in range(len(word) - n + 1)]
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> dict:
+def fit(
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE, least: int = LEAST,
+) -> dict:
     """Log frequencies of words and n-grams for each language, from about ``sample`` labelled rows.
 
-    The rows are chosen by a hash of their key, and the model's size is bounded by theirs. Rows without a text or a
-    label are ignored. Words and n-grams that occur once are left to shorter n-grams.
+    Languages have their part of the sample, but about ``least`` rows each, or all their rows if they have fewer, so
+    every language in the table is learned. The rows are chosen by a hash of their key, and the model's size is bounded
+    by theirs. Rows without a text or a label are ignored. Words and n-grams that occur once are left to shorter
+    n-grams. What a language's rows do not have counts alike for all languages, however few rows they had.
     """
-    labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = sample / max(labelled.count(), 1)
-    chosen = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("label"),
+        F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
+    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    shares = docs.sparkSession.createDataFrame(
+        [(label, max(sample / sum(sizes.values()), least / size)) for label, size in sizes.items()], "label string, share double")
+    chosen = labelled.join(F.broadcast(shares), "label").where(F.col("draw") < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
@@ -55,7 +64,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
             "gram": pa.array([r[2] for r in rows], pa.string()), "times": pa.array(list(found.values()), pa.int64()),
         })
 
-    counts = chosen.select(F.col(text).cast("string"), F.col(lang).cast("string")).mapInArrow(
+    counts = chosen.select("text", "label").mapInArrow(
         count, "label string, n int, gram string, times long")
     counts = counts.groupBy("label", "n", "gram").agg(F.sum("times").alias("times")).where("times > 1").toPandas()
     labels = sorted(counts["label"].unique())
@@ -65,7 +74,9 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
         known = {gram: i for i, gram in enumerate(level["gram"].unique())}
         times = np.full((len(known), len(labels)), 0.5)
         times[level["gram"].map(known).to_numpy(int), level["label"].map(labels.index).to_numpy(int)] += level["times"]
-        model["levels"].append((known, np.log(times / times.sum(axis=0)).astype(np.float32)))
+        whole = times.sum(axis=0)
+        times = np.where(times > 0.5, times / whole, 0.5 / whole.max(initial=1))
+        model["levels"].append((known, np.log(times).astype(np.float32)))
     return model
 
 

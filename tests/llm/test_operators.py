@@ -197,6 +197,17 @@ def test_languages_of_unseen_words(spark, empty):
     assert language_id.identify(empty, language_id.fit(empty)).count() == 0
 
 
+def test_rare_languages_are_learned_and_attract_no_others(spark):
+    draw = random.Random(1)
+    parts = {"aa": ["ka", "to", "ri", "mu", "ne", "so"], "bb": ["sch", "ung", "ver", "ein"]}  # two invented languages
+    say = lambda lang, n: " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(n))
+    rows = [("x", i, say("bb" if i % 1000 == 7 else "aa", 60), "bb" if i % 1000 == 7 else "aa", None, 0) for i in range(4000)]
+    model = language_id.fit(spark.createDataFrame(rows, DOCS), sample=100, least=50)
+    new = spark.createDataFrame([("x", i, say("bb" if i % 2 else "aa", 1 + i % 5), None, None, 0) for i in range(200)], DOCS)
+    found = language_id.identify(new, model).collect()
+    assert all(r.lang_pred == ("bb" if r.doc_id % 2 else "aa") for r in found)
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FRAME", 3000)
     html = [None, "", "é" * 600, "é" * 600, "é" * 600, "short", "short", "<p>\r\n\r\n</p>" * 500]
