@@ -1,14 +1,16 @@
-"""Language-model scores of documents from a weighted backoff automaton over word pairs.
+"""Language-model scores of documents from a weighted backoff automaton over word triples.
 
-The model is learned from part of the documents and scores all of them. Its states are the words seen in
-training and one empty state. From a word's state, each pair seen in training is an arc to the next word's
-state; every other word takes the failure arc to the empty state, which has an arc for each word. Weights are
+The model is learned from part of the documents and scores all of them. Its states are the word pairs and the words
+seen in training and one empty state. From a pair's state, each triple seen in training is an arc to the state of its
+last two words; every other word takes the failure arc to the state of the pair's second word. From there each pair
+seen in training is an arc, and the failure arc leads to the empty state, which has an arc for each word. Weights are
 log10 probabilities, interpolated so that they sum to one over all next words:
 
+    p(w | g h) = share * count(g h w) / count(g h) + (1 - share) * p(w | h)
     p(w | h) = share * count(h w) / count(h) + (1 - share) * p(w)      p(w) = (count(w) + 0.1) / (N + 0.1 (V + 1))
 
-No task holds the whole automaton. Each shard of documents fetches the counts of its own words and pairs, which
-are exactly the arcs its texts can take, and walks its texts from left to right over them.
+No task holds the whole automaton. Each shard of documents fetches the counts of its own words, pairs and triples, which are
+exactly the arcs its texts can take, and walks its texts from left to right over them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from memberlapse.llm.shards import packed, range_bits, text_of, with_totals
 from memberlapse.llm.words import MIX, mixed, word_hashes
 
 END = np.uint64(0x1B873593CC9E2D51)  # the token that ends every text and stands before its first word
-PAIR = np.uint64(1 << 63)  # set in the keys of pairs, clear in those of words
+PAIR = np.uint64(1 << 63)  # set in the keys of pairs and triples, clear in those of words
 ADDED = 0.1
 SHARE = 0.25
 
@@ -55,8 +57,10 @@ def score_texts(
         words, counts = tokens(shard)
         before = np.concatenate([words[-1:], words[:-1]])  # the end token stands before each first word
         pairs = mixed(before * MIX + words) | PAIR
+        later = _later(counts)
+        triples = mixed(pairs[later - 1] * MIX + words[later]) | PAIR
         learned = ~np.repeat(np.array(shard["flags"], bool), counts)
-        return np.concatenate([words, pairs]), np.concatenate([learned, learned]), counts
+        return np.concatenate([words, pairs, triples]), np.concatenate([learned, learned, learned[later]]), counts
 
     # The number of distinct training words, one range of keys at a time.
     bits = range_bits(shards)
@@ -85,14 +89,17 @@ def score_texts(
     floor = total + ADDED * (types + 1)
 
     def walk(shard: dict, totals: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """One pass over the texts: the state is the word before, if training had it."""
+        """One pass over the texts: the state is the two words before, or the last of them, if training had them."""
         n = int(counts.sum())
-        word, pair = totals[:n].astype(np.float64), totals[n:].astype(np.float64)
+        word, pair, triple = np.split(totals.astype(np.float64), [n, 2 * n])
         single = (word + ADDED) / floor
         ends = np.cumsum(counts)
         state = np.concatenate([word[-1:], word[:-1]])  # how often the state before each token was seen
         failure = np.where(state > 0, 1 - share, 1.0)
         arc = failure * single + share * pair / np.maximum(state, 1)
+        later = _later(counts)  # a text's first token has only the end token before it
+        state = pair[later - 1]
+        arc[later] = np.where(state > 0, 1 - share, 1.0) * arc[later] + share * triple / np.maximum(state, 1)
         base = np.add.reduceat(np.log10(single), ends - counts)
         return pa.table({
             "id": pa.array(shard["ids"], pa.int64()), "held_out": pa.array(shard["flags"], pa.bool_()),
@@ -108,6 +115,13 @@ def score_texts(
     return scored.withColumnRenamed("id", key)
 
 
+def _later(counts: np.ndarray) -> np.ndarray:
+    """Places of all tokens but the first of each text."""
+    first = np.zeros(int(counts.sum()), bool)
+    first[np.cumsum(counts) - counts] = True
+    return np.flatnonzero(~first)
+
+
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents by a model of nine tenths of them, chosen by a checksum of the document number."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -103,6 +103,25 @@ def test_scores_sum_to_one_and_count_exactly(docs, empty):
     assert backoff_lm.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_scores_follow_the_two_words_before(docs):
+    found = {r.doc_id: r.score for r in backoff_lm.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
+    texts = [([None] + (r.text or "").encode().lower().split() + [None], r.doc_id) for r in docs.collect()]
+    count = [collections.Counter(tuple(t[j:j + n]) for t, i in texts if i % 5 for j in range(n == 1, len(t) - n + 1)) for n in (1, 2, 3)]
+    floor = sum(count[0].values()) + 0.1 * (len(count[0]) + 1)
+
+    def chance(word, *before):
+        if not before:
+            return (count[0][word,] + 0.1) / floor
+        seen, less = count[len(before) - 1][before], chance(word, *before[1:])
+        return 0.25 * count[len(before)][*before, word] / seen + 0.75 * less if seen else less
+
+    for text, i in texts:
+        assert found[i] == pytest.approx(sum(np.log10(chance(text[j], *text[max(0, j - 2):j])) for j in range(1, len(text))))
+    for before in list(count[1])[:50]:
+        if before[1] is not None:
+            assert sum(chance(word, *before) for word, in count[0]) + 0.75**2 * 0.1 / floor == pytest.approx(1)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
 def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
