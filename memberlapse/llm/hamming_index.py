@@ -69,6 +69,7 @@ def nearest(
             size = codes.shape[1]
             near = int(radius * size)
             parts = [slice(at, min(at + PART, size)) for at in range(0, size, PART)]
+            repeated = len(np.unique(ids)) < len(ids)
             index = [np.unique(codes[:, part], axis=0, return_inverse=True) for part in parts]
             for i in range(len(q)):
                 found = np.zeros(len(x), bool)
@@ -77,10 +78,13 @@ def nearest(
                 found[found] = (codes[found] != wanted[i]).sum(axis=1) <= near
                 other = ids != own[i]
                 at = np.flatnonzero(found & other)
-                if len(at) < k:
+                if (len(np.unique(ids[at])) if repeated else len(at)) < k:
                     at = np.flatnonzero(other)
                 score = x[at] @ q[i]
-                best = np.lexsort((ids[at], -score))[:2 * k]
+                best = np.lexsort((ids[at], -score))
+                if repeated:  # the best row of each key
+                    best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])]
+                best = best[:2 * k]
                 out.append((np.full(len(best), own[i]), ids[at][best], score[best]))
         query, neighbour, score = (np.concatenate(column) for column in zip(*out))
         return pa.table({"query_id": query, "vec_id": neighbour, "score": score})

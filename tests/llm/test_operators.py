@@ -178,6 +178,12 @@ def test_index_recalls_nearest_vectors(vectors):
     assert hamming_index.nearest(frame.limit(0), F.lit(True), vector="v").count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [1.0, 0.01])] * 30, *((i, [1.0, 0.01 * i]) for i in range(2, 9))]
+    found = hamming_index.nearest(spark.createDataFrame(rows, "vec_id long, v array<double>"), F.col("vec_id") == 0, vector="v")
+    assert [(r.rank, r.vec_id) for r in found.orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rows = [("x", i, "word " * 10, "en" if i % 4 else "de", "big" if i % 3 else None, 0) for i in range(6000)]
     docs = spark.createDataFrame([*rows, ("x", 6001, None, "en", "big", 0)], DOCS)
