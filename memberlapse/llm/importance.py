@@ -23,7 +23,7 @@ from memberlapse.operators.metrics import running_sums
 
 BUCKETS = 10_000
 SCALE = 1000  # scores are whole numbers of thousandths
-PIECE = 1 << 20  # bytes of a text split into words at a time
+PIECE = 1 << 17  # bytes of a text split into words at a time
 CUTS = 31  # thresholds that one count job tries
 LAST = 2**63 - 1
 
@@ -51,7 +51,8 @@ def features(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
-    return (text.as_py() or b"" for text in batch.column("text"))
+    yield from (text.as_py() or b"" for text in batch.column("text"))
+    pa.default_memory_pool().release_unused()  # what earlier batches have left
 
 
 def bucket_counts(texts: DataFrame, text: str = "text") -> np.ndarray:

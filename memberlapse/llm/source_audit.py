@@ -23,7 +23,7 @@ from memberlapse.llm.shards import saved
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII but letters
 LEAST_DOCUMENTS = 10
 TOP = 10
-PIECE = 8 << 20  # bytes of text split at a time
+PIECE = 4 << 20  # bytes of text split at a time
 CELLS = 1 << 20  # of a block of terms by sources
 
 
