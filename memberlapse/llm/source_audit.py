@@ -24,6 +24,7 @@ BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII but letters
 LEAST_DOCUMENTS = 10
 TOP = 10
 PIECE = 4 << 20  # bytes of text split at a time
+SHARD_TERMS = 20_000
 CELLS = 1 << 20  # of a block of terms by sources
 
 
@@ -89,9 +90,9 @@ def divergences(
     counts = saved(term_counts(docs, text, lang, source))
     kept = counts.where("term != ''").groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"), F.collect_list("source").alias("sources"), F.collect_list("n").alias("counts"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = saved(kept.where(F.col("documents") >= least_documents).drop("documents")
-                 .withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int")))
+    kept = saved(kept.where(F.col("documents") >= least_documents).drop("documents"))
+    shards = 1 + kept.count() // SHARD_TERMS
+    kept = kept.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int"))
 
     used = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("_one")).groupBy(
         "lang", F.col("_one.sources").alias("source")).agg(F.sum("_one.counts").alias("n"))

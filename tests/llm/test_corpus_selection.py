@@ -106,6 +106,7 @@ def test_chat_examples_are_an_exact_round_trip(spark):
 def test_source_audit_matches_whole_numbers(spark, docs, monkeypatch):
     monkeypatch.setattr(source_audit, "PIECE", 500)
     monkeypatch.setattr(source_audit, "CELLS", 20)
+    monkeypatch.setattr(source_audit, "SHARD_TERMS", 50)
     counts, seen, groups = collections.defaultdict(collections.Counter), collections.Counter(), set()
     for r in docs.collect():
         lang, source = r.lang or "", r.source or ""
