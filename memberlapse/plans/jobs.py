@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlapse.operators import dataset as D
+from memberlapse.operators import explain
 from memberlapse.operators import metrics as M
 from memberlapse.operators import models as ML
 from memberlapse.operators import preprocess as P
 from memberlapse.plans.features import (
     FEATURE_COLUMNS,
+    FEATURE_SCHEMA,
     HOLDOUT_WINDOW,
     build_features,
     keep_latest,
@@ -264,3 +266,17 @@ def score_cohort(spark: SparkSession, source, window=HOLDOUT_WINDOW, seed: int =
     M.score_histogram(report).where(F.col("label").isNull()).coalesce(1).write.mode("overwrite").parquet(
         join_path(root, "scoring_reports", run_id, "score_histogram"))
     return result
+
+
+def explain_scores(spark: SparkSession, source, window=HOLDOUT_WINDOW, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much each model input raises or lowers each member's score, so that outreach knows why a member is at risk.
+
+    One row per member of the scored cohort and input column. Contributions are on the log-odds scale and relative to
+    the training rows: with ``baseline`` they add up to the log-odds of the member's prediction.
+    """
+    model, spec = load_model(spark, source, "boosted_trees", seed)
+    inputs = [FEATURE_SCHEMA[n] for n, r in spec if r]
+    trained = runs.read_training_table(spark, model_root(spark, source, "boosted_trees", seed), "features",
+                                       model_id_for("boosted_trees", seed), T.StructType(inputs))
+    rows = scoring_rows(spark, source, window).select("member_id", *[f.name for f in inputs])
+    return explain.explain(model, rows, trained.where(F.col("result_set") == "train"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlapse.operators import dataset as D
+from memberlapse.operators import drift
 from memberlapse.operators import preprocess as P
-from memberlapse.plans.features import TRAINING_WINDOWS, build_training_set
+from memberlapse.plans.features import HOLDOUT_WINDOW, TRAINING_WINDOWS, backfill_feature_windows, build_training_set
 from memberlapse.sources.store import workspace
 
 DEFAULT_SEED = 42
@@ -94,3 +95,9 @@ def design_matrix(spark: SparkSession, source) -> DataFrame:
 def token_counts(spark: SparkSession, source) -> DataFrame:
     """Whitespace-token counts of provider names against their sorted token vocabulary."""
     return P.provider_token_counts(spark, source)
+
+
+def feature_drift(spark: SparkSession, source) -> DataFrame:
+    """Whether the model inputs of the cohort to be scored still look like those of the two training windows."""
+    rows = backfill_feature_windows(spark, source)
+    return drift.feature_drift(rows, F.col("window_stop") == F.lit(HOLDOUT_WINDOW[1]).cast("date"), P.DEFAULT_SPEC)
