@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -233,6 +233,8 @@ def slot_names(spark, model: PipelineModel) -> DataFrame:
     """(slot_index, name) of every slot of the one-hot encoding, from the saved model alone."""
     columns = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
     names = [c.removeprefix("_x_") for c in columns if c.startswith("_x_")]
+    names += [f"{s.getInputCol().removeprefix('_t_')}_{token}" for s in model.stages
+              if isinstance(s, CountVectorizerModel) for token in s.vocabulary]
     names += [f"{s.getInputCol().removeprefix('_c_')}_{label}" for s in model.stages
               if isinstance(s, StringIndexerModel) for label in s.labels]
     return spark.createDataFrame(list(enumerate(names)), "slot_index int, name string")

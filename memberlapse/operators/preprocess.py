@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from memberlapse.operators.dictionary import look_up
 from memberlapse.operators.metrics import exact_quantiles, running_sums
 
 MISSING_CATEGORY = "missing_value"
@@ -191,35 +192,35 @@ def collect_categories(categories: DataFrame, cols: list[str]) -> dict[str, list
     return out
 
 
-def encoded_feature_names(categories: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """(slot_index, name, role) of every encoded slot: numeric slots, then one-hot slots."""
-    spark = categories.sparkSession
-    numeric = [(i, c, "interval") for i, c in enumerate(spec.interval)]
-    numeric += [(len(spec.interval) + i, c, "count") for i, c in enumerate(spec.count)]
-    head = spark.createDataFrame(numeric, "slot_index int, name string, role string")
-    base = len(numeric)
-    order = _column_names(spark, spec.nominal)
+def category_slots(categories: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """(column_name, category, slot_index): the place of every category in the encoded vector."""
+    order = _column_names(categories.sparkSession, spec.nominal)
     sizes = categories.groupBy("column_name").agg(F.count(F.lit(1)).alias("_size"))
     # the offsets table has one row per nominal column
     offsets = (order.join(sizes, "column_name", "left").fillna(0, ["_size"])
                .select("column_name", "position", "_size"))
     offsets = running_sums(offsets, [], [F.col("position").asc()], {"_end": "_size"})
+    base = len(spec.interval + spec.count)
     offsets = offsets.select("column_name", (F.col("_end") - F.col("_size") + base).alias("_offset"))
-    onehot = (categories.join(offsets, "column_name")
-              .select((F.col("_offset") + F.col("slot")).cast("int").alias("slot_index"),
-                      F.concat_ws("_", "column_name", "category").alias("name"),
-                      F.lit("nominal").alias("role")))
-    return head.unionByName(onehot)
+    return categories.join(F.broadcast(offsets), "column_name").select(
+        "column_name", "category", (F.col("_offset") + F.col("slot")).cast("int").alias("slot_index"))
+
+
+def encoded_feature_names(categories: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """(slot_index, name, role) of every encoded slot: numeric slots, then one-hot slots."""
+    numeric = [(c, "interval") for c in spec.interval] + [(c, "count") for c in spec.count]
+    head = categories.sparkSession.createDataFrame([(i, *c) for i, c in enumerate(numeric)], "slot_index int, name string, role string")
+    return head.unionByName(category_slots(categories, spec).select(
+        "slot_index", F.concat_ws("_", "column_name", "category").alias("name"), F.lit("nominal").alias("role")))
 
 
 def design_matrix(df: DataFrame, medians: dict[str, float], categories: DataFrame,
                   spec: Spec = DEFAULT_SPEC, key: str = "features_id") -> DataFrame:
     """Long-form encoded rows (key, slot_index, value) for every non-zero slot.
 
-    Numeric slots are the filled values; a nominal value joins its category's
-    slot, so a category unseen when fitting gives no entry.
+    Numeric slots are the filled values; a nominal value is looked up among the
+    fitted categories, so a category unseen when fitting gives no entry.
     """
-    names = encoded_feature_names(categories, spec)
     numeric_cols = spec.interval + spec.count
     numeric = filled_numeric(df, medians, spec, keep=[key])
     numeric_slots = {c: i for i, c in enumerate(numeric_cols)}
@@ -229,12 +230,8 @@ def design_matrix(df: DataFrame, medians: dict[str, float], categories: DataFram
                 .select(key, slot_of[F.col("column_name")].cast("int").alias("slot_index"), "value"))
     nominal = df.select(F.col(key), *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING_CATEGORY)).alias(c)
                                       for c in spec.nominal])
-    slots = (names.where(F.col("role") == "nominal")
-             .join(categories.select("column_name", "category",
-                                     F.concat_ws("_", "column_name", "category").alias("name")), "name")
-             .select("column_name", "category", "slot_index"))
-    nom_long = (nominal.unpivot([key], spec.nominal, "column_name", "category")
-                .join(slots, ["column_name", "category"])
+    nom_long = (look_up(nominal.unpivot([key], spec.nominal, "column_name", "category"),
+                        category_slots(categories, spec), ["column_name", "category"])
                 .select(key, "slot_index", F.lit(1.0).alias("value")))
     return num_long.unionByName(nom_long)
 
@@ -327,8 +324,7 @@ def token_vocabulary(df: DataFrame, col: str) -> DataFrame:
 def token_counts(df: DataFrame, key: str, col: str) -> DataFrame:
     """(key, token, token_index, count) for each token present in each row's text."""
     counts = _tokens(df, key, col).groupBy(key, "token").agg(F.count(F.lit(1)).alias("count"))
-    return (counts.join(token_vocabulary(df, col), "token")
-            .select(key, "token", "token_index", "count"))
+    return look_up(counts, token_vocabulary(df, col), ["token"]).select(key, "token", "token_index", "count")
 
 
 def provider_token_counts(spark: SparkSession, source) -> DataFrame:
