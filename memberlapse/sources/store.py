@@ -19,6 +19,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,27 +47,38 @@ def _address(folder: str) -> str:
     return folder if "://" in folder else os.path.abspath(folder)
 
 
+def _parts(source) -> tuple[str | None, dict[str, DataFrame]]:
+    """The folder of a table source, and the frames given in place of its tables."""
+    if isinstance(source, str):
+        return source, {}
+    return getattr(source, "root", None), dict(getattr(source, "given", source))
+
+
 def dataset_key(source) -> str:
-    """A short stable name for a table source, used to keep outputs of different sources apart.
+    """A short stable name for where tables come from, used to keep outputs of different sources apart."""
+    root, given = _parts(source)
+    return hashlib.sha1(f"{_address(root) if root else ''}+{sorted(given)}".encode()).hexdigest()[:12]
 
-    A folder is named by its absolute path; given frames by their table names and plans.
-    """
-    if isinstance(source, str):
-        text = _address(source)
-    else:
-        root = getattr(source, "root", None)
-        text = _address(root) if root else ",".join(f"{name}={source[name].semanticHash()}" for name in sorted(source))
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+_SEEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def data_version(spark: SparkSession, source) -> str:
-    """A name for what the source's files hold now, from their paths, lengths and times; given frames have none."""
-    root = source if isinstance(source, str) else getattr(source, "root", None)
-    if not root:
-        return "given"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
-    return f"{found['n']}-{(found['h'] or 0) & (1 << 64) - 1:016x}"
+    """A name for what the source holds now.
+
+    It is the version that the caller has given to the tables, if any. Files are told by their paths, lengths and
+    times. A given frame can't be told from its plan, which stays the same when other data is written, so each
+    DataFrame object has a version of its own.
+    """
+    named = getattr(source, "version", None)
+    if named:
+        return hashlib.sha1(named.encode()).hexdigest()[:16]
+    root, given = _parts(source)
+    found = [f"{name}={_SEEN.setdefault(frame, uuid.uuid4().hex)}" for name, frame in sorted(given.items())]
+    if root:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        found += map(str, files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    return hashlib.sha1(",".join(found).encode()).hexdigest()[:16]
 
 
 def join_path(root: str, *parts: str) -> str:

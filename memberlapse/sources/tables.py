@@ -111,13 +111,19 @@ class Tables(Mapping[str, DataFrame]):
     Either scans ``<root>/<name>.parquet`` on first use, or wraps frames
     that the caller already has (``Tables.of(...)``), for example tables from
     a metastore or a JDBC source.
+
+    Jobs reuse stored models and windows only for the same data. Files tell
+    what they hold; for given frames ``as_version`` names it. Without a name,
+    results are reused for the same DataFrame objects alone.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, version: str | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.given: dict[str, DataFrame] = dict(frames or {})
+        self.version = version
+        self._frames = dict(self.given)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -141,9 +147,11 @@ class Tables(Mapping[str, DataFrame]):
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables replaced, e.g. by filtered or cached frames."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, {**self.given, **frames})
+
+    def as_version(self, version: str) -> "Tables":
+        """The same tables under a name for what they hold, which finds results stored for that name."""
+        return Tables(self.spark, self.root, self.given, version)
 
 
 def load_tables(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> Tables:

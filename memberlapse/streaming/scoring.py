@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlapse.operators.models import positive_probability
 from memberlapse.plans.features import FEATURE_SCHEMA, HOLDOUT_WINDOW, build_features, with_row_id
-from memberlapse.sources.store import dataset_key, join_path, workspace
+from memberlapse.sources.store import join_path
 
 
 def start_scoring_stream(spark: SparkSession, model: PipelineModel, input_path: str, output_path: str,
@@ -58,12 +58,12 @@ def read_stream_scores(spark: SparkSession, output_path: str) -> DataFrame:
 def score_feature_stream(spark: SparkSession, source, window=HOLDOUT_WINDOW, seed: int = 42,
                          model_type: str = "boosted_trees", state_path: str | None = None) -> DataFrame:
     """Write a window's feature rows as input files, score them as a stream, return all scores."""
-    from memberlapse.plans.jobs import load_model
+    from memberlapse.plans.jobs import load_model, model_root
 
     model, _ = load_model(spark, source, model_type, seed)
     start, stop = window
-    root = state_path or join_path(workspace(spark), "streams", "scoring", dataset_key(source),
-                                   f"{model_type}-seed{seed}", str(stop))
+    # Beside the model, whose folder is another one for other data: each has scores of its own.
+    root = state_path or join_path(model_root(spark, source, model_type, seed), "streams", f"{start}_{stop}")
     input_path = join_path(root, "input")
     if not _committed(spark, input_path):
         # Written once: files already read by the stream are never replaced.

@@ -78,6 +78,36 @@ def test_claim_stream_restart_matches_batch(spark, history, tmp_path):
     assert spark_rows(batch) == spark_rows(current_rollup(spark, state))
 
 
+def test_current_rollup_reads_a_snapshot_and_the_batches_since(spark, history, tmp_path):
+    lines_path, state = str(tmp_path / "lines"), str(tmp_path / "state")
+    for i in range(len(LINES)):
+        _write(spark, LINES[i:i + 1], lines_path)
+    run = lambda: start_claim_rollup_stream(spark, lines_path, history, WINDOW, state, max_files_per_trigger=1,
+                                            generation=3).awaitTermination()
+    run()
+    found = current_rollup(spark, state)
+    assert sum("/updates/" in f for f in found.inputFiles()) <= 2 and any("/snapshots/2/" in f for f in found.inputFiles())
+    once = str(tmp_path / "once")
+    start_claim_rollup_stream(spark, lines_path, history, WINDOW, once).awaitTermination()
+    assert spark_rows(found) == spark_rows(current_rollup(spark, once))
+    _write(spark, LINES[3:4], lines_path)  # a restart goes on in the same generation
+    run()
+    changed = {r["member_id"]: r["denied_amt"] for r in current_rollup(spark, state).collect()}
+    assert changed["A"] == D("200.00") and current_rollup(spark, str(tmp_path / "never")).count() == 0
+
+
+def test_other_rules_get_their_own_claim_stream(spark, sf001):
+    from memberlapse.operators.cohort import EligibilityRules
+    from memberlapse.operators.rollups import denied_claims
+    from memberlapse.streaming.claims import claim_rollup_stream
+
+    every = claim_rollup_stream(spark, sf001)
+    some = EligibilityRules(product_type_codes=(7,))
+    found = claim_rollup_stream(spark, sf001, rules=some).where("denied_count is not null")
+    assert spark_rows(found.select("member_id", "denied_count", "denied_amt")) == spark_rows(denied_claims(spark, sf001, rules=some))
+    assert 0 < found.count() < every.count()
+
+
 def test_scoring_stream_scores_each_row_once(spark, tmp_path):
     from memberlapse.operators import dataset as Dset
     from memberlapse.operators import models as ML
