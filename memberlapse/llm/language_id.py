@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNKNOWN = "und"
 SAMPLE = 6_000  # labelled texts the model is fitted on, about, besides those that rare languages add
@@ -84,7 +85,8 @@ def identify(docs: DataFrame, model: dict, key: str = "doc_id", text: str = "tex
     """For each row: key, lang_pred and score, the predicted language's probability among those learned.
 
     Only the text is read. Null texts and texts without a letter are ``und`` with score 0, as is everything if the
-    model has learned no language. Repeated rows get equal answers; ties go to the first label in order.
+    model has learned no language. Repeated rows get equal answers; ties go to the first label in order. The key may have
+    any type; a struct carries other columns along.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -100,7 +102,7 @@ def identify(docs: DataFrame, model: dict, key: str = "doc_id", text: str = "tex
 
         def judge(content: str | None) -> tuple[str, float]:
             found = WORD.findall(content.lower()) if content else []
-            if not found or not labels:
+            if not labels or not any(c.isalpha() for word in found for c in word):  # signs like 2 above the line are no letters
                 return UNKNOWN, 0.0
             total = np.zeros(len(labels))
             places = list(map(words.get, found))
@@ -124,8 +126,8 @@ def identify(docs: DataFrame, model: dict, key: str = "doc_id", text: str = "tex
             })
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", key)
+    schema = T.StructType([rows.schema["id"]]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(predict, schema).withColumnRenamed("id", key)
 
 
 def tested(key: str = "doc_id") -> Column:

@@ -40,12 +40,12 @@ class WordIds(dict):
         self.added = [token.content.lower() for token in self.encoder.get_added_tokens_decoder().values()]
 
     def of_text(self, text: str) -> bytes:
-        """The ids of a text: word by word, unless it may contain an added token."""
+        """The ids of a text: word by word, unless it may contain an added token or a letter that folds to two."""
         lower = text.lower()
-        if any(token in lower for token in self.added):
+        if "\u0130" in text or any(token in lower for token in self.added):
             return array("I", self.encoder.encode(text, add_special_tokens=False).ids).tobytes()
-        # Python folds these letters by their context, the vocabulary does not.
-        words = text if "\u0130" in text or "\u03a3" in text else lower
+        # Python folds sigma by its context, the vocabulary does not.
+        words = text if "\u03a3" in text else lower
         return b"".join(map(self.__getitem__, words.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:

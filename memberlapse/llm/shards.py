@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlapse.llm.words import narrowed, sorted_order, widened
 from memberlapse.sources.store import workspace
@@ -34,20 +35,30 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def packed(docs: DataFrame, key: str, text: str, flag: Column | None = None, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Rows of ``docs`` in shards of about ``shard_bytes`` of text (one longer text makes a longer shard)."""
+def packed(
+    docs: DataFrame, key: str, text: str, flag: Column | None = None, shard_bytes: int = SHARD_BYTES, keep: Column | None = None,
+) -> DataFrame:
+    """Rows of ``docs`` in shards of about ``shard_bytes`` of text (one longer text makes a longer shard).
+
+    With ``keep`` each shard also has that column's values, as ``kept``: a way for other columns to travel with the texts.
+    """
     rows = docs.select(
         F.col(key).cast("long").alias("id"),
         F.col(text).cast("string").cast("binary").alias("text"),
         (F.lit(False) if flag is None else flag).alias("flag"),
+        *([] if keep is None else [keep.alias("kept")]),
     )
+    schema = T.StructType.fromDDL(SHARD_SCHEMA)
+    if keep is not None:
+        schema = schema.add("kept", T.ArrayType(rows.schema["kept"].dataType))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        ids, flags, texts, held = [], [], [], 0
+        ids, flags, texts, others, held = [], [], [], [], 0
 
-        def shard() -> pa.RecordBatch:
+        def shard(kinds: pa.Schema) -> pa.RecordBatch:
             raw = b"".join(t for t in texts if t)
+            more = {"kept": pa.array([others], pa.list_(kinds.field("kept").type))} if "kept" in kinds.names else {}
             return pa.record_batch({
                 "shard": pa.array([number], pa.int64()),
                 "ids": pa.array([ids], pa.list_(pa.int64())),
@@ -55,22 +66,24 @@ def packed(docs: DataFrame, key: str, text: str, flag: Column | None = None, sha
                 "sizes": pa.array([[None if t is None else len(t) for t in texts]], pa.list_(pa.int32())),
                 "raw": pa.array([len(raw)], pa.int64()),
                 "text": pa.array([pa.compress(raw, codec="zstd", asbytes=True)], pa.binary()),
+                **more,
             })
 
         for batch in batches:
-            for i, t, f in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for i, t, f, *other in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 ids.append(i)
                 texts.append(t)
                 flags.append(f)
+                others += other
                 held += len(t or b"")
                 if held >= shard_bytes:
-                    yield shard()
+                    yield shard(batch.schema)
                     number += 1
-                    ids, flags, texts, held = [], [], [], 0
+                    ids, flags, texts, others, held = [], [], [], [], 0
         if ids:
-            yield shard()
+            yield shard(batch.schema)
 
-    return saved(rows.mapInArrow(pack, SHARD_SCHEMA))
+    return saved(rows.mapInArrow(pack, schema))
 
 
 def text_of(shard: dict) -> bytes:

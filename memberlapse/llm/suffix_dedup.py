@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlapse.llm.shards import packed, range_bits, text_of, with_totals
 from memberlapse.llm.words import BACK, PIECE, STEP, byte_values, mixed, pieces, powers, sorted_order
@@ -24,15 +25,19 @@ PLACE = np.uint64(20)  # bits for a place within a piece of text
 END = 0xFF  # ends a segment; never part of UTF-8
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, columns: list[str] | None = None,
+) -> DataFrame:
     """For each row: key, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay (binary).
 
+    With ``columns`` each row also has these columns of ``docs``, in the struct ``row``.
+
     Removes every byte covered by a string of ``length`` bytes that also starts anywhere else in the table, in
     the same text included. Texts are UTF-8 bytes; strings do not cross texts and are judged on the input.
     Null and empty texts give no bytes. Repeated rows repeat each other's passages, so both lose them. A cut can
     fall inside a multi-byte character.
     """
-    shards = packed(docs.select(key, text), key, text)
+    shards = packed(docs, key, text, keep=None if columns is None else F.struct(*columns))
     bits = range_bits(shards)
 
     def read(shard: dict) -> tuple:
@@ -104,14 +109,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             out["n_spans"].append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
             out["kept"].append(data[at:at + (size or 0)][~own].tobytes())
             at += size or 0
+        row = {} if columns is None else {"row": shards["kept"].combine_chunks().flatten()}
         return pa.table({
             "id": pa.array(shard["ids"], pa.int64()), "n_bytes": pa.array([s or 0 for s in shard["sizes"]], pa.int64()),
             "n_removed": pa.array(out["n_removed"], pa.int64()), "n_spans": pa.array(out["n_spans"], pa.int64()),
-            "kept": pa.array(out["kept"], pa.binary()),
+            "kept": pa.array(out["kept"], pa.binary()), **row,
         })
 
-    result = shards.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = T.StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if columns is not None:
+        schema = schema.add("row", shards.schema["kept"].dataType.elementType)
+    result = shards.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(cut, schema)
     return result.withColumnRenamed("id", key)
 
 

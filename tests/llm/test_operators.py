@@ -71,6 +71,9 @@ def test_repeated_strings_are_cut(docs, empty, monkeypatch, shard):
     found = suffix_dedup.remove_repeats(docs).collect()
     assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == expected
     assert sum(r.n_spans for r in found) > 3
+    whole = suffix_dedup.remove_repeats(docs, columns=docs.columns)
+    assert collections.Counter(whole.select("row.*").collect()) == collections.Counter(docs.collect())
+    assert all(r.row.doc_id == r.doc_id and r.n_bytes == len((r.row.text or "").encode()) for r in whole.collect())
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
@@ -129,7 +132,8 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encode = Tokenizer.from_file(path).encode
     # Invented texts that contain tokens the vocabulary adds.
-    marked = ["<|endoftext|>", "One two.<|endoftext|>Three, FOUR <|startoftext|> \u03a3\u0391\u03a3", "no <|ENDOFTEXT|> <|endoftext |>"]
+    marked = ["<|endoftext|>", "One two.<|endoftext|>Three, FOUR <|startoftext|> \u03a3\u0391\u03a3", "no <|ENDOFTEXT|> <|endoftext |>",
+              "\u0130!", "TAR\u0130H\u0130. yes"]
     docs = docs.dropDuplicates(["doc_id"]).union(
         docs.sparkSession.createDataFrame([("x", 100 + i, text, "en", "web", 0) for i, text in enumerate(marked)], DOCS))
     pieces = packing.pack(docs, path, capacity=256).toPandas()
@@ -215,7 +219,7 @@ def test_languages_of_unseen_words(spark, empty):
     rows = [("x", i, say(lang, 30), lang, None, 0) for i in range(200) for lang in parts]
     model = language_id.fit(spark.createDataFrame(rows, DOCS))
     new = [("x", 0, "schungverein einverungsch", None, None, 0), ("x", 1, "MUKATORIMU", None, None, 0),
-           ("x", 2, None, None, None, 0), ("x", 3, "12 %!", None, None, 0), ("x", None, "toka", None, None, 0)]
+           ("x", 2, None, None, None, 0), ("x", 3, "12 %! \u00b2 \u00bd", None, None, 0), ("x", None, "toka", None, None, 0)]
     found = {r.doc_id: r for r in language_id.identify(spark.createDataFrame(new, DOCS), model).collect()}
     assert [found[i].lang_pred for i in (0, 1, 2, 3, None)] == ["bb", "aa", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in found.values())
