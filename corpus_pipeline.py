@@ -1,7 +1,8 @@
 """Preparation of a text corpus in five stages, each of which works on all that the one before it kept.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written as Parquet and read again as the
-next stage's documents. All but the last return the columns of the documents table.
+next stage's documents. All but the last return the columns of the documents table. Rows are told apart by what they
+hold, so documents without a number, or with the number of another one, are treated like all others.
 """
 
 from __future__ import annotations
@@ -18,11 +19,6 @@ from memberlapse.sources.store import join_path, workspace
 LEAST_SURE = 0.5  # languages less probable than this are not accepted
 
 
-def _with_keys(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` joined with one row of ``found`` for each document number."""
-    return docs.join(found.dropDuplicates(["doc_id"]), "doc_id")
-
-
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told, and sets ``lang`` to the language found.
 
@@ -31,25 +27,34 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language_id.fit(docs)
     if not model["labels"]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model).where(
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.identify(rows, model, key="row").where(
         (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SURE))
-    return _with_keys(docs, found).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that with the smallest number."""
-    found = ngram_join.near_duplicates(docs).where("doc_id = component_id")
-    return _with_keys(docs.dropDuplicates(["doc_id"]), found.select("doc_id")).select(*docs.columns)
+    """Keeps one document of each group of near duplicates.
+
+    Rows are compared under a hash of their number and text. Repeated rows share it, and one of them stays; should two
+    different documents ever share one, both stay if either does.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = ngram_join.near_duplicates(keyed.select("_row", "text"), key="_row")
+    kept = found.where("_row = component_id").select("_row").distinct()
+    rows = keyed.repartition("_row").dropDuplicates(["_row", "doc_id", "text"])
+    return rows.join(kept, "_row").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 200 bytes that occur elsewhere out of the texts; documents without other text go."""
-    found = suffix_dedup.remove_repeats(docs).select("doc_id", "n_removed", "kept")
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    found = suffix_dedup.remove_repeats(docs, columns=others)
     # A cut can leave parts of a character, which are dropped too.
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    found = _with_keys(docs, found).withColumn("_kept", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
-    found = found.where(F.col("_kept").rlike(r"\S"))
-    return found.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(*docs.columns)
+    text = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(text), "�", "")).otherwise(text)
+    found = found.select("row.*", text.alias("text")).where(F.col("text").rlike(r"\S"))
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
