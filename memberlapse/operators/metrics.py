@@ -60,8 +60,14 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column], sums: dict[s
         *[(F.col(f"_off_{name}") + F.sum(c).over(within)).alias(name) for name, c in sums.items()])
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder, where several steps read it."""
+    workspace(df.sparkSession)
+    return df.checkpoint()
+
+
 def _score_counts(scored: DataFrame, by: str, label: str, score: str) -> DataFrame:
-    return (scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    return _once(scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
             .groupBy(by, score)
             .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
                  F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg")))
@@ -226,17 +232,15 @@ def operating_point(scored: DataFrame, threshold: float = CARRIED_THRESHOLD, by:
     Rows are flagged when score > threshold; the best threshold was found with
     >=, so rows at exactly that score are not flagged.
     """
-    best = best_f1_threshold(scored, by, label, score).select(by, "best_threshold")
-    s, y = F.col(score), F.col(label)
-    rows = scored.where(s.isNotNull() & y.isNotNull()).join(F.broadcast(best), by, "left")
+    counts = threshold_table(scored, by, label, score)
+    best = ranking_summary(counts, by).select(by, "best_threshold")
+    rows = counts.join(F.broadcast(best), by)  # one row per group
     points = {"fixed": F.lit(float(threshold)), "best": F.col("best_threshold")}
     aggs = [F.first("best_threshold").alias("best_threshold")]
     for name, t in points.items():
-        flagged = s > t
-        aggs += [F.count_if(~flagged & (y == 0)).alias(f"{name}_tn"),
-                 F.count_if(flagged & (y == 0)).alias(f"{name}_fp"),
-                 F.count_if(~flagged & (y == 1)).alias(f"{name}_fn"),
-                 F.count_if(flagged & (y == 1)).alias(f"{name}_tp")]
+        flagged = F.col("threshold") > t
+        for cell, inside, column in (("tn", ~flagged, "neg"), ("fp", flagged, "neg"), ("fn", ~flagged, "pos"), ("tp", flagged, "pos")):
+            aggs.append(F.coalesce(F.sum(F.when(inside, F.col(column))), F.lit(0)).alias(f"{name}_{cell}"))
     wide = rows.groupBy(by).agg(*aggs)
     cells = F.array(*[F.struct(F.lit(name).alias("point"),
                                (F.lit(float(threshold)) if name == "fixed"
@@ -257,8 +261,15 @@ def exact_quantiles(df: DataFrame, value: str, probs, by: str = "result_set") ->
     :func:`running_sums`, and each requested position is matched to the
     distinct value whose rank range holds it. Returns (by, p, quantile).
     """
-    counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-              .groupBy(by, value).agg(F.count(F.lit(1)).alias("_n")))
+    return _quantiles(_value_counts(df, value, by), value, probs, by)
+
+
+def _value_counts(df: DataFrame, value: str, by: str) -> DataFrame:
+    return _once(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+                 .groupBy(by, value).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _quantiles(counts: DataFrame, value: str, probs, by: str) -> DataFrame:
     ranked = running_sums(counts, [by], [F.col(value).asc()], {"_cum": "_n"})
     ranked = ranked.select(by, value, (F.col("_cum") - F.col("_n")).alias("_lo"),
                            F.col("_cum").alias("_hi"))
@@ -283,10 +294,11 @@ def exact_quantiles(df: DataFrame, value: str, probs, by: str = "result_set") ->
 
 def score_quantiles(scored: DataFrame, by: str = "result_set", score: str = "score") -> DataFrame:
     """Min, quartiles (linear interpolation) and max of the scores per group."""
-    q = exact_quantiles(scored, score, (0.25, 0.5, 0.75), by)
+    counts = _value_counts(scored, score, by)
+    q = _quantiles(counts, score, (0.25, 0.5, 0.75), by)
     wide = q.groupBy(by).pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     wide = wide.toDF(by, "q1", "median", "q3")
-    ext = (scored.where(F.col(score).isNotNull()).groupBy(by)
+    ext = (counts.groupBy(by)
            .agg(F.min(score).alias("min"), F.max(score).alias("max")))
     return ext.join(wide, by).select(by, "min", "q1", "median", "q3", "max")
 
@@ -325,7 +337,7 @@ def score_histogram(scored: DataFrame, by: str = "result_set", label: str = "lab
     """
     width = 1.0 / bins
     inside = scored.where((F.col(score) >= 0.0) & (F.col(score) <= 1.0))
-    per_label = (inside.select(by, F.col(label).cast("int").alias("label"),
+    per_label = _once(inside.select(by, F.col(label).cast("int").alias("label"),
                                histogram_bin(F.col(score), bins).alias("bin"))
                  .groupBy(by, "label", "bin").agg(F.count(F.lit(1)).alias("count")))
     whole = (per_label.groupBy(by, "bin").agg(F.sum("count").alias("count"))
@@ -357,6 +369,7 @@ def class_balance(df: DataFrame, label: str = "quit_plan", by: str = "result_set
 def evaluation_by_result_set(scored: DataFrame, by: str = "result_set", label: str = "label",
                              score: str = "score") -> DataFrame:
     """One row per group: class balance, ROC AUC, PR area, AP, best-F1 threshold and median score."""
+    scored = _once(scored.select(by, label, score))
     summary = ranking_summary(threshold_table(scored, by, label, score), by)
     median = exact_quantiles(scored, score, (0.5,), by).select(by, F.col("quantile").alias("median"))
     bal = class_balance(scored, label, by)

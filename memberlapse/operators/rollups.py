@@ -150,28 +150,25 @@ def provider_attribution(spark: SparkSession, source, stop=DEFAULT_STOP,
     return provider_attribution_of(_build_cohort(t, as_date(stop), rules), t)
 
 
-def _cases_in_window(cohort: DataFrame, t: Tables, window: ObservationWindow) -> DataFrame:
+def _cases_in_window(t: Tables, window: ObservationWindow) -> DataFrame:
     # Bounds on the timestamp itself so the filter reaches the Parquet scan:
     # date(ts) in [start, stop] is ts in [start 00:00, stop + 1 day 00:00).
     lo = dt.datetime.combine(window.start, dt.time())
     hi = dt.datetime.combine(window.stop + dt.timedelta(days=1), dt.time())
-    keys = cohort.select("member_key").distinct()
     return (t["crm_case_history"]
             .where(F.col("member_crm_case_detail_key").isNotNull()
                    & (F.col("create_date_time") >= F.lit(lo))
                    & (F.col("create_date_time") < F.lit(hi)))
-            .select("member_key", "member_crm_case_key")
-            .join(keys, "member_key", "left_semi"))
+            .select("member_key", "member_crm_case_key"))
 
 
 def contact_counts_of(cohort: DataFrame, t: Tables, window: ObservationWindow,
                       distinct_cases: bool = False) -> DataFrame:
     """Case-history entries (or distinct cases) per cohort member created inside the window."""
-    rows = _cases_in_window(cohort, t, window)
-    if distinct_cases:
-        return (rows.groupBy("member_key")
-                .agg(F.count_distinct("member_crm_case_key").alias("case_count")))
-    return rows.groupBy("member_key").agg(F.count(F.lit(1)).alias("contact_count"))
+    # Counted before the join, so a member with very many entries is one row by then.
+    found = (F.count_distinct("member_crm_case_key").alias("case_count") if distinct_cases
+             else F.count(F.lit(1)).alias("contact_count"))
+    return _cases_in_window(t, window).groupBy("member_key").agg(found).join(cohort.select("member_key"), "member_key", "left_semi")
 
 
 def contact_counts(spark: SparkSession, source, start=DEFAULT_START, stop=DEFAULT_STOP,

@@ -21,6 +21,7 @@ from memberlapse.operators.metrics import (
     threshold_table,
 )
 from memberlapse.sources.runs import read_scoring_run
+from memberlapse.sources.store import join_path, workspace
 
 HOLDOUT_METRICS = (
     "roc_auc", "pr_auc", "average_precision", "best_threshold", "best_f1",
@@ -53,12 +54,25 @@ def holdout_metrics(scored: DataFrame, threshold: float = CARRIED_THRESHOLD) ->
 
 def evaluate_holdout(spark: SparkSession, root: str, model_id: str, run_date, run_id: str,
                      threshold: float = CARRIED_THRESHOLD) -> DataFrame:
-    """Metric rows for a saved scoring run."""
-    return holdout_metrics(holdout_scored_rows(spark, root, model_id, run_date, run_id), threshold)
+    """Metric rows for a saved scoring run.
 
+    Its confusion and precision-recall grids at the report thresholds are stored beside the run, where
+    :func:`read_grid` finds them.
+    """
+    workspace(spark)
+    rows = holdout_scored_rows(spark, root, model_id, run_date, run_id).checkpoint()
+    for name, grid in zip(GRIDS, (confusion_grid(rows), precision_recall_grid(rows))):
+        grid.coalesce(1).write.mode("overwrite").parquet(_grid_path(root, model_id, run_date, run_id, name))  # nine rows
+    return holdout_metrics(rows, threshold)
 
-def holdout_grids(spark: SparkSession, root: str, model_id: str, run_date, run_id: str,
-                  thresholds=REPORT_THRESHOLDS) -> tuple[DataFrame, DataFrame]:
-    """Confusion and precision-recall grids of a saved scoring run at the report thresholds."""
-    rows = holdout_scored_rows(spark, root, model_id, run_date, run_id)
-    return confusion_grid(rows, thresholds), precision_recall_grid(rows, thresholds)
+
+GRIDS = ("confusion", "precision_recall")
+
+
+def _grid_path(root: str, model_id: str, run_date, run_id: str, name: str) -> str:
+    return join_path(root, "holdout_grids", model_id, str(run_date), run_id, name)
+
+
+def read_grid(spark: SparkSession, root: str, model_id: str, run_date, run_id: str, name: str) -> DataFrame:
+    """One of the ``GRIDS`` that the evaluation of a scoring run has stored."""
+    return spark.read.parquet(_grid_path(root, model_id, run_date, run_id, name))

@@ -144,23 +144,12 @@ def features_of(t: Tables, window: ObservationWindow,
 def build_features(spark: SparkSession, source, start=DEFAULT_START, stop=DEFAULT_STOP,
                    rules: EligibilityRules = EligibilityRules(),
                    claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
-    """The labelled 41-column member feature table for one observation window."""
-    return features_of(load_tables(spark, source), ObservationWindow.of(start, stop),
-                       rules, claim_rules)
+    """The labelled 41-column member feature table for one observation window.
 
-
-def stack_windows(t: Tables, windows, rules: EligibilityRules = EligibilityRules(),
-                  claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
-    """Feature tables of several windows, each tagged with its ``window_stop``."""
-    frames = []
-    for start, stop in windows:
-        w = ObservationWindow.of(start, stop)
-        frames.append(features_of(t, w, rules, claim_rules)
-                      .select(F.lit(w.stop).alias("window_stop"), *FEATURE_COLUMNS))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    The window is stored as its partition of the feature table, without touching other windows, and read from there;
+    a window already stored for the same tables and rules is not built again.
+    """
+    return backfill_feature_windows(spark, source, ((start, stop),), None, rules, claim_rules).drop("window_stop")
 
 
 def with_row_id(df: DataFrame, key_cols=("member_id", "window_stop"), name: str = "features_id") -> DataFrame:
@@ -182,19 +171,12 @@ def keep_latest(df: DataFrame, key: str = "member_id", order_col: str = "window_
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def training_set_of(t: Tables, windows=TRAINING_WINDOWS,
-                    rules: EligibilityRules = EligibilityRules(),
-                    claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
-    stacked = stack_windows(t, windows, rules, claim_rules)
-    latest = keep_latest(stacked)
-    return with_row_id(latest).select("features_id", "window_stop", *FEATURE_COLUMNS)
-
-
 def build_training_set(spark: SparkSession, source, windows=TRAINING_WINDOWS,
                        rules: EligibilityRules = EligibilityRules(),
                        claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
     """Two stacked yearly windows, each member's latest row, keyed by a stable ``features_id``."""
-    return training_set_of(load_tables(spark, source), windows, rules, claim_rules)
+    latest = keep_latest(backfill_feature_windows(spark, source, windows, None, rules, claim_rules))
+    return with_row_id(latest).select("features_id", "window_stop", *FEATURE_COLUMNS)
 
 
 def cohort_class_balance(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
@@ -226,14 +208,18 @@ def store_features(spark: SparkSession, source, path: str, start=DEFAULT_START,
 
 
 # Bumped whenever the feature table's definition changes, so older stored windows are not reused.
-FEATURE_LAYOUT = "v1"
+FEATURE_LAYOUT = "v2"
 
 
 def feature_windows_path(spark: SparkSession, source, windows=BACKFILL_WINDOWS,
                          rules: EligibilityRules = EligibilityRules(),
                          claim_rules: ClaimRules = ClaimRules()) -> str:
-    """The folder of these windows, built by these rules from the tables as they are now."""
-    built_by = hashlib.sha1(repr((windows, rules, claim_rules)).encode()).hexdigest()[:12]
+    """The folder of windows built by these rules from the tables as they are now.
+
+    Windows that start on the same day of the year share it, whichever of them are asked for.
+    """
+    spans = sorted({(as_date(stop).year - as_date(start).year, as_date(start).month, as_date(start).day) for start, stop in windows})
+    built_by = hashlib.sha1(repr((spans, rules, claim_rules)).encode()).hexdigest()[:12]
     return join_path(workspace(spark), "feature_windows", FEATURE_LAYOUT, dataset_key(source),
                      data_version(spark, source), built_by)
 

@@ -240,7 +240,7 @@ def score_cohort(spark: SparkSession, source, window=HOLDOUT_WINDOW, seed: int =
     inputs = [n for n, r in spec if r]
     features = rows.drop("quit_plan")
     scored = ML.score(model, features).select("features_id", "member_id", "age", "county_name",
-                                             "state_code", "prediction")
+                                             "state_code", "prediction").checkpoint()
     run_id = run_id or uuid.uuid4().hex
     root = model_root(spark, source, model_type, seed)
     mid = model_id_for(model_type, seed)

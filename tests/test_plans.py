@@ -2,10 +2,13 @@
 
 import pytest
 
+from memberlapse.functions.expressions import ObservationWindow
 from memberlapse.operators import cohort as C
 from memberlapse.operators import rollups as R
 from memberlapse.operators import metrics as M
 from memberlapse.plans import features as P
+from memberlapse.sources.buckets import bucketed
+from memberlapse.sources.tables import load_tables
 
 
 def _plan(df) -> str:
@@ -21,7 +24,7 @@ QUERIES = [
     ("churn_labels", lambda s, d: C.churn_labels(s, d)),
     ("denied_claims", lambda s, d: R.denied_claims(s, d)),
     ("provider_attribution", lambda s, d: R.provider_attribution(s, d)),
-    ("build_features", lambda s, d: P.build_features(s, d)),
+    ("features", lambda s, d: P.features_of(load_tables(s, d), ObservationWindow.of("2020-01-01", "2020-08-31"))),
 ]
 
 
@@ -62,3 +65,43 @@ def test_running_totals_window_is_partitioned(spark):
     for line in plan.split("\n"):
         if "Window [" in line and "_bucket" not in line and "result_set" not in line:
             pytest.fail("unpartitioned window: " + line)
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf001, tmp_path):
+    window = ObservationWindow.of("2020-01-01", "2020-08-31")
+    tables = bucketed(spark, sf001, str(tmp_path), buckets=8)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        cohort = C.build_cohort(spark, sf001).checkpoint()
+        for block in (R.condition_profile_of(cohort, tables), R.contact_counts_of(cohort, tables, window)):
+            lines = _plan(block).split("\n")
+            place = lambda line: max(line.find("+- "), line.find(":- "))
+            at = next(i for i, line in enumerate(lines) if "FileScan" in line and "Bucketed: true" in line)
+            above, depth = [], place(lines[at])
+            for line in reversed(lines[:at]):  # what stands over the scan
+                if place(line) < depth:
+                    above.append(line)
+                    depth = place(line)
+            joined = next(i for i, line in enumerate(above) if "SortMergeJoin" in line)
+            assert not any("Exchange" in line for line in above[:joined]), above
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert P.features_of(tables, window).exceptAll(P.build_features(spark, sf001)).count() == 0
+
+
+def test_holdout_grids_can_be_read_back(spark, tmp_path):
+    from memberlapse.plans import evaluation as E
+    from memberlapse.sources import runs
+
+    labels = spark.createDataFrame([(str(i), i % 2) for i in range(10)], "features_id string, quit_plan int")
+    scores = spark.createDataFrame([(str(i), i / 10) for i in range(10)], "features_id string, prediction double")
+    runs.write_scoring_run(str(tmp_path), "m", "2022-08-31", "r", {"labels": labels, "scores": scores})
+    assert E.evaluate_holdout(spark, str(tmp_path), "m", "2022-08-31", "r").count() == 17
+    grids = {n: {round(r.threshold, 1): r for r in E.read_grid(spark, str(tmp_path), "m", "2022-08-31", "r", n).collect()} for n in E.GRIDS}
+    # Above 0.5 lie 0.6 to 0.9, two leavers among them.
+    half = grids["confusion"][0.5]
+    assert (half.tn, half.fp, half.fn, half.tp) == (3, 2, 3, 2)
+    assert (grids["precision_recall"][0.5].precision, grids["precision_recall"][0.5].recall) == (0.5, 0.4)
