@@ -101,7 +101,10 @@ def _rate(num: Column, den: Column) -> Column:
 def roc_curve(scored: DataFrame, by: str = "result_set", label: str = "label",
               score: str = "score") -> DataFrame:
     """(threshold, fpr, tpr) per distinct score, plus a (NULL, 0, 0) start row per group."""
-    tc = threshold_table(scored, by, label, score)
+    return _roc_points(threshold_table(scored, by, label, score), by)
+
+
+def _roc_points(tc: DataFrame, by: str) -> DataFrame:
     points = tc.select(by, "threshold", _rate(F.col("fp"), F.col("negatives")).alias("fpr"),
                        _rate(F.col("tp"), F.col("positives")).alias("tpr"))
     start = tc.select(by).distinct().select(by, F.lit(None).cast("double").alias("threshold"),
@@ -148,7 +151,10 @@ def roc_auc(scored: DataFrame, by: str = "result_set", label: str = "label",
 def pr_curve(scored: DataFrame, by: str = "result_set", label: str = "label",
              score: str = "score") -> DataFrame:
     """(threshold, precision, recall) for score >= t, plus the (NULL, 1, 0) end row per group."""
-    tc = threshold_table(scored, by, label, score)
+    return _pr_points(threshold_table(scored, by, label, score), by)
+
+
+def _pr_points(tc: DataFrame, by: str) -> DataFrame:
     recall = F.when(F.col("positives") == 0, F.lit(1.0)).otherwise(
         _rate(F.col("tp"), F.col("positives")))
     points = tc.select(by, "threshold", _rate(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
@@ -181,7 +187,11 @@ def best_f1_threshold(scored: DataFrame, by: str = "result_set", label: str = "l
 def threshold_curves(scored: DataFrame, by: str = "result_set", label: str = "label",
                      score: str = "score") -> DataFrame:
     """Precision and recall of the rule score > t at each distinct score t > 0, in long form."""
-    tc = threshold_table(scored, by, label, score).where(F.col("threshold") > 0)
+    return _threshold_points(threshold_table(scored, by, label, score), by)
+
+
+def _threshold_points(tc: DataFrame, by: str) -> DataFrame:
+    tc = tc.where(F.col("threshold") > 0)
     ftp = F.col("tp") - F.col("pos")
     ffp = F.col("fp") - F.col("neg")
     wide = tc.select(
@@ -467,3 +477,29 @@ def score_drift(scored: DataFrame, old: str = "train", new: str = "holdout", by:
                       F.sum((F.col("_h") - F.col("_t")) * F.log(F.col("_h") / F.col("_t"))).alias("_psi"))
     psi = F.when((F.col("train_rows") > 0) & (F.col("holdout_rows") > 0), F.col("_psi"))
     return found.select("train_rows", "holdout_rows", psi.alias("psi"), (psi > limit).alias("retrain"))
+
+
+def drawn_curves(scored: DataFrame, by: str = "result_set", label: str = "label", score: str = "score",
+                 error: float = 0.01) -> DataFrame:
+    """(group, curve, x, y) of the ROC, precision-recall, precision and recall curves, thinned for drawing.
+
+    Full curves have a point for each distinct score. Here the plane is divided into squares of side ``error`` and one
+    point of each square stays, so every point of a full curve is that close, in x and in y, to one that is returned,
+    and the number of rows depends on the curve's length alone. The points with the lowest and the highest threshold
+    and those without one always stay. Groups that lack a class have no curves.
+    """
+    tc = _once(threshold_table(scored, by, label, score).where("positives > 0 and negatives > 0"))
+    points = lambda frame, curve, x, y: frame.select(by, curve.alias("curve"), "threshold", F.col(x).alias("x"), F.col(y).alias("y"))
+    full = (points(_roc_points(tc, by), F.lit("roc"), "fpr", "tpr")
+            .unionByName(points(_pr_points(tc, by), F.lit("pr"), "recall", "precision"))
+            .unionByName(points(_threshold_points(tc, by), F.col("metric"), "threshold", "value")))
+    point = F.struct("threshold", "x", "y")
+    square = [F.floor(F.col(c) / error).alias(f"_{c}") for c in ("x", "y")]
+    held = full.groupBy(by, "curve", F.col("threshold").isNull().alias("_end"), *square).agg(
+        F.min_by(point, F.coalesce("threshold", F.lit(0.0))).alias("low"),
+        F.max_by(point, F.coalesce("threshold", F.lit(0.0))).alias("high"))
+    # A few hundred squares are left of each curve; only in its last one does the highest threshold stay too.
+    held = held.withColumn("_highest", F.max("high.threshold").over(Window.partitionBy(by, "curve")))
+    last = (F.col("high.threshold") == F.col("_highest")) & (F.col("high.threshold") > F.col("low.threshold"))
+    kept = held.select(by, "curve", F.explode(F.when(last, F.array("low", "high")).otherwise(F.array("low"))).alias("p"))
+    return kept.select(by, "curve", "p.x", "p.y")
