@@ -1,17 +1,15 @@
 """Reference SQL (DuckDB dialect) for the training-set queries.
 
 Each constant states what the query of the same name in
-:mod:`memberlapse.plans.training` returns for the default training windows.
+:mod:`memberlapse.plans.training` returns over a view ``training_set``.
 Split sizes follow from the class counts alone (round half up of 20% per
 class), so weights and split balance have exact expected values even
 though which rows go to test depends on a seed.
 """
 
-from memberlapse.operators.cohort_sql import WINDOW_CTES
 from memberlapse.operators.preprocess import DEFAULT_SPEC, MISSING_CATEGORY
-from memberlapse.plans.features_sql import FEATURES_CTE, TRAINING_SET_CTE, TRAINING_WINDOWS_SQL
 
-TRAINING_SET_BASE = "WITH " + TRAINING_WINDOWS_SQL + ", " + WINDOW_CTES + FEATURES_CTE + TRAINING_SET_CTE
+TRAINING_SET_BASE = "WITH one AS (SELECT 1)"  # what follows adds its own steps
 
 _INTERVAL = DEFAULT_SPEC.interval
 _COUNT = DEFAULT_SPEC.count

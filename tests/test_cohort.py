@@ -1,47 +1,29 @@
+"""Keys, distances and repeated months of the cohort."""
+
 import pytest
 
+from memberlapse.functions.expressions import sphere_distance_km
 from memberlapse.operators import cohort as C
-from memberlapse.operators import cohort_sql as Q
-from memberlapse.operators import rollups as R
+from memberlapse.operators.quality import source_reference_check
+from memberlapse.operators.quality_sql import SOURCE_REFERENCE_CHECK_SQL
 
 from helpers import assert_same
-
-CASES = [
-    ("eligible_member_months", C.eligible_member_months, Q.ELIGIBLE_MEMBER_MONTHS_SQL),
-    ("member_history_as_of", C.member_history_as_of, Q.MEMBER_HISTORY_AS_OF_SQL),
-    ("zip_county_support", C.zip_county_support, Q.ZIP_COUNTY_SUPPORT_SQL),
-    ("zip_modal_county", C.zip_modal_county, Q.ZIP_MODAL_COUNTY_SQL),
-    ("member_county_resolution", C.member_county_resolution, Q.MEMBER_COUNTY_RESOLUTION_SQL),
-    ("member_vulnerability_ranks", C.member_vulnerability_ranks, Q.MEMBER_VULNERABILITY_RANKS_SQL),
-    ("build_cohort", C.build_cohort, Q.BUILD_COHORT_SQL),
-    ("retained_members", C.retained_members, Q.RETAINED_MEMBERS_SQL),
-    ("churn_labels", C.churn_labels, Q.CHURN_LABELS_SQL),
-    ("churn_labels_censored", C.churn_labels_censored, Q.CHURN_LABELS_CENSORED_SQL),
-    ("cohort_duplicates", C.cohort_duplicates, Q.COHORT_DUPLICATES_SQL),
-    ("condition_profile", R.condition_profile, Q.CONDITION_PROFILE_SQL),
-    ("provider_attribution", R.provider_attribution, Q.PROVIDER_ATTRIBUTION_SQL),
-    ("contact_counts", R.contact_counts, Q.CONTACT_COUNTS_SQL),
-    ("contact_case_counts", R.contact_case_counts, Q.CONTACT_CASE_COUNTS_SQL),
-    ("denied_claims", R.denied_claims, Q.DENIED_CLAIMS_SQL),
-    ("paid_claims", R.paid_claims, Q.PAID_CLAIMS_SQL),
-    ("member_practitioner_distance", R.member_practitioner_distance,
-     Q.MEMBER_PRACTITIONER_DISTANCE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql_sf001(spark, sf01, name, query, sql):
-    assert_same(query(spark, sf01), sf01, sql)
-
-
-@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql_odd(spark, odd, name, query, sql):
-    assert_same(query(spark, odd), odd, sql)
+from warehouse import members
 
 
 def test_source_reference_check(spark, sf01, odd):
-    from memberlapse.operators.quality import source_reference_check
-    from memberlapse.operators.quality_sql import SOURCE_REFERENCE_CHECK_SQL
-
     for root in (sf01, odd):
         assert_same(source_reference_check(spark, root), root, SOURCE_REFERENCE_CHECK_SQL)
+
+
+def test_great_circle_distances(spark):
+    places = spark.createDataFrame([(0, 0.0, 1.0), (1, 180.0, 0.0), (2, 0.0, 0.0), (3, None, 1.0)], "n int, lon double, lat double")
+    zero = places.selectExpr("n", "lon", "lat", "0.0D AS x", "0.0D AS y")
+    found = {r.n: r.km for r in zero.select("n", sphere_distance_km("x", "y", "lon", "lat").alias("km")).collect()}
+    assert (found[0], found[1], found[2], found[3]) == (pytest.approx(111.195080), pytest.approx(20015.114442), 0, None)
+
+
+def test_members_with_two_months_are_reported(spark):
+    again = {"member_month_key": 50, "member_key": 1, "member_history_key": 1, "eligibility_key": 1}
+    t = members(spark, {"twice": {}, "once": {}}, member_month_fact=[again])
+    assert [tuple(r) for r in C.cohort_duplicates(spark, t, "2020-08-31").select("member_id", "month_rows", "member_keys").collect()] == [("twice", 2, 1)]

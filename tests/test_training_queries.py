@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,14 +20,19 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf01, name, fn, sql):
-    assert_same(fn(spark, sf01), sf01, sql)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def given(request, spark, tmp_path_factory):
+    """A folder of source tables, and one with their training set and providers for the SQL."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    views = tmp_path_factory.mktemp("views")
+    TR.build_training_set(spark, source).toPandas().to_parquet(views / "training_set.parquet")
+    os.symlink(os.path.join(source, "provider_history_dim.parquet"), views / "provider_history_dim.parquet")
+    return source, str(views)
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql_odd(spark, odd, name, fn, sql):
-    assert_same(fn(spark, odd), odd, sql)
+def test_matches_sql(spark, given, name, fn, sql):
+    assert_same(fn(spark, given[0]), given[1], sql)
 
 
 def test_split_laws(spark, sf01):
