@@ -6,12 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlapse.operators import metrics as M
+from memberlapse.operators.preprocess import DEFAULT_SPEC
 from memberlapse.plans import jobs
 from memberlapse.plans.evaluation import holdout_scored_rows
-from memberlapse.plans.features import HOLDOUT_WINDOW
+from memberlapse.plans.features import FEATURE_SCHEMA, HOLDOUT_WINDOW, build_training_set
 from memberlapse.plans.training import DEFAULT_SEED
+from memberlapse.sources import runs
 from memberlapse.sources.store import join_path
 
 MODEL = "boosted_trees"
@@ -68,3 +71,36 @@ def model_report(spark: SparkSession, source, seed: int = DEFAULT_SEED) -> DataF
     for part in parts[1:]:
         report = report.unionByName(part)
     return _stored(spark, report, source, seed, "model_report")
+
+
+RUN_TABLES = {"features": ["member_id", *DEFAULT_SPEC.inputs], "unused_features": ["state_code"], "labels": ["quit_plan"], "scores": ["prediction"]}
+_SCHEMA = T.StructType([T.StructField("features_id", T.StringType()), *FEATURE_SCHEMA.fields, T.StructField("prediction", T.DoubleType())])
+
+
+def export_run_tables(spark: SparkSession, source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hand over the training run and a scoring run as CSV tables, and return what these files hold.
+
+    For the result sets train, test and future there are four tables each, joined by ``features_id``: features, unused
+    features, labels and scores. The feature spec lies beside them.
+    """
+    trained = jobs.train_churn_model(spark, source, seed).select("features_id", "result_set", "prediction")
+    rows = build_training_set(spark, source).join(trained, "features_id")
+    run_id = uuid.uuid4().hex
+    jobs.score_cohort(spark, source, HOLDOUT_WINDOW, seed, MODEL, run_id)
+    root = jobs.model_root(spark, source, MODEL, seed)
+    scores = runs.read_scoring_table(spark, root, "scores", jobs.model_id_for(MODEL, seed), HOLDOUT_WINDOW[1], run_id, runs.SCORES_SCHEMA)
+    future = jobs.scoring_rows(spark, source).join(scores, "features_id").withColumn("result_set", F.lit("future"))
+    columns = ["result_set", *_SCHEMA.names]
+    rows = rows.select(*columns).unionByName(future.select(*columns)).checkpoint()
+
+    path = join_path(root, "csv", run_id)
+    runs.write_csv(spark.createDataFrame([(n, r) for n, r in DEFAULT_SPEC.items], "name string, type string").coalesce(1), join_path(path, "spec"))
+    found = []
+    for result_set in ("train", "test", "future"):
+        own, whole = rows.where(F.col("result_set") == result_set), None
+        for name, names in RUN_TABLES.items():
+            runs.write_csv(own.select("features_id", *names), join_path(path, result_set, name))
+            table = runs.read_csv(spark, join_path(path, result_set, name), T.StructType([_SCHEMA[c] for c in ("features_id", *names)]))
+            whole = table if whole is None else whole.join(table, "features_id")
+        found.append(whole.select(F.lit(result_set).alias("result_set"), *_SCHEMA.names))
+    return found[0].unionByName(found[1]).unionByName(found[2])

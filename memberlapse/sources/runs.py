@@ -137,3 +137,24 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(EXPORT_SCHEMA).option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+# NULL is written as \N, as many databases do; a text that looks like it gets one more backslash.
+NULL_TEXT = r"\N"
+_CSV = {"header": True, "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": NULL_TEXT, "emptyValue": "",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as headed CSV files that :func:`read_csv` and other tools read back without loss.
+
+    Every field is quoted, so texts keep their spaces, quotes and line breaks, and an empty text is not NULL.
+    """
+    texts = {f.name: F.regexp_replace(f.name, r"^(\\+N)$", r"\\$1") for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df.withColumns(texts).write.options(**_CSV).option("quoteAll", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read tables written by :func:`write_csv` with their declared types."""
+    rows = spark.read.schema(schema).options(**_CSV).option("multiLine", True).option("mode", "FAILFAST").csv(path)
+    return rows.withColumns({f.name: F.regexp_replace(f.name, r"^\\(\\+N)$", "$1") for f in schema if isinstance(f.dataType, T.StringType)})
