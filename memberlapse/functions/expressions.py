@@ -27,10 +27,6 @@ class ObservationWindow:
     def of(cls, start: str | dt.date, stop: str | dt.date) -> "ObservationWindow":
         return cls(as_date(start), as_date(stop))
 
-    def shifted_years(self, years: int) -> "ObservationWindow":
-        return ObservationWindow(shift_date_months(self.start, 12 * years),
-                                 shift_date_months(self.stop, 12 * years))
-
 
 def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -73,10 +69,6 @@ def between_inclusive(value: Column, low: Column, high: Column) -> Column:
     return (value >= low) & (value <= high)
 
 
-def not_null_and_not_zero(c: Column | str) -> Column:
-    return F.nullif(_col(c), F.lit(0))
-
-
 def sphere_distance_km(lon1: Column | str, lat1: Column | str,
                        lon2: Column | str, lat2: Column | str,
                        radius_km: float = EARTH_RADIUS_KM) -> Column:
@@ -94,13 +86,6 @@ def sphere_distance_km(lon1: Column | str, lat1: Column | str,
         F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h))))
 
 
-def flag_above(score: Column | str, threshold: float | Column, inclusive: bool = False) -> Column:
-    """1 when the score is strictly above the threshold (or at/above it when inclusive)."""
-    t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    cond = _col(score) >= t if inclusive else _col(score) > t
-    return cond.cast("int")
-
-
 def nominal_text(c: Column | str) -> Column:
     """A nominal value as text: integers become plain decimal text ('7', '-1', '999')."""
     return _col(c).cast("string")

@@ -60,9 +60,3 @@ def class_weights(train: DataFrame, label: str = "quit_plan",
                     F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
                     .alias("weight_fixed"),
                     (F.col("_n").cast("double") / (2.0 * F.col("rows"))).alias("weight_balanced")))
-
-
-def with_weights(train: DataFrame, weights: DataFrame, label: str = "quit_plan",
-                 column: str = "weight_balanced", name: str = "weight") -> DataFrame:
-    """Attach one weight column (one row per class on the right side)."""
-    return train.join(weights.select(label, F.col(column).alias(name)), label, "left")
