@@ -18,7 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ class Leaves:
     of each of them: all must hold for the column's bit of the truth pattern to be set.
     """
 
-    def __init__(self, model: dict, inputs: list[int]):
+    def __init__(self, trees: list[list[list]], inputs: list[int]):
         self.values: list[float] = []
         asked: list[dict[int, list[int]]] = []
-        conditions: dict[tuple, int] = {}  # (place in the vector, value, is a category, holds on the left)
-        for nodes in model["trees"]:
+        conditions: dict[tuple, int] = {}  # (place in the vector, threshold, holds on the left)
+        for nodes in trees:
             waiting = [(0, {})]
             while waiting:
                 number, path = waiting.pop()
@@ -49,7 +50,7 @@ class Leaves:
                     asked.append(path)
                     continue
                 for child, on_left in ((left, True), (right, False)):
-                    test = conditions.setdefault((place, value, place >= model["numeric"], on_left), len(conditions))
+                    test = conditions.setdefault((place, value, on_left), len(conditions))
                     waiting.append((child, {**path, inputs[place]: [*path.get(inputs[place], []), test]}))
         self.width = max((len(path) for path in asked), default=0)
         self.columns = np.full((len(asked), self.width), -1)
@@ -65,8 +66,8 @@ class Leaves:
     def patterns(self, x: np.ndarray) -> np.ndarray:
         """Each row's truth pattern at each leaf: bit i is set if the leaf's conditions on its column i hold."""
         held = np.ones((len(x), len(self.conditions) + 1), bool)
-        for i, (place, value, category, on_left) in enumerate(self.conditions):
-            held[:, i] = (x[:, place] == value if category else x[:, place] <= value) == on_left
+        for i, (place, value, on_left) in enumerate(self.conditions):
+            held[:, i] = (x[:, place] <= value) == on_left
         out = np.zeros((len(x), len(self.values)), np.uint8 if self.width <= 8 else np.int64)
         for i in range(self.width):
             met = held[:, self.tests[:, i, 0]]
@@ -100,9 +101,30 @@ class Leaves:
 
 def input_columns(model: PipelineModel) -> list[str]:
     """The input column behind each place of the vector that the model's classifier gets."""
+    sizes = {s.getOutputCol(): len(s.vocabulary) for s in model.stages if isinstance(s, CountVectorizerModel)}
+    sizes |= {f"_o_{s.getInputCol().removeprefix('_c_')}": len(s.labels) for s in model.stages if isinstance(s, StringIndexerModel)}
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
-    sizes = {s.getOutputCol(): len(s.vocabulary) for s in model.stages if hasattr(s, "vocabulary")}
-    return [name.split("_", 2)[2] for name in assembler.getInputCols() for _ in range(sizes.get(name, 1))]
+    return [name[3:] for name in assembler.getInputCols() for _ in range(sizes.get(name, 1))]
+
+
+def log_odds_trees(model: GBTClassificationModel) -> list[list[list]]:
+    """The nodes of each tree, [place, threshold, left, right, value], from the model's printed form.
+
+    Leaves have place -1. The values of the leaves that a row reaches add up to its log-odds, which are twice its margin.
+    """
+    trees, weight, open_splits = [], 0.0, []
+    for kind, *words in filter(None, map(str.split, model.toDebugString.splitlines()[1:])):
+        if kind == "Tree":  # Tree 3 (weight 0.1):
+            weight = float(words[2].rstrip("):"))
+            trees.append(nodes := [])
+        elif kind == "If":  # If (feature 7 <= 0.5), followed by what is on its left
+            open_splits.append(len(nodes))
+            nodes.append([int(words[1]), float(words[3].rstrip(")")), len(nodes) + 1, 0, 0.0])
+        elif kind == "Else":
+            nodes[open_splits.pop()][3] = len(nodes)
+        else:  # Predict: 0.25
+            nodes.append([-1, 0.0, 0, 0, 2 * weight * float(words[0])])
+    return trees
 
 
 def explain(model: PipelineModel, rows: DataFrame, reference: DataFrame, key: str = "member_id") -> DataFrame:
@@ -112,12 +134,11 @@ def explain(model: PipelineModel, rows: DataFrame, reference: DataFrame, key: st
     log-odds. Columns that the model never asks contribute 0. Repeated rows are explained alike. Without reference
     rows there is nothing to compare with, and contributions and baseline are null.
     """
-    fitted = model.stages[-1].fitted
-    if fitted["kind"] != "boosting":
-        raise ValueError("only boosted trees can be explained, as their log-odds are a sum over leaves")
+    if not isinstance(model.stages[-1], GBTClassificationModel):
+        raise ValueError("only the default boosted trees can be explained, as their log-odds are a sum over leaves")
     places = input_columns(model)
     names = list(dict.fromkeys(places))
-    leaves = Leaves(fitted, [names.index(name) for name in places])
+    leaves = Leaves(log_odds_trees(model.stages[-1]), [names.index(name) for name in places])
     patterns = 1 << leaves.width
     prepared = PipelineModel(model.stages[:-1])
     encoded = lambda frame, *keep: prepared.transform(frame).select(*keep, vector_to_array("features").alias("x"))
@@ -140,7 +161,7 @@ def explain(model: PipelineModel, rows: DataFrame, reference: DataFrame, key: st
     counts[at[at >= 0]] = n[at >= 0]
     counts = counts.reshape(-1, patterns)
     effects = leaves.effects(counts)
-    baseline = fitted["base"] + float(np.array(leaves.values) @ (counts[:, -1] / np.maximum(counts.sum(axis=1), 1)))
+    baseline = float(np.array(leaves.values) @ (counts[:, -1] / np.maximum(counts.sum(axis=1), 1)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         every = np.arange(len(leaves.values))

@@ -141,7 +141,7 @@ def _importances(binned: Binned, used: np.ndarray, sizes: list[int]) -> dict[str
     return {str(numbers[i]): float(used[i] / used.sum()) for i in np.flatnonzero(used)}
 
 
-def fit_boosting(x, y, w, sizes, limits: Limits, rounds: int, rate: float, rows_share: float = 1.0, seed: int = 42) -> dict:
+def fit_boosting(x, y, w, sizes, limits: Limits, rounds: int, rate: float, seed: int = 42) -> dict:
     """Boosted trees for the logistic loss, from the weighted share of class 1 on."""
     rng, binned = np.random.default_rng(seed), Binned(x, sizes)
     used, share = np.zeros(binned.slot[-1] + 1), np.clip(np.average(y, weights=w), 1e-6, 1 - 1e-6)
@@ -149,8 +149,7 @@ def fit_boosting(x, y, w, sizes, limits: Limits, rounds: int, rate: float, rows_
     margin, trees = np.full(len(y), base), []
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-margin))
-        rows = np.flatnonzero(rng.random(len(y)) < rows_share) if rows_share < 1 else np.arange(len(y))
-        tree = binned.grow(rows, w * (y - p), w * p * (1 - p), limits, rng, used)
+        tree = binned.grow(np.arange(len(y)), w * (y - p), w * p * (1 - p), limits, rng, used)
         for node in tree:
             node[4] *= rate
         margin += tree_values(tree, x, binned.numeric)

@@ -3,16 +3,17 @@
 Four learner families:
 
 * ``boosted_trees`` (default): logistic gradient boosting, positive class weighted 9.
+  Every round is a distributed fit over all labelled rows.
 * ``random_forest``: class-balanced forest.
 * ``kernel_svm``: a class-balanced Gaussian-kernel support vector classifier with
   sigmoid-calibrated probabilities.
 * ``leaf_bounded_trees``: unweighted boosting of trees that grow best split first, up
   to a number of leaves.
 
-Classifiers learn from a seeded sample of at most about ``FIT_ROWS`` labelled rows
+The others are chosen among many candidates, and learn from a seeded sample of at most about ``FIT_ROWS`` labelled rows
 (``KERNEL_ROWS`` for the kernel classifier, whose cost grows with their square); with
 fewer rows they learn from all. Preprocessing is fitted on all rows and scoring covers
-all rows. In the search each candidate of each fold is fitted in a Spark task of its own.
+all rows. In their search each candidate of each fold is fitted in a Spark task of its own.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ import json
 import random
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlapse.operators import learners as L
-from memberlapse.operators.metrics import running_sums
+from memberlapse.operators.metrics import ranking_summary, running_sums, threshold_table
 from memberlapse.operators.preprocess import DEFAULT_SPEC, LABEL, Spec, fit_preprocessor
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have the package installed
@@ -42,16 +45,16 @@ MODEL_TYPES = ("boosted_trees", "random_forest", "kernel_svm", "leaf_bounded_tre
 FIT_ROWS = 50_000
 KERNEL_ROWS = 4_000
 LEAF_ROWS = 20  # least rows in a leaf of leaf-bounded trees
+LEAVER_WEIGHT = 9.0  # of a leaver's row in the default model
+BOOSTING_PARTITION_ROWS = 50_000  # each round of boosting reads every partition, so small ones cost more than they help
 
 
 # ---------------------------------------------------------------- search spaces
 
 # Default boosted trees: logistic loss, positive weight 9, 800 rounds of depth-2
-# trees, learning rate 0.02, row subsample 0.5, column subsample 0.4, L2 0.01,
-# minimum child weight 7 and least gain 2.
+# trees, learning rate 0.02, row subsample 0.5, column subsample 0.4.
 BOOSTED_TREES_SPACE = {"n_estimators": [800], "max_depth": [2], "learning_rate": [0.02],
-                       "subsample": [0.5], "colsample": [0.4],
-                       "reg_lambda": [0.01], "min_child_weight": [7], "gamma": [2]}
+                       "subsample": [0.5], "colsample": [0.4]}
 # Class-balanced forest: trees, depth, minimum rows per leaf, minimum rows to split.
 RANDOM_FOREST_SPACE = {"n_estimators": [100, 250], "max_depth": [2, 5, 10],
                        "min_samples_leaf": [1, 2, 3], "min_samples_split": [2, 3]}
@@ -87,13 +90,8 @@ SPACES = {"boosted_trees": BOOSTED_TREES_SPACE, "random_forest": RANDOM_FOREST_S
 
 def fit_classifier(model_type: str, params: dict, x: np.ndarray, y: np.ndarray, sizes: list[int],
                    seed: int = 42, calibrate: bool = True) -> dict:
-    """Fit one candidate on encoded rows; ``sizes`` are the category counts of the nominal columns."""
+    """Fit one candidate of a searched family on encoded rows; ``sizes`` are the category counts of the nominal columns."""
     balanced = np.where(y == 1, len(y) / (2 * max(y.sum(), 1)), len(y) / (2 * max(len(y) - y.sum(), 1)))
-    if model_type == "boosted_trees":
-        limits = L.Limits(int(params["max_depth"]), leaf_weight=params.get("min_child_weight", 1),
-                          l2=params.get("reg_lambda", 1.0), gain=params.get("gamma", 0), slots=params.get("colsample", 1.0))
-        return L.fit_boosting(x, y, np.where(y == 1, 9.0, 1.0), sizes, limits, params["n_estimators"],
-                              params["learning_rate"], params.get("subsample", 1.0), seed)
     if model_type == "leaf_bounded_trees":
         limits = L.Limits(params["max_depth"], params["num_leaves"], leaf_rows=LEAF_ROWS, leaf_weight=1e-3)
         return L.fit_boosting(x, y, np.ones(len(y)), sizes, limits, params["n_estimators"], params["learning_rate"], seed=seed)
@@ -105,6 +103,24 @@ def fit_classifier(model_type: str, params: dict, x: np.ndarray, y: np.ndarray,
     raise ValueError(f"unknown model type: {model_type}")
 
 
+def fit_boosted_trees(train: DataFrame, params: dict, spec: Spec = DEFAULT_SPEC, seed: int = 42) -> PipelineModel:
+    """Fit preprocessing and boosted trees on all rows of ``train``.
+
+    Rows are placed and ordered by their key, so equal rows give an equal model however they were stored.
+    """
+    pre = fit_preprocessor(train, spec)
+    encoded = pre.transform(train).select(
+        "features_id", F.col("features").alias("features", metadata={}),  # without it, one-hot slots are numbers like others
+        F.col(LABEL).cast("double").alias("label"), F.when(F.col(LABEL) == 1, LEAVER_WEIGHT).otherwise(1.0).alias("weight"))
+    parts = 1 + train.count() // BOOSTING_PARTITION_ROWS
+    boosting = GBTClassifier(
+        labelCol="label", weightCol="weight", maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
+        stepSize=float(params["learning_rate"]), subsamplingRate=float(params.get("subsample", 1.0)),
+        featureSubsetStrategy=str(params.get("colsample", "all")), maxBins=128, seed=seed, predictionCol="_class")
+    boosting.setRawPredictionCol("_margin")
+    return PipelineModel([*pre.stages, boosting.fit(encoded.repartition(parts, "features_id").sortWithinPartitions("features_id"))])
+
+
 def _preprocessor(train: DataFrame, model_type: str, spec: Spec) -> tuple[PipelineModel, list[int]]:
     """Preprocessing fitted on all of ``train``, and the category counts of its nominal columns."""
     pre = fit_preprocessor(train, spec, normalize=model_type == "kernel_svm", one_hot=False)
@@ -123,6 +139,8 @@ def _sample(pre: PipelineModel, rows: DataFrame, model_type: str, seed: int) ->
 def refit(train: DataFrame, model_type: str, params: dict, spec: Spec = DEFAULT_SPEC,
           seed: int = 42) -> PipelineModel:
     """Fit preprocessing and one candidate on the training rows, as one PipelineModel."""
+    if model_type == "boosted_trees":
+        return fit_boosted_trees(train, params, spec, seed)
     pre, sizes = _preprocessor(train, model_type, spec)
     x, y = _sample(pre, train, model_type, seed)
     job = lambda _: iter([pd.DataFrame({"model": [json.dumps(fit_classifier(model_type, params, x, y, sizes, seed))]})])
@@ -168,27 +186,29 @@ def _same_fits(model_type: str, cands: list[dict]) -> list[tuple[dict, dict[int,
 METRICS = ("fit_roc_auc", "fit_average_precision", "valid_roc_auc", "valid_average_precision")
 
 
-def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_forest",
-                  spec: Spec = DEFAULT_SPEC, seed: int = 42,
-                  space: dict | None = None, n_iter: int | None = None) -> SearchResult:
-    """Cross-validated search over a learner's candidates, then a refit of the best.
+def _metrics_of_boosting(rows: DataFrame, folds: list[int], cands: list[dict], spec: Spec, seed: int) -> pd.DataFrame:
+    """Metrics of each candidate and fold; each fit is distributed, and several run side by side."""
+    def run(job: tuple[int, int]) -> dict:
+        number, fold = job
+        model = fit_boosted_trees(rows.where(F.col("fold") != fold), cands[number], spec, seed)
+        role = F.when(F.col("fold") == fold, "valid").otherwise("fit")
+        scored = score(model, rows).select(role.alias("result_set"), F.col(LABEL).alias("label"), F.col("prediction").alias("score"))
+        return {"candidate_id": number, **{f"{r['result_set']}_{m}": r[m] for r in ranking_summary(threshold_table(scored)).collect()
+                                           for m in ("roc_auc", "average_precision")}}
 
-    ``folds`` holds (features_id, fold). Every stage, the preprocessing
-    included, is fitted on fitting rows only. Returns per-candidate mean
-    metrics, the best candidate (highest mean validation ROC AUC, ties to
-    the lower id) and the refitted PipelineModel.
-    """
-    if n_iter is None and model_type == "leaf_bounded_trees":
-        n_iter = LEAF_BOUNDED_SAMPLE
-    cands = candidates(space or SPACES[model_type], n_iter, seed)
-    rows = train.join(folds.select("features_id", "fold"), "features_id").persist()
+    with ThreadPoolExecutor(4) as pool:
+        return pd.DataFrame(list(pool.map(run, itertools.product(range(len(cands)), folds))), columns=["candidate_id", *METRICS])
+
+
+def _metrics_of_samples(rows: DataFrame, folds: list[int], cands: list[dict], model_type: str, spec: Spec, seed: int) -> pd.DataFrame:
+    """Metrics of each candidate and fold, each fitted on the fold's sample in a task of its own."""
     data = []
-    for f in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+    for f in folds:
         fit_rows = rows.where(F.col("fold") != f)
         pre, sizes = _preprocessor(fit_rows, model_type, spec)
         data.append((sizes, _sample(pre, fit_rows, model_type, seed),
                      _sample(pre, rows.where(F.col("fold") == f), model_type, seed)))
-    spark = train.sparkSession
+    spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(data)  # bounded by the sample
     jobs = [(f, *fit) for fit in _same_fits(model_type, cands) for f in range(len(data))]
 
@@ -204,6 +224,25 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
 
     schema = "candidate_id long, " + ", ".join(f"{m} double" for m in METRICS)
     found = spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(run, schema).toPandas()
+    shared.unpersist()
+    return found
+
+
+def judged_candidates(train: DataFrame, folds: DataFrame, model_type: str = "random_forest", spec: Spec = DEFAULT_SPEC,
+                      seed: int = 42, space: dict | None = None, n_iter: int | None = None) -> list[dict]:
+    """Cross-validated mean metrics of each of a family's candidates, with its rank.
+
+    ``folds`` holds (features_id, fold). Every stage, the preprocessing included, is fitted on fitting rows only.
+    Rank 1 has the highest mean validation ROC AUC, ties going to the lower id.
+    """
+    if n_iter is None and model_type == "leaf_bounded_trees":
+        n_iter = LEAF_BOUNDED_SAMPLE
+    cands = candidates(space or SPACES[model_type], n_iter, seed)
+    rows = train.join(folds.select("features_id", "fold"), "features_id").persist()
+    numbers = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    found = (_metrics_of_boosting(rows, numbers, cands, spec, seed) if model_type == "boosted_trees"
+             else _metrics_of_samples(rows, numbers, cands, model_type, spec, seed))
+    rows.unpersist()
     means = found.groupby("candidate_id")[list(METRICS)].mean().astype(object)
     means = means.where(means.notna(), None)
     results = [{"candidate_id": i, "params": c, **means.loc[i].to_dict()} for i, c in enumerate(cands)]
@@ -211,9 +250,16 @@ def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_
                    reverse=True)
     for rank, r in enumerate(order, start=1):
         r["rank"], r["is_best"] = rank, rank == 1
-    shared.unpersist()
-    rows.unpersist()
-    return SearchResult(results, order[0], refit(train, model_type, order[0]["params"], spec, seed))
+    return results
+
+
+def random_search(train: DataFrame, folds: DataFrame, model_type: str = "random_forest",
+                  spec: Spec = DEFAULT_SPEC, seed: int = 42,
+                  space: dict | None = None, n_iter: int | None = None) -> SearchResult:
+    """Judge a family's candidates by :func:`judged_candidates` and refit the best on all of ``train``."""
+    results = judged_candidates(train, folds, model_type, spec, seed, space, n_iter)
+    best = next(r for r in results if r["is_best"])
+    return SearchResult(results, best, refit(train, model_type, best["params"], spec, seed))
 
 
 def search_table(spark, results: list[dict]) -> DataFrame:
@@ -231,18 +277,24 @@ def search_table(spark, results: list[dict]) -> DataFrame:
 
 def slot_names(spark, model: PipelineModel) -> DataFrame:
     """(slot_index, name) of every slot of the one-hot encoding, from the saved model alone."""
-    columns = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
-    names = [c.removeprefix("_x_") for c in columns if c.startswith("_x_")]
-    names += [f"{s.getInputCol().removeprefix('_t_')}_{token}" for s in model.stages
-              if isinstance(s, CountVectorizerModel) for token in s.vocabulary]
-    names += [f"{s.getInputCol().removeprefix('_c_')}_{label}" for s in model.stages
-              if isinstance(s, StringIndexerModel) for label in s.labels]
+    tokens = {s.getOutputCol(): s.vocabulary for s in model.stages if isinstance(s, CountVectorizerModel)}
+    labels = {s.getInputCol().removeprefix("_c_"): s.labels for s in model.stages if isinstance(s, StringIndexerModel)}
+    names = []
+    for encoded in next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols():
+        column = encoded[3:]
+        parts = tokens.get(encoded, labels.get(column))
+        names += [column] if parts is None else [f"{column}_{part}" for part in parts]
     return spark.createDataFrame(list(enumerate(names)), "slot_index int, name string")
 
 
 def tree_importances(model: PipelineModel, names: DataFrame) -> DataFrame:
     """(feature, importance, importance_abs) for every encoded slot of a tree model."""
-    found = [(int(i), v) for i, v in model.stages[-1].fitted["importances"].items()]
+    classifier = model.stages[-1]
+    if isinstance(classifier, GBTClassificationModel):
+        gains = classifier.featureImportances
+        found = [(int(i), float(gains[int(i)])) for i in np.flatnonzero(gains.toArray())]
+    else:
+        found = [(int(i), v) for i, v in classifier.fitted["importances"].items()]
     values = names.sparkSession.createDataFrame(found, "slot_index int, importance double")
     return (names.join(F.broadcast(values), "slot_index", "left")  # slots that some tree splits on
             .select(F.col("name").alias("feature"),

@@ -52,7 +52,7 @@ def model_id_for(model_type: str, seed: int) -> str:
 
 
 # Bumped whenever what a saved model folder holds changes, so older folders are not reused.
-MODEL_LAYOUT = "v2"
+MODEL_LAYOUT = "v3"
 
 
 def model_root(spark: SparkSession, source, model_type: str, seed: int = DEFAULT_SEED,
@@ -63,14 +63,18 @@ def model_root(spark: SparkSession, source, model_type: str, seed: int = DEFAULT
                      inputs, model_id_for(model_type, seed))
 
 
-def _done(spark: SparkSession, root: str) -> dict | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.schema(_DONE_SCHEMA).parquet(join_path(root, "_done")).collect()
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return rows[0].asDict() if rows else None
+
+
+def _done(spark: SparkSession, root: str) -> dict | None:
+    found = _stored(spark, join_path(root, "_done"))
+    return found.first().asDict() if found is not None else None
 
 
 def _split_sets(spark: SparkSession, source, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,19 +110,23 @@ def train_model(spark: SparkSession, source, model_type: str = "boosted_trees",
                 seed: int = DEFAULT_SEED, spec: P.Spec = P.DEFAULT_SPEC) -> DataFrame:
     """Train one model family on the split training set; score train and test rows.
 
-    The cross-validated search (of one fixed candidate for boosted trees) comes
-    first. Everything is saved under :func:`model_root`; a model completed for
+    A cross-validated search comes first, except for boosted trees, whose settings
+    are fixed. Everything is saved under :func:`model_root`; a model completed for
     the same data, spec and seed is reused.
     """
     root = model_root(spark, source, model_type, seed, spec)
     model_id = model_id_for(model_type, seed)
     if _done(spark, root) is None:
         split, train, test = _split_sets(spark, source, seed)
-        result = ML.random_search(train, D.stratified_folds(train, k=3, seed=seed), model_type, spec, seed)
-        model, params = result.model, result.best["params"]
+        if model_type == "boosted_trees":
+            params = ML.candidates(ML.BOOSTED_TREES_SPACE)[0]
+            model = ML.refit(train, model_type, params, spec, seed)
+        else:
+            result = ML.random_search(train, D.stratified_folds(train, k=3, seed=seed), model_type, spec, seed)
+            model, params = result.model, result.best["params"]
+            ML.search_table(spark, result.results).coalesce(1).write.mode("overwrite").parquet(join_path(root, "search"))
         model.write().overwrite().save(join_path(root, "model"))
         runs.write_spec(spark, list(spec.items), join_path(root, "spec"))
-        ML.search_table(spark, result.results).coalesce(1).write.mode("overwrite").parquet(join_path(root, "search"))
         if model_type != "kernel_svm":
             ML.tree_importances(model, ML.slot_names(spark, model)).coalesce(1).write.mode("overwrite").parquet(
                 join_path(root, "reports", "importances"))
@@ -173,11 +181,19 @@ def train_leaf_bounded_trees(spark: SparkSession, source, seed: int = DEFAULT_SE
 
 def hyperparameter_search(spark: SparkSession, source, model_type: str = "random_forest",
                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per-candidate cross-validated metrics of a model family's search, best marked."""
-    root = model_root(spark, source, model_type, seed)
-    if _done(spark, root) is None:
-        train_model(spark, source, model_type, seed)
-    return spark.read.parquet(join_path(root, "search"))
+    """Per-candidate cross-validated metrics of a model family's search, best marked.
+
+    The default boosted trees are judged here alone, as training them has nothing to choose.
+    """
+    path = join_path(model_root(spark, source, model_type, seed), "search")
+    if _stored(spark, path) is None:
+        if model_type == "boosted_trees":
+            train = _split_sets(spark, source, seed)[1]
+            results = ML.judged_candidates(train, D.stratified_folds(train, k=3, seed=seed), model_type, seed=seed)
+            ML.search_table(spark, results).coalesce(1).write.mode("overwrite").parquet(path)
+        else:
+            train_model(spark, source, model_type, seed)
+    return spark.read.parquet(path)
 
 
 def tree_importances(spark: SparkSession, source, seed: int = DEFAULT_SEED) -> DataFrame:
