@@ -268,3 +268,19 @@ def test_leaf_bounded_search_shares_fits_across_tree_counts(spark, split):
     table = {r["candidate_id"]: r for r in ML.search_table(spark, res.results).collect()}
     assert len(table) == 4 and sum(r["is_best"] for r in table.values()) == 1
     assert _auc(res.model, split.where("result_set = 'test'")) > 0.75
+
+
+def test_trees_count_only_the_smaller_part_and_do_not_depend_on_row_order(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.stack([rng.normal(size=3000), rng.normal(size=3000), rng.integers(0, 300, 3000), rng.integers(0, 3, 3000)], 1)
+    g, h, order = x[:, 0] * 0.1 + x[:, 3], rng.random(3000), rng.permutation(3000)
+    counted, totals = [], L.Binned.totals
+    monkeypatch.setattr(L.Binned, "totals", lambda self, rows, *v: counted.append(len(rows)) or totals(self, rows, *v))
+
+    def tree(at):
+        return L.Binned(x[at], [300, 3], 20).grow(np.arange(3000), g[at], h[at], L.Limits(6, leaf_rows=20), rng, np.zeros(400))
+
+    first = tree(np.arange(3000))
+    assert len(first) > 20
+    assert sum(counted) <= 3000 * (1 + 5 / 2)
+    assert tree(order) == first
