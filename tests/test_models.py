@@ -7,6 +7,7 @@ noise or constant.
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -284,3 +285,19 @@ def test_trees_count_only_the_smaller_part_and_do_not_depend_on_row_order(monkey
     assert len(first) > 20
     assert sum(counted) <= 3000 * (1 + 5 / 2)
     assert tree(order) == first
+
+
+def test_kernel_scores_take_bounded_memory_and_equal_one_hot_distances():
+    rng = np.random.default_rng(5)
+    x = np.stack([rng.normal(size=20000), rng.integers(0, 4, 20000), rng.integers(0, 3, 20000)], 1)  # 3 and 2 are unseen
+    model = {"kind": "svm", "gamma": 0.3, "sizes": [3, 2], "vectors": x[:300].tolist(), "weights": rng.normal(size=300).tolist(),
+             "slope": 1.0, "intercept": 0.1}
+    tracemalloc.start()
+    found = L.probabilities(model, x)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10_000_000
+    hot = np.concatenate([x[:, :1], x[:, 1:2] == np.arange(3), x[:, 2:] == np.arange(2)], 1)
+    distance = ((hot[:50, None] - hot[None, :300]) ** 2).sum(2)
+    margin = (np.exp(-0.3 * distance) + 1) @ np.array(model["weights"])
+    assert found[:50] == pytest.approx(1 / (1 + np.exp(-margin - 0.1)), abs=1e-12)
