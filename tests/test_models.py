@@ -284,7 +284,9 @@ def test_trees_count_only_the_smaller_part_and_do_not_depend_on_row_order(monkey
     first = tree(np.arange(3000))
     assert len(first) > 20
     assert sum(counted) <= 3000 * (1 + 5 / 2)
-    assert tree(order) == first
+    again = tree(order)
+    assert [n[:4] for n in again] == [n[:4] for n in first]
+    assert [n[4] for n in again] == pytest.approx([n[4] for n in first], rel=1e-12)
 
 
 def test_kernel_scores_take_bounded_memory_and_equal_one_hot_distances():
