@@ -261,6 +261,18 @@ def test_staged_margins_equal_shorter_fits():
         assert np.allclose(1 / (1 + np.exp(-staged[n])), L.probabilities(fit, x))
 
 
+def test_forest_search_fits_each_kind_of_tree_once():
+    cands = ML.candidates(ML.RANDOM_FOREST_SPACE)
+    fits = ML._same_fits("random_forest", cands)
+    assert len(fits) == 18 and sorted(i for _, counts in fits for i in counts) == list(range(36))
+    assert all(params == {**cands[i], "n_estimators": 250} and n == cands[i]["n_estimators"] for params, counts in fits for i, n in counts.items())
+    rng = np.random.default_rng(0)
+    x, y = rng.random((200, 3)), rng.integers(0, 2, 200)
+    short, long = (L.fit_forest(x, y, np.ones(200), [], L.Limits(4), n) for n in (5, 10))
+    staged = L.staged_scores(long, x, [5, 10])
+    assert np.array_equal(staged[5], L.probabilities(short, x)) and np.array_equal(staged[10], L.probabilities(long, x))
+
+
 def test_leaf_bounded_search_shares_fits_across_tree_counts(spark, split):
     train = split.where("result_set = 'train'")
     folds = D.stratified_folds(train, seed=11)

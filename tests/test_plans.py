@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scans, no Cartesian products, no Python in the hot path."""
 
+import threading
+
 import pytest
 
 from memberlapse.functions.expressions import ObservationWindow
@@ -7,6 +9,7 @@ from memberlapse.operators import cohort as C
 from memberlapse.operators import rollups as R
 from memberlapse.operators import metrics as M
 from memberlapse.plans import features as P
+from memberlapse.plans import jobs
 from memberlapse.sources.buckets import bucketed
 from memberlapse.sources.tables import load_tables
 
@@ -92,6 +95,13 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf001, tmp_path):
     assert P.features_of(tables, window).exceptAll(P.build_features(spark, sf001)).count() == 0
 
 
+def test_model_families_are_trained_at_the_same_time(spark, monkeypatch):
+    all_started = threading.Barrier(4, timeout=20)
+    monkeypatch.setattr(jobs, "build_training_set", lambda *_: None)
+    monkeypatch.setattr(jobs, "train_model", lambda spark, source, model_type, seed: (all_started.wait(), model_type)[1])
+    assert jobs.train_models(spark, "") == {name: name for name in jobs.ML.MODEL_TYPES}
+
+
 def test_holdout_grids_can_be_read_back(spark, tmp_path):
     from memberlapse.plans import evaluation as E
     from memberlapse.sources import runs
