@@ -95,6 +95,14 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf001, tmp_path):
     assert P.features_of(tables, window).exceptAll(P.build_features(spark, sf001)).count() == 0
 
 
+def test_only_conditions_of_the_cohort_are_shuffled(spark, sf001):
+    tables = load_tables(spark, sf001)
+    cohort = C.build_cohort(spark, sf001).checkpoint()
+    picked, whole = R.condition_profile_of(cohort, tables, cohort.count()), R.condition_profile_of(cohort, tables, R.SENT_KEYS + 1)
+    assert ["LeftSemi" in _plan(block) for block in (picked, whole)] == [True, False]
+    assert sorted(map(str, picked.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_model_families_are_trained_at_the_same_time(spark, monkeypatch):
     all_started = threading.Barrier(4, timeout=20)
     monkeypatch.setattr(jobs, "build_training_set", lambda *_: None)
