@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from memberlapse.operators import models as ML
+from memberlapse.operators import preprocess as P
 from memberlapse.operators.dictionary import look_up
 from memberlapse.operators.preprocess import Spec
 
@@ -42,3 +43,14 @@ def test_every_slot_of_a_token_column_has_a_name(spark):
     found = {r.feature: r.importance for r in ML.tree_importances(model, names).collect()}
     assert set(found) == {"age", "history_asthma", "history_copd", "history_none", "gender_F", "gender_M"}
     assert max(found, key=found.get).startswith("history_") and abs(sum(found.values()) - 1) < 1e-9
+
+
+def test_long_category_lists_keep_code_point_order_and_are_not_handed_over_one_by_one(spark, monkeypatch):
+    handed, from_labels = [], P.StringIndexerModel.from_labels
+    monkeypatch.setattr(P.StringIndexerModel, "from_labels", lambda labels, **names: handed.append(len(labels)) or from_labels(labels, **names))
+    spec = P.Spec((("plain", "nominal"), ("odd", "nominal")))
+    # U+1F600 follows U+FFFD by code point, but not as UTF-16
+    rows = [(f"é {i}", f"{'😀' if i % 2 else chr(0xFFFD)} {i}") for i in range(P.LONG_LIST + 1)]
+    pre = P.fit_preprocessor(spark.createDataFrame(rows, "plain string, odd string"), spec, one_hot=False)
+    assert [s.labels for s in pre.stages if isinstance(s, P.StringIndexerModel)] == [sorted(column) for column in zip(*rows)]
+    assert not handed
