@@ -23,12 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlapse.llm.shards import packed, range_bits, text_of, with_totals
-from memberlapse.llm.words import MIX, mixed, word_hashes
+from memberlapse.llm.words import MIX, mixed, narrowed, widened, word_hashes
 
 END = np.uint64(0x1B873593CC9E2D51)  # the token that ends every text and stands before its first word
 PAIR = np.uint64(1 << 63)  # set in the keys of pairs and triples, clear in those of words
 ADDED = 0.1
 SHARE = 0.25
+LEVEL = 6  # of text compression: the texts are stored once and sent once
+WORDS = 1 << 20  # new words that a task holds before it merges them into those it knows
+MOST_WORDS = 1 << 22  # words that a task knows before it sends them
 
 
 def score_texts(
@@ -42,7 +45,7 @@ def score_texts(
     words as unseen. Repeated rows count as often as they occur. An empty table gives no rows.
     """
     held_out = F.coalesce(held_out, F.lit(False))
-    shards = packed(docs.withColumns({"_held": held_out}).select(key, text, "_held"), key, text, F.col("_held"))
+    shards = packed(docs.withColumns({"_held": held_out}).select(key, text, "_held"), key, text, F.col("_held"), level=LEVEL)
 
     def tokens(shard: dict) -> tuple[np.ndarray, np.ndarray]:
         """Token keys of all texts, each text ended by END, and the number of tokens of each."""
@@ -66,21 +69,32 @@ def score_texts(
     bits = range_bits(shards)
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_pylist():
-                words, counts = tokens(shard)
-                learned = ~np.repeat(np.array(shard["flags"], bool), counts)
-                known = np.unique(words[learned])
-                part = (known >> np.uint64(63 - bits)).astype(np.int64)
-                begins = np.flatnonzero(np.diff(part, prepend=-1))
-                yield pa.record_batch({
-                    "range": pa.array(part[begins], pa.int32()),
-                    "tokens": pa.array([int(learned.sum())] + [0] * (len(begins) - 1) if len(begins) else [], pa.int64()),
-                    "keys": pa.array([k.tobytes() for k in np.split(known, begins[1:])] if len(begins) else [], pa.binary()),
-                })
+        """The distinct training words of all shards of a task, which repeat most of each other's words."""
+        known, new, total = np.empty(0, np.uint64), [], 0
+
+        def ranges(known: np.ndarray, total: int) -> pa.RecordBatch:
+            part = (known >> np.uint64(63 - bits)).astype(np.int64)
+            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            return pa.record_batch({
+                "range": pa.array(part[begins], pa.int32()),
+                "tokens": pa.array([total] + [0] * (len(begins) - 1) if len(begins) else [], pa.int64()),
+                "keys": pa.array([narrowed(k, 8) for k in np.split(known, begins[1:])] if len(begins) else [], pa.binary()),
+            })
+
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            words, counts = tokens(shard)
+            words = words[~np.repeat(np.array(shard["flags"], bool), counts)]
+            total += len(words)
+            new.append(np.unique(words))
+            if sum(map(len, new)) >= WORDS:
+                known, new = np.unique(np.concatenate([known, *new])), []
+            if len(known) >= MOST_WORDS:
+                yield ranges(known, total)
+                known, total = known[:0], 0
+        yield ranges(np.unique(np.concatenate([known, *new])), total)
 
     def count(slices: pa.Table) -> pa.Table:
-        keys = np.unique(np.frombuffer(b"".join(slices["keys"].to_pylist()), np.uint64))
+        keys = np.unique(np.concatenate([widened(part, 8) for part in slices["keys"].to_pylist()]))
         return pa.table({"types": [len(keys)], "tokens": [sum(slices["tokens"].to_pylist())]})
 
     seen = shards.mapInArrow(vocabulary, "range int, tokens long, keys binary").groupBy("range")

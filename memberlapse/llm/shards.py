@@ -26,6 +26,7 @@ from memberlapse.llm.words import narrowed, sorted_order, widened
 from memberlapse.sources.store import workspace
 
 SHARD_BYTES = 2 << 20
+HIGH = 2  # bytes of the gap between two sorted keys that are small and compress; those below are random
 SHARD_SCHEMA = "shard long, ids array<long>, flags array<boolean>, sizes array<int>, raw long, text binary"
 
 
@@ -37,10 +38,12 @@ def saved(frame: DataFrame) -> DataFrame:
 
 def packed(
     docs: DataFrame, key: str, text: str, flag: Column | None = None, shard_bytes: int = SHARD_BYTES, keep: Column | None = None,
+    level: int = 1,
 ) -> DataFrame:
     """Rows of ``docs`` in shards of about ``shard_bytes`` of text (one longer text makes a longer shard).
 
-    With ``keep`` each shard also has that column's values, as ``kept``: a way for other columns to travel with the texts.
+    Texts are compressed with zstd at ``level``. With ``keep`` each shard also has that column's values, as ``kept``: a way
+    for other columns to travel with the texts.
     """
     rows = docs.select(
         F.col(key).cast("long").alias("id"),
@@ -65,7 +68,7 @@ def packed(
                 "flags": pa.array([flags], pa.list_(pa.bool_())),
                 "sizes": pa.array([[None if t is None else len(t) for t in texts]], pa.list_(pa.int32())),
                 "raw": pa.array([len(raw)], pa.int64()),
-                "text": pa.array([pa.compress(raw, codec="zstd", asbytes=True)], pa.binary()),
+                "text": pa.array([pa.Codec("zstd", level).compress(raw, asbytes=True)], pa.binary()),
                 **more,
             })
 
@@ -91,6 +94,16 @@ def text_of(shard: dict) -> bytes:
     return pa.decompress(shard["text"], decompressed_size=shard["raw"], codec="zstd", asbytes=True)
 
 
+def squeezed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value, compressed."""
+    return pa.compress(narrowed(values, width), codec="zstd", asbytes=True)
+
+
+def restored(data: bytes, width: int, count: int) -> np.ndarray:
+    """The ``count`` values that ``squeezed`` has packed."""
+    return widened(pa.decompress(data, decompressed_size=count * width, codec="zstd", asbytes=True), width)
+
+
 def range_bits(frame: DataFrame) -> int:
     """log2 of the number of key ranges: four or more for each shuffle partition, at least 256."""
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -109,11 +122,13 @@ def with_totals(
 
     ``read(shard)`` returns the shard's keys (unsigned 64-bit hashes, repeated as often as they occur), a mask of
     those that count or None for all, and whatever else ``use`` needs. It must give the same every time.
-    ``use(shard, totals, *rest)`` gets ``totals`` for each key in that order, at most ``most``. Keys travel as
-    their range and ``width`` further bytes.
+    ``use(shard, totals, *rest)`` gets ``totals`` for each key in that order, at most ``most``. Keys are told
+    apart by their range and ``width`` further bytes, more than ``HIGH``. They travel sorted, as gaps between neighbours.
     """
     bits = range_bits(shards)
     size = np.min_scalar_type(most).itemsize
+    low_width = width - HIGH
+    shift = np.uint64(8 * low_width)
 
     def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order that sorts the keys, and where each distinct one begins."""
@@ -136,37 +151,42 @@ def with_totals(
                 rest = (keys << np.uint64(bits)) >> np.uint64(64 - 8 * width)
                 counts = np.minimum(counts, most)
                 full = [r for r in range(1 << bits) if cuts[r] < cuts[r + 1]]
+                gaps = [np.diff(rest[cuts[r]:cuts[r + 1]], prepend=np.uint64(0)) for r in full]
                 yield pa.record_batch({
                     "range": pa.array(full, pa.int32()),
                     "shard": pa.array([shard["shard"]] * len(full), pa.int64()),
-                    "keys": pa.array([narrowed(rest[cuts[r]:cuts[r + 1]], width) for r in full], pa.binary()),
-                    "counts": pa.array([narrowed(counts[cuts[r]:cuts[r + 1]], size) for r in full], pa.binary()),
+                    "low": pa.array([narrowed(gap, low_width) for gap in gaps], pa.binary()),
+                    "high": pa.array([squeezed(gap >> shift, HIGH) for gap in gaps], pa.binary()),
+                    "counts": pa.array([squeezed(counts[cuts[r]:cuts[r + 1]], size) for r in full], pa.binary()),
                 })
 
     def add(slices: pa.Table) -> pa.Table:
-        parts = slices["keys"].to_pylist()
-        counts = np.concatenate([widened(part, size) for part in slices["counts"].to_pylist()])
-        order, begins = distinct(np.concatenate([widened(part, width) for part in parts]) << np.uint64(64 - 8 * width))
+        low = [widened(part, low_width) for part in slices["low"].to_pylist()]
+        high = [restored(part, HIGH, len(gap)) for part, gap in zip(slices["high"].to_pylist(), low)]
+        counts = np.concatenate([restored(part, size, len(gap)) for part, gap in zip(slices["counts"].to_pylist(), low)])
+        keys = np.concatenate([np.cumsum(a | b << shift, dtype=np.uint64) for a, b in zip(low, high)])
+        order, begins = distinct(keys << np.uint64(64 - 8 * width))
         totals = np.minimum(np.add.reduceat(counts[order].astype(np.int64), begins), most)
         answers = np.empty(len(order), np.int64)
         answers[order] = np.repeat(totals, np.diff(begins, append=len(order)))
-        cuts = np.cumsum([0, *(len(part) // width for part in parts)])
+        cuts = np.cumsum([0, *map(len, low)])
         return pa.table({
             "shard": slices["shard"],
             "range": slices["range"],
-            "totals": pa.array([narrowed(answers[a:b], size) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            "size": pa.array([len(gap) for gap in low], pa.int32()),
+            "totals": pa.array([squeezed(answers[a:b], size) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
         })
 
     def meet(shards: pa.Table, answers: pa.Table) -> pa.Table:
         shard = shards.to_pylist()[0]
         keys, _, *rest = read(shard)
         order, begins = distinct(keys)
-        parts = answers.sort_by("range")["totals"].to_pylist()
+        parts = answers.sort_by("range").select(["totals", "size"]).to_pylist()
         totals = np.empty(len(keys), np.uint64)
-        found = np.concatenate([totals[:0], *(widened(part, size) for part in parts)])
+        found = np.concatenate([totals[:0], *(restored(part["totals"], size, part["size"]) for part in parts)])
         totals[order] = np.repeat(found, np.diff(begins, append=len(keys)))
         return use(shard, totals, *rest)
 
-    sent = shards.mapInArrow(send, "range int, shard long, keys binary, counts binary")
-    answers = sent.groupBy("range").applyInArrow(add, "shard long, range int, totals binary")
+    sent = shards.mapInArrow(send, "range int, shard long, low binary, high binary, counts binary")
+    answers = sent.groupBy("range").applyInArrow(add, "shard long, range int, size int, totals binary")
     return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(meet, schema)

@@ -106,6 +106,23 @@ def test_scores_sum_to_one_and_count_exactly(docs, empty):
     assert backoff_lm.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_scoring_sends_small_keys(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(20_000)]
+    texts = [(i, " ".join(draw.choices(words, k=1000))) for i in range(1600)]  # random words, made up for the test
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def stored():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    before = stored()
+    scored = backoff_lm.score_texts(frame, F.col("doc_id") % 10 == 0)
+    assert scored.count() == 1600
+    assert sum(size for name, size in stored().items() if name not in before) < 2.8 * sum(len(text) for _, text in texts)
+
+
 def test_scores_follow_the_two_words_before(docs):
     found = {r.doc_id: r.score for r in backoff_lm.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
     texts = [([None] + (r.text or "").encode().lower().split() + [None], r.doc_id) for r in docs.collect()]
